@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from closebook.functions.calendar import MONTH_ABBREVIATIONS
 from closebook.functions.labels import millions_label, percent_label
 from closebook.functions.numeric import in_millions
 from closebook.operators import ledger, receivables, trend
@@ -151,3 +152,20 @@ SELECT *, round_even(CAST(doc_count AS DOUBLE) / CAST(SUM(doc_count) OVER () AS
           AS share_pct
 FROM ({ledger.DOC_TYPE_DISTRIBUTION_SQL})
 """
+
+COST_CENTRE_HEATMAP_DATA_SQL = "SELECT cost_centre, " + ", ".join(
+    f'CAST("{name}" AS DOUBLE) / 1000000.0 AS "{name}"' for name in MONTH_ABBREVIATIONS
+) + f" FROM ({ledger.COST_CENTRE_MONTH_EXPENSE_SQL})"
+
+AGEING_COLLECTION_CHART_DATA_SQL = f"""
+SELECT a.profit_centre,
+       CAST(a.current_amt AS DOUBLE) / 1000000.0 AS current_m,
+       CAST(a.days_1_30 AS DOUBLE) / 1000000.0 AS days_1_30_m,
+       CAST(a.days_31_60 AS DOUBLE) / 1000000.0 AS days_31_60_m,
+       CAST(a.over_60 AS DOUBLE) / 1000000.0 AS over_60_m,
+       s.collection_rate,
+       CAST(CAST(round_even(s.collection_rate, 0) AS BIGINT) AS VARCHAR) || '%' AS rate_label,
+       s.collection_rate >= 80.0 AS meets_target
+FROM ({receivables.AR_AGEING_BUCKETS_SQL}) a
+JOIN ({receivables.COLLECTION_SCORECARD_SQL}) s ON a.profit_centre IS NOT DISTINCT FROM s.profit_centre
+"""

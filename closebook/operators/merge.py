@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebook.operators.ledger import TRIAL_BALANCE_SQL
+from closebook.operators.receivables import COLLECTION_SCORECARD_SQL
 from closebook.sources.schemas import CHANGE_IMAGE, INVOICES, JOURNAL
 
 JOURNAL_COLUMNS = [f.name for f in JOURNAL.fields]
@@ -107,3 +109,24 @@ SELECT b.invoice_no, b.post_date, b.due_date, b.profit_centre, b.invoice_amt,
        CASE WHEN u.invoice_no IS NOT NULL THEN u.status ELSE b.status END AS status
 FROM base b LEFT JOIN latest u ON b.invoice_no = u.invoice_no
 """
+
+
+def _with_view(name: str, view_sql: str, table: str, report_sql: str) -> str:
+    """``report_sql`` reading view ``name`` (defined by ``view_sql``) in place of ``table``."""
+    body = report_sql.replace(table, name).strip()
+    if body.upper().startswith("WITH "):
+        return f"WITH {name} AS ({view_sql}),\n{body[5:]}"
+    return f"WITH {name} AS ({view_sql})\n{body}"
+
+
+def _over_current_journal(report_sql: str) -> str:
+    return _with_view("current_journal", JOURNAL_CHANGE_MERGE_SQL, "gl_postings", report_sql)
+
+
+def _over_current_invoices(report_sql: str) -> str:
+    return _with_view("current_invoices", INVOICE_STATUS_MERGE_SQL, "ar_invoices", report_sql)
+
+
+MERGED_TRIAL_BALANCE_SQL = _over_current_journal(TRIAL_BALANCE_SQL)
+
+CURRENT_COLLECTION_SCORECARD_SQL = _over_current_invoices(COLLECTION_SCORECARD_SQL)

@@ -56,3 +56,33 @@ def report_row_order(journal: DataFrame, invoices: DataFrame, as_of: dt.date | s
     for part in parts[1:]:
         result = result.unionByName(part)
     return result
+
+
+# Reference SQL (DuckDB) for the default row order.
+REPORT_ROW_ORDER_SQL = f"""
+SELECT 'pnl_by_period' AS report,
+       CAST(ROW_NUMBER() OVER (ORDER BY fiscal_year NULLS LAST, month_num NULLS LAST) AS INTEGER) AS position,
+       period AS row_key
+FROM ({ledger.PNL_BY_PERIOD_SQL})
+UNION ALL
+SELECT 'trial_balance', CAST(ROW_NUMBER() OVER (ORDER BY gl_account NULLS LAST) AS INTEGER), gl_account
+FROM (SELECT DISTINCT gl_account FROM gl_postings)
+UNION ALL
+SELECT 'ar_ageing_buckets', CAST(ROW_NUMBER() OVER (ORDER BY profit_centre NULLS LAST) AS INTEGER), profit_centre
+FROM (SELECT DISTINCT profit_centre FROM ar_invoices)
+UNION ALL
+SELECT 'cost_centre_expenses',
+       CAST(ROW_NUMBER() OVER (ORDER BY total_expense DESC NULLS LAST, cost_centre NULLS LAST) AS INTEGER),
+       cost_centre
+FROM ({ledger.COST_CENTRE_EXPENSES_SQL})
+UNION ALL
+SELECT 'profit_centre_pnl',
+       CAST(ROW_NUMBER() OVER (ORDER BY revenue DESC NULLS LAST, profit_centre NULLS LAST) AS INTEGER),
+       profit_centre
+FROM ({ledger.PROFIT_CENTRE_PNL_SQL})
+UNION ALL
+SELECT 'doc_type_distribution',
+       CAST(ROW_NUMBER() OVER (ORDER BY doc_count DESC NULLS LAST, doc_type NULLS LAST) AS INTEGER),
+       doc_type
+FROM ({ledger.DOC_TYPE_DISTRIBUTION_SQL})
+"""

@@ -64,3 +64,35 @@ def _matrix_totals(journal: DataFrame) -> DataFrame:
     for cell in cells[1:]:
         total = total + cell
     return matrix.select(total.alias("cells"))
+
+
+# Reference SQL (DuckDB) for the cross-checks.
+_MONTH_SUM = " + ".join(f'"{m}"' for m in ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"))
+
+CLOSE_RECONCILIATION_SQL = f"""
+WITH p AS ({ledger.PNL_BY_PERIOD_SQL}),
+tb AS ({ledger.TRIAL_BALANCE_SQL}),
+pc AS ({ledger.PROFIT_CENTRE_PNL_SQL}),
+cc AS ({ledger.COST_CENTRE_EXPENSES_SQL}),
+k AS ({kpis.EXECUTIVE_KPIS_SQL}),
+m AS ({ledger.COST_CENTRE_MONTH_EXPENSE_SQL}),
+ag AS ({receivables.AR_AGEING_BUCKETS_SQL}),
+checks AS (
+  SELECT 'net_period_vs_account' AS check_name,
+         (SELECT COALESCE(SUM(net_profit), 0) FROM p) AS l, (SELECT COALESCE(SUM(balance), 0) FROM tb) AS r
+  UNION ALL SELECT 'net_period_vs_profit_centre',
+         (SELECT COALESCE(SUM(net_profit), 0) FROM p), (SELECT COALESCE(SUM(net), 0) FROM pc)
+  UNION ALL SELECT 'expense_period_vs_cost_centre',
+         (SELECT COALESCE(SUM(total_expense), 0) FROM p), (SELECT COALESCE(SUM(total_expense), 0) FROM cc)
+  UNION ALL SELECT 'expense_period_vs_kpi',
+         (SELECT COALESCE(SUM(total_expense), 0) FROM p), (SELECT COALESCE(SUM(total_expense), 0) FROM k)
+  UNION ALL SELECT 'expense_dated_vs_pivot',
+         (SELECT COALESCE(SUM(total_expense), 0) FROM p WHERE period IS NOT NULL),
+         (SELECT COALESCE(SUM({_MONTH_SUM}), 0) FROM m)
+  UNION ALL SELECT 'ageing_vs_invoices',
+         (SELECT COALESCE(SUM(current_amt + days_1_30 + days_31_60 + over_60), 0) FROM ag),
+         (SELECT COALESCE(SUM(invoice_amt), 0) FROM ar_invoices WHERE due_date IS NOT NULL)
+)
+SELECT check_name, CAST(l AS DECIMAL(38,2)) AS left_value, CAST(r AS DECIMAL(38,2)) AS right_value, l = r AS passed
+FROM checks ORDER BY check_name
+"""

@@ -76,3 +76,16 @@ def period_close_run(
     accounts = readers.read_accounts(spark, accounts_path, fmt)
     export_data_products(spark, journal, invoices, accounts, out_dir, as_of)
     return kpis.executive_kpis(journal, invoices)
+
+
+# Reference SQL (DuckDB) for the manifest: the product sizes the definitions imply.
+EXPORT_DATA_PRODUCTS_SQL = """
+SELECT 'DP_GL_Journal_Entries' AS product, 17 AS column_count, (SELECT COUNT(*) FROM gl_postings) AS row_count
+UNION ALL SELECT 'DP_PnL_By_Period', 10,
+  (SELECT COUNT(*) FROM (SELECT DISTINCT year(post_date), month(post_date) FROM gl_postings WHERE post_date IS NOT NULL))
+UNION ALL SELECT 'DP_Trial_Balance', 5, (SELECT COUNT(*) FROM (SELECT DISTINCT gl_account FROM gl_postings))
+UNION ALL SELECT 'DP_CostCentre_Expenses', 4, (SELECT COUNT(*) FROM (SELECT DISTINCT cost_centre FROM gl_postings))
+UNION ALL SELECT 'DP_ProfitCentre_PnL', 4, (SELECT COUNT(*) FROM (SELECT DISTINCT profit_centre FROM gl_postings))
+UNION ALL SELECT 'DP_DSO_Scorecard', 5, (SELECT COUNT(*) FROM (SELECT DISTINCT profit_centre FROM ar_invoices))
+UNION ALL SELECT 'DP_AR_Ageing', 8, (SELECT COUNT(*) FROM ar_invoices)
+"""

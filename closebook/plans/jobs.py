@@ -334,3 +334,11 @@ def incremental_pnl_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+
+
+# Reference SQL (DuckDB) for the CSV round trip: the trial balance under upper-case names.
+REPORT_CSV_ROUNDTRIP_SQL = f"""
+SELECT gl_account AS GL_ACCOUNT, gl_desc AS GL_DESC, balance AS BALANCE,
+       posting_count AS POSTING_COUNT, avg_posting_amt AS AVG_POSTING_AMT
+FROM ({ledger.TRIAL_BALANCE_SQL})
+"""

@@ -21,6 +21,7 @@ from pyspark.sql.utils import AnalysisException
 
 from closebook.functions.accounts import DEFAULT_REVENUE_PREFIX
 from closebook.operators import merge, trend
+from closebook.operators.trend import PNL_TREND_SQL
 from closebook.operators.lookup import checked_broadcast
 
 PERIOD_KEYS = ["fiscal_year", "month_num"]
@@ -80,3 +81,7 @@ def refresh_pnl_product(
     measures.write.mode("overwrite").parquet(product_path)
     current.write.mode("overwrite").parquet(journal_table_path)
     return trend.trend_from_periods(spark.read.parquet(product_path))
+
+
+# Reference SQL (DuckDB): the period report over the journal with the feed applied.
+INCREMENTAL_PNL_REFRESH_SQL = merge._over_current_journal(PNL_TREND_SQL)

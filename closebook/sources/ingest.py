@@ -118,3 +118,8 @@ SELECT *, CASE WHEN invoice_amt IS NULL THEN 'missing_amount'
                ELSE 'unknown_status' END AS reason
 FROM ar_invoices WHERE invoice_amt IS NULL OR status IS NULL OR status NOT IN ('OPEN', 'PAID', 'OVERDUE')
 """
+
+# Streaming ingest keeps one row per doc_no among valid lines (replays are identical).
+JOURNAL_STREAM_INGEST_SQL = """
+SELECT DISTINCT * FROM gl_postings WHERE post_date IS NOT NULL AND gl_account IS NOT NULL AND amount_lc IS NOT NULL
+"""
