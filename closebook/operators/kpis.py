@@ -1,10 +1,10 @@
 """Headline close KPIs in one row, and their display labels.
 
-The journal is reduced per cost centre first (one small row per centre), and
-the journal KPIs, including the top centre, are a global aggregate over that
-small result. Journal and invoice figures are combined by stacking their
-one-row results and folding them with one more aggregate, so no join is
-needed and the result has exactly one row even for empty inputs.
+The journal KPIs, including the top centre, come from the ledger summary
+reduced per cost centre; the invoice KPIs from the per-centre receivables
+aggregate. The two one-row results are stacked and folded by one more
+aggregate, so no join is needed and the result has exactly one row even for
+empty inputs.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from closebook.functions.accounts import DEFAULT_REVENUE_PREFIX, is_expense_account, is_revenue_account
 from closebook.functions.labels import count_label, money_label, percent_label
 from closebook.functions.numeric import ratio_pct
+from closebook.operators.receivables import receivables_by_centre
+from closebook.operators.summary import ledger_summary
 from closebook.sources.schemas import MONEY_SUM
 
 KPI_COLUMNS = [
@@ -23,12 +25,11 @@ KPI_COLUMNS = [
 ]
 
 
-def _journal_figures(journal: DataFrame, revenue_prefix: str) -> DataFrame:
-    amount = F.col("amount_lc")
-    per_centre = journal.groupBy("cost_centre").agg(
-        F.sum(F.when(is_revenue_account("gl_account", revenue_prefix), amount)).alias("revenue"),
-        F.sum(F.when(is_expense_account("gl_account", revenue_prefix), F.abs(amount))).alias("expense"),
-        F.count(F.lit(1)).alias("lines"),
+def _journal_figures(summary: DataFrame, revenue_prefix: str) -> DataFrame:
+    per_centre = summary.groupBy("cost_centre").agg(
+        F.sum(F.when(is_revenue_account("gl_account", revenue_prefix), F.col("amount_sum"))).alias("revenue"),
+        F.sum(F.when(is_expense_account("gl_account", revenue_prefix), F.col("abs_sum"))).alias("expense"),
+        F.sum("line_count").alias("lines"),
     )
     # Highest expense wins, ties to the smaller code with a null code last;
     # centres with no expense never win, so no expense at all gives null.
@@ -46,28 +47,24 @@ def _journal_figures(journal: DataFrame, revenue_prefix: str) -> DataFrame:
     )
 
 
-def _invoice_figures(invoices: DataFrame) -> DataFrame:
-    amount = F.col("invoice_amt")
-    return invoices.agg(
+def _invoice_figures(by_centre: DataFrame) -> DataFrame:
+    return by_centre.agg(
         F.lit(None).cast(MONEY_SUM).alias("total_revenue"),
         F.lit(None).cast(MONEY_SUM).alias("total_expense"),
         F.lit(None).cast("string").alias("top_cost_centre"),
         F.lit(None).cast("long").alias("gl_postings"),
-        F.coalesce(F.sum(F.when(F.col("status") == "OVERDUE", amount)), F.lit(0)).cast(MONEY_SUM).alias("overdue_ar"),
-        F.coalesce(F.sum(F.when(F.col("status") == "PAID", amount)), F.lit(0)).cast(MONEY_SUM).alias("paid_ar"),
-        F.sum(amount).cast(MONEY_SUM).alias("gross_ar"),
-        F.count(F.lit(1)).alias("ar_invoices"),
+        F.coalesce(F.sum("total_overdue"), F.lit(0)).cast(MONEY_SUM).alias("overdue_ar"),
+        F.coalesce(F.sum("total_paid"), F.lit(0)).cast(MONEY_SUM).alias("paid_ar"),
+        F.sum("total_ar").cast(MONEY_SUM).alias("gross_ar"),
+        F.coalesce(F.sum("invoice_count"), F.lit(0)).cast("long").alias("ar_invoices"),
     )
 
 
-def executive_kpis(journal: DataFrame, invoices: DataFrame, revenue_prefix: str = DEFAULT_REVENUE_PREFIX) -> DataFrame:
-    """One row of headline KPIs over the whole journal and invoice list.
-
-    net_profit is revenue minus absolute expense, not the signed sum the
-    period report uses; collection_rate is unrounded and null when the gross
-    amount is 0 or null; row counts include repeated rows.
-    """
-    stacked = _journal_figures(journal, revenue_prefix).unionByName(_invoice_figures(invoices))
+def executive_kpis_of(
+    summary: DataFrame, receivables: DataFrame, revenue_prefix: str = DEFAULT_REVENUE_PREFIX
+) -> DataFrame:
+    """The KPI row from a ledger summary and the per-centre receivables aggregate."""
+    stacked = _journal_figures(summary, revenue_prefix).unionByName(_invoice_figures(receivables))
     folded = stacked.agg(
         F.max("total_revenue").alias("total_revenue"),
         F.max("total_expense").alias("total_expense"),
@@ -90,6 +87,17 @@ def executive_kpis(journal: DataFrame, invoices: DataFrame, revenue_prefix: str
     )
 
 
+def executive_kpis(journal: DataFrame, invoices: DataFrame, revenue_prefix: str = DEFAULT_REVENUE_PREFIX) -> DataFrame:
+    """One row of headline KPIs over the whole journal and invoice list.
+
+    net_profit is revenue minus absolute expense, not the signed sum the
+    period report uses; collection_rate is unrounded and null when the gross
+    amount is 0 or null; row counts include repeated rows.
+    """
+    by_centre = receivables_by_centre(invoices, as_of=None)
+    return executive_kpis_of(ledger_summary(journal), by_centre, revenue_prefix)
+
+
 def kpi_display_labels(kpis: DataFrame) -> DataFrame:
     """The KPI row as display labels: '₹1,234,568', '45.0%', '12,345'."""
     return kpis.select(

@@ -1,10 +1,12 @@
 """Grouped ledger reports: P&L by period, trial balance, centre and document-type breakdowns.
 
-Every report is one grouped aggregate over the journal. Spark aggregates each
-input partition before the shuffle, so only one row per key and partition
-crosses the network even when a single account or centre holds a large share
-of the lines. Reports come back in their default row order; they are small
-(one row per key), so that final sort is cheap.
+Each report is defined over the ledger summary (``closebook.operators.summary``):
+``*_of(summary)`` computes it from a summary, and the journal-level function
+of the same name summarises the journal first. The summary aggregates each
+input partition before its shuffle, so a hot account or centre costs one row
+per partition, and the report itself is a small aggregate over the summary.
+Reports come back in their default row order; they have one row per key, so
+that final sort is cheap.
 """
 
 from __future__ import annotations
@@ -17,16 +19,32 @@ from closebook.functions.calendar import MONTH_ABBREVIATIONS, period_label
 from closebook.functions.labels import doc_type_label
 from closebook.functions.numeric import mean_of
 from closebook.operators.lookup import lookup_join
+from closebook.operators.summary import ledger_summary
 from closebook.sources.schemas import MONEY_SUM
 
 
+def _money(total) -> F.Column:
+    return total.cast(MONEY_SUM)
 
-def _sum_or_zero(value) -> F.Column:
-    """Exact decimal sum, 0 when no row contributes."""
-    return F.coalesce(F.sum(value), F.lit(0)).cast(MONEY_SUM)
 
+def _zero_if_none(total) -> F.Column:
+    return F.coalesce(total, F.lit(0)).cast(MONEY_SUM)
 
-def period_measures(journal: DataFrame, revenue_prefix: str = DEFAULT_REVENUE_PREFIX) -> DataFrame:
+
+def _revenue(prefix: str) -> F.Column:
+    """Signed revenue of a summary row, null on other accounts."""
+    return F.when(is_revenue_account("gl_account", prefix), F.col("amount_sum"))
+
+
+def _expense(prefix: str, measure: str = "abs_sum") -> F.Column:
+    """A measure of a summary row on an expense account, null on other accounts."""
+    return F.when(is_expense_account("gl_account", prefix), F.col(measure))
+
+
+# Period P&L
+
+
+def period_measures_of(summary: DataFrame, revenue_prefix: str = DEFAULT_REVENUE_PREFIX) -> DataFrame:
     """Revenue, expense and net per calendar year and month, unordered.
 
     Revenue sums signed amounts on revenue accounts; expense sums absolute
@@ -34,14 +52,12 @@ def period_measures(journal: DataFrame, revenue_prefix: str = DEFAULT_REVENUE_PR
     signed sum of every line, null-account lines included. Null dates form one
     group with null keys.
     """
-    revenue = F.when(is_revenue_account("gl_account", revenue_prefix), F.col("amount_lc"))
-    expense = F.when(is_expense_account("gl_account", revenue_prefix), F.abs(F.col("amount_lc")))
     return (
-        journal.groupBy(F.year("post_date").alias("fiscal_year"), F.month("post_date").alias("month_num"))
+        summary.groupBy("fiscal_year", "month_num")
         .agg(
-            _sum_or_zero(revenue).alias("total_revenue"),
-            _sum_or_zero(expense).alias("total_expense"),
-            F.sum(F.col("amount_lc")).cast(MONEY_SUM).alias("net_profit"),
+            _zero_if_none(F.sum(_revenue(revenue_prefix))).alias("total_revenue"),
+            _zero_if_none(F.sum(_expense(revenue_prefix))).alias("total_expense"),
+            _money(F.sum("amount_sum")).alias("net_profit"),
         )
         .select(
             "fiscal_year",
@@ -54,6 +70,11 @@ def period_measures(journal: DataFrame, revenue_prefix: str = DEFAULT_REVENUE_PR
     )
 
 
+def period_measures(journal: DataFrame, revenue_prefix: str = DEFAULT_REVENUE_PREFIX) -> DataFrame:
+    """Monthly P&L rows of a journal, unordered."""
+    return period_measures_of(ledger_summary(journal), revenue_prefix)
+
+
 def pnl_by_period(journal: DataFrame, revenue_prefix: str = DEFAULT_REVENUE_PREFIX) -> DataFrame:
     """Profit and loss per calendar month, in year and month order, the null-date row last."""
     return period_measures(journal, revenue_prefix).orderBy(
@@ -61,135 +82,180 @@ def pnl_by_period(journal: DataFrame, revenue_prefix: str = DEFAULT_REVENUE_PREF
     )
 
 
-def account_balances(journal: DataFrame) -> DataFrame:
+# Trial balance
+
+
+def account_balances_of(summary: DataFrame) -> DataFrame:
     """Balance, posting count and mean absolute posting per account code as stored, unordered."""
-    return journal.groupBy("gl_account").agg(
-        F.sum(F.col("amount_lc")).cast(MONEY_SUM).alias("balance"),
-        F.count("doc_no").alias("posting_count"),
-        mean_of(F.sum(F.abs(F.col("amount_lc"))), F.count(F.col("amount_lc"))).alias("avg_posting_amt"),
+    return summary.groupBy("gl_account").agg(
+        _money(F.sum("amount_sum")).alias("balance"),
+        F.sum("line_count").cast("long").alias("posting_count"),
+        mean_of(F.sum("abs_sum"), F.sum("amount_count")).alias("avg_posting_amt"),
     )
 
 
-def trial_balance(journal: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Signed balance, count and mean absolute posting per account, with its description.
+def account_balances(journal: DataFrame) -> DataFrame:
+    return account_balances_of(ledger_summary(journal))
 
-    Postings are single-sided, so balances need not total zero. The journal is
-    aggregated first; only the per-account result meets the chart of accounts.
-    """
-    balances = lookup_join(account_balances(journal), accounts.select("gl_account", "gl_desc"), "gl_account")
+
+def trial_balance_of(summary: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Trial balance from a summary; only the per-account result meets the chart of accounts."""
+    balances = lookup_join(account_balances_of(summary), accounts.select("gl_account", "gl_desc"), "gl_account")
     return balances.select(
         "gl_account", "gl_desc", "balance", "posting_count", "avg_posting_amt"
     ).orderBy(F.asc_nulls_last("gl_account"))
 
 
-def cost_centre_expenses(journal: DataFrame, revenue_prefix: str = DEFAULT_REVENUE_PREFIX) -> DataFrame:
+def trial_balance(journal: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Signed balance, count and mean absolute posting per account, with its description.
+
+    Postings are single-sided, so balances need not total zero.
+    """
+    return trial_balance_of(ledger_summary(journal), accounts)
+
+
+# Cost centres
+
+
+def cost_centre_expenses_of(summary: DataFrame, revenue_prefix: str = DEFAULT_REVENUE_PREFIX) -> DataFrame:
     """Expense total, count and mean per cost centre as stored, largest total first.
 
     Every centre appears, including ones with only revenue or null-account
     lines: their total and mean are null and their count 0. Ties go to the
     smaller code.
     """
-    expense_line = is_expense_account("gl_account", revenue_prefix)
-    expense_amount = F.when(expense_line, F.abs(F.col("amount_lc")))
     return (
-        journal.groupBy("cost_centre")
+        summary.groupBy("cost_centre")
         .agg(
-            F.sum(expense_amount).cast(MONEY_SUM).alias("total_expense"),
-            F.count(F.when(expense_line, F.lit(1))).alias("posting_count"),
-            mean_of(F.sum(expense_amount), F.count(expense_amount)).alias("avg_expense"),
+            _money(F.sum(_expense(revenue_prefix))).alias("total_expense"),
+            _zero_if_none(F.sum(_expense(revenue_prefix, "line_count"))).cast("long").alias("posting_count"),
+            mean_of(F.sum(_expense(revenue_prefix)), F.sum(_expense(revenue_prefix, "amount_count"))).alias(
+                "avg_expense"
+            ),
         )
         .orderBy(F.desc_nulls_last("total_expense"), F.asc_nulls_last("cost_centre"))
     )
 
 
-def top_cost_centre(journal: DataFrame, n: int = 1, revenue_prefix: str = DEFAULT_REVENUE_PREFIX) -> DataFrame:
+def cost_centre_expenses(journal: DataFrame, revenue_prefix: str = DEFAULT_REVENUE_PREFIX) -> DataFrame:
+    return cost_centre_expenses_of(ledger_summary(journal), revenue_prefix)
+
+
+def top_cost_centre_of(summary: DataFrame, n: int = 1, revenue_prefix: str = DEFAULT_REVENUE_PREFIX) -> DataFrame:
     """The ``n`` cost centres with the highest expense, ranked from 1.
 
     Null totals rank last and ties go to the smaller code, a null code last.
-    Spark plans the rank filter as a per-partition group limit over the small
-    per-centre result.
+    The rank filter runs over the small per-centre result.
     """
     order = Window.orderBy(F.desc_nulls_last("total_expense"), F.asc_nulls_last("cost_centre"))
-    ranked = cost_centre_expenses(journal, revenue_prefix).withColumn("rank", F.row_number().over(order))
+    ranked = cost_centre_expenses_of(summary, revenue_prefix).withColumn("rank", F.row_number().over(order))
     return ranked.filter(F.col("rank") <= n).select(
         "rank", "cost_centre", "total_expense", "posting_count", "avg_expense"
     )
 
 
-def profit_centre_pnl(journal: DataFrame, revenue_prefix: str = DEFAULT_REVENUE_PREFIX) -> DataFrame:
+def top_cost_centre(journal: DataFrame, n: int = 1, revenue_prefix: str = DEFAULT_REVENUE_PREFIX) -> DataFrame:
+    return top_cost_centre_of(ledger_summary(journal), n, revenue_prefix)
+
+
+# Profit centres
+
+
+def profit_centre_pnl_of(summary: DataFrame, revenue_prefix: str = DEFAULT_REVENUE_PREFIX) -> DataFrame:
     """Revenue, expense and net per profit centre as stored, highest revenue first.
 
     Net is the signed sum of every line and need not equal revenue - expense.
     """
-    revenue = F.when(is_revenue_account("gl_account", revenue_prefix), F.col("amount_lc"))
-    expense = F.when(is_expense_account("gl_account", revenue_prefix), F.abs(F.col("amount_lc")))
     return (
-        journal.groupBy("profit_centre")
+        summary.groupBy("profit_centre")
         .agg(
-            _sum_or_zero(revenue).alias("revenue"),
-            _sum_or_zero(expense).alias("expense"),
-            F.sum(F.col("amount_lc")).cast(MONEY_SUM).alias("net"),
+            _zero_if_none(F.sum(_revenue(revenue_prefix))).alias("revenue"),
+            _zero_if_none(F.sum(_expense(revenue_prefix))).alias("expense"),
+            _money(F.sum("amount_sum")).alias("net"),
         )
         .orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_last("profit_centre"))
     )
 
 
-def doc_type_distribution(journal: DataFrame) -> DataFrame:
+def profit_centre_pnl(journal: DataFrame, revenue_prefix: str = DEFAULT_REVENUE_PREFIX) -> DataFrame:
+    return profit_centre_pnl_of(ledger_summary(journal), revenue_prefix)
+
+
+# Document types
+
+
+def doc_type_distribution_of(summary: DataFrame) -> DataFrame:
     """Line count and absolute volume per document type as stored, most frequent first."""
     return (
-        journal.groupBy("doc_type")
+        summary.groupBy("doc_type")
         .agg(
-            F.count("doc_no").alias("doc_count"),
-            F.sum(F.abs(F.col("amount_lc"))).cast(MONEY_SUM).alias("total_amount"),
+            F.sum("line_count").cast("long").alias("doc_count"),
+            _money(F.sum("abs_sum")).alias("total_amount"),
         )
         .select("doc_type", doc_type_label("doc_type").alias("doc_desc"), "doc_count", "total_amount")
         .orderBy(F.desc_nulls_last("doc_count"), F.asc_nulls_last("doc_type"))
     )
 
 
+def doc_type_distribution(journal: DataFrame) -> DataFrame:
+    return doc_type_distribution_of(ledger_summary(journal))
+
+
 def doc_type_labels(journal: DataFrame) -> DataFrame:
     """Each document type code present, null included, with its label."""
     return journal.select("doc_type").distinct().select("doc_type", doc_type_label("doc_type").alias("doc_desc"))
 
 
+# Duplicates
+
+
 def journal_duplicates(journal: DataFrame) -> DataFrame:
     """Document numbers delivered more than once, with their row counts."""
     return journal.groupBy("doc_no").agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
 
 
-def expense_matrix(
-    journal: DataFrame,
+# Expense matrix
+
+
+def expense_matrix_of(
+    summary: DataFrame,
     revenue_prefix: str = DEFAULT_REVENUE_PREFIX,
     months: list[int] | None = None,
 ) -> DataFrame:
     """Absolute expense by cost centre (rows) and month name (columns, calendar order).
 
     A month keys on its name only, so the same month of different years adds
-    up. Centres without expense lines are absent; a cell with no expense is 0.
-    With ``months=None`` the columns are the months that have any dated
-    expense line. The matrix is built in one pass: per centre, twelve
-    conditional sums and twelve line counts; the small per-centre result is
-    checkpointed and the counts decide which month columns to keep.
+    up. Centres without dated expense lines are absent; a cell with no expense
+    is 0. With ``months=None`` the columns are the months that have any dated
+    expense line: per centre, twelve conditional sums and twelve line counts
+    are computed in one aggregate, that small result is checkpointed and the
+    counts decide which month columns to keep.
     """
-    expense_line = is_expense_account("gl_account", revenue_prefix) & F.col("post_date").isNotNull()
-    month = F.month("post_date")
+    expense_rows = summary.filter(is_expense_account("gl_account", revenue_prefix) & F.col("month_num").isNotNull())
     measures = []
     for m in range(1, 13):
-        in_month = month == m
-        measures.append(F.sum(F.when(in_month, F.abs(F.col("amount_lc")))).alias(f"amount_{m}"))
-        measures.append(F.count(F.when(in_month, F.lit(1))).alias(f"lines_{m}"))
-    per_centre = journal.filter(expense_line).groupBy("cost_centre").agg(*measures)
+        in_month = F.col("month_num") == m
+        measures.append(F.sum(F.when(in_month, F.col("abs_sum"))).alias(f"amount_{m}"))
+        measures.append(F.sum(F.when(in_month, F.col("line_count"))).alias(f"lines_{m}"))
+    per_centre = expense_rows.groupBy("cost_centre").agg(*measures)
     if months is None:
         per_centre = per_centre.checkpoint(eager=True)
         totals = per_centre.agg(*[F.sum(f"lines_{m}").alias(f"m{m}") for m in range(1, 13)]).first()
         months = [m for m in range(1, 13) if totals is not None and (totals[f"m{m}"] or 0) > 0]
     cells = [
-        F.coalesce(F.col(f"amount_{m}"), F.lit(0)).cast(MONEY_SUM).alias(MONTH_ABBREVIATIONS[m - 1])
-        for m in sorted(months)
+        _zero_if_none(F.col(f"amount_{m}")).alias(MONTH_ABBREVIATIONS[m - 1]) for m in sorted(months)
     ]
     return per_centre.select("cost_centre", *cells).orderBy(F.asc_nulls_last("cost_centre"))
 
 
+def expense_matrix(
+    journal: DataFrame,
+    revenue_prefix: str = DEFAULT_REVENUE_PREFIX,
+    months: list[int] | None = None,
+) -> DataFrame:
+    return expense_matrix_of(ledger_summary(journal), revenue_prefix, months)
+
+
 # Reference SQL (DuckDB) for the grouped ledger reports.
 _REV = "starts_with(gl_account, '4')"
 _EXP = "gl_account IS NOT NULL AND NOT starts_with(gl_account, '4')"

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.operators import ledger, receivables
+from closebook.operators.summary import ledger_summary
 
 
 def _positions(report: DataFrame, name: str, key: str, order: list[Column]) -> DataFrame:
@@ -25,14 +26,18 @@ def _positions(report: DataFrame, name: str, key: str, order: list[Column]) -> D
 
 
 def report_row_order(journal: DataFrame, invoices: DataFrame, as_of: dt.date | str) -> DataFrame:
-    """One row per row of each of the six grouped reports: report, position from 1, row_key."""
+    """One row per row of each of the six grouped reports: report, position from 1, row_key.
+
+    The journal is summarised once; the five journal reports derive from that summary.
+    """
+    summary = ledger_summary(journal)
     parts = [
         _positions(
-            ledger.period_measures(journal), "pnl_by_period", "period",
+            ledger.period_measures_of(summary), "pnl_by_period", "period",
             [F.asc_nulls_last("fiscal_year"), F.asc_nulls_last("month_num")],
         ),
         _positions(
-            ledger.account_balances(journal), "trial_balance", "gl_account",
+            ledger.account_balances_of(summary), "trial_balance", "gl_account",
             [F.asc_nulls_last("gl_account")],
         ),
         _positions(
@@ -40,15 +45,15 @@ def report_row_order(journal: DataFrame, invoices: DataFrame, as_of: dt.date | s
             [F.asc_nulls_last("profit_centre")],
         ),
         _positions(
-            ledger.cost_centre_expenses(journal), "cost_centre_expenses", "cost_centre",
+            ledger.cost_centre_expenses_of(summary), "cost_centre_expenses", "cost_centre",
             [F.desc_nulls_last("total_expense"), F.asc_nulls_last("cost_centre")],
         ),
         _positions(
-            ledger.profit_centre_pnl(journal), "profit_centre_pnl", "profit_centre",
+            ledger.profit_centre_pnl_of(summary), "profit_centre_pnl", "profit_centre",
             [F.desc_nulls_last("revenue"), F.asc_nulls_last("profit_centre")],
         ),
         _positions(
-            ledger.doc_type_distribution(journal), "doc_type_distribution", "doc_type",
+            ledger.doc_type_distribution_of(summary), "doc_type_distribution", "doc_type",
             [F.desc_nulls_last("doc_count"), F.asc_nulls_last("doc_type")],
         ),
     ]

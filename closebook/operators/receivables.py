@@ -30,34 +30,34 @@ def _bucket_names(edges: tuple[int, int]) -> list[str]:
 
 def receivables_by_centre(
     invoices: DataFrame,
-    as_of: dt.date | str,
+    as_of: dt.date | str | None,
     edges: tuple[int, int] = (30, 60),
 ) -> DataFrame:
     """Every receivables measure per profit centre as stored, null included, in one pass.
 
-    Buckets by days overdue at ``as_of``: 0, 1 to ``edges[0]``, up to
-    ``edges[1]``, above it; an invoice with a null due date is counted but sits
-    in no bucket. Also total_ar, total_overdue (status exactly 'OVERDUE'),
-    total_paid (status exactly 'PAID'), invoice_count and the overdue-day sum
-    and count behind the mean.
+    total_ar, total_overdue (status exactly 'OVERDUE'), total_paid (status
+    exactly 'PAID') and invoice_count; with an ``as_of`` date also the ageing
+    buckets by days overdue (0, 1 to ``edges[0]``, up to ``edges[1]``, above
+    it; a null due date is counted but sits in no bucket) and the overdue-day
+    sum and count behind the mean.
     """
-    first, second = edges
-    days = overdue_days(as_of)
-    bucket_rules = [days == 0, days.between(1, first), days.between(first + 1, second), days > second]
 
     def zero_if_none(cond):
         return F.coalesce(F.sum(F.when(cond, F.col("invoice_amt"))), F.lit(0)).cast(MONEY_SUM)
 
-    measures = [zero_if_none(rule).alias(name) for rule, name in zip(bucket_rules, _bucket_names(edges))]
-    return invoices.groupBy("profit_centre").agg(
-        *measures,
+    measures = [
         F.count("invoice_no").alias("invoice_count"),
         F.sum(F.col("invoice_amt")).cast(MONEY_SUM).alias("total_ar"),
         zero_if_none(F.col("status") == "OVERDUE").alias("total_overdue"),
         zero_if_none(F.col("status") == "PAID").alias("total_paid"),
-        F.sum(days).alias("overdue_day_sum"),
-        F.count(days).alias("overdue_day_count"),
-    )
+    ]
+    if as_of is not None:
+        first, second = edges
+        days = overdue_days(as_of)
+        bucket_rules = [days == 0, days.between(1, first), days.between(first + 1, second), days > second]
+        measures += [zero_if_none(rule).alias(name) for rule, name in zip(bucket_rules, _bucket_names(edges))]
+        measures += [F.sum(days).alias("overdue_day_sum"), F.count(days).alias("overdue_day_count")]
+    return invoices.groupBy("profit_centre").agg(*measures)
 
 
 def ar_ageing(invoices: DataFrame, as_of: dt.date | str, edges: tuple[int, int] = (30, 60)) -> DataFrame:

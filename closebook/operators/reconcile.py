@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.operators import kpis, ledger, receivables
+from closebook.operators.summary import ledger_summary
 
 TOTAL = "decimal(38,2)"
 
@@ -26,24 +27,28 @@ def _side(report: DataFrame, check: str, side: str, value) -> DataFrame:
 def close_reconciliation(journal: DataFrame, invoices: DataFrame, as_of: dt.date | str) -> DataFrame:
     """One row per check: check_name, left_value, right_value, passed (exact equality).
 
-    Nulls in a sum count as 0. On consistent reports every check passes.
+    Nulls in a sum count as 0. On consistent reports every check passes. The
+    journal is summarised and the invoices aggregated per centre once; every
+    report side derives from those two small results.
     """
-    periods = ledger.period_measures(journal)
+    summary = ledger_summary(journal).checkpoint(eager=True)
+    by_centre = receivables.receivables_by_centre(invoices, as_of).checkpoint(eager=True)
+    periods = ledger.period_measures_of(summary)
     bucket_total = (
         F.col("current_amt") + F.col("days_1_30") + F.col("days_31_60") + F.col("over_60")
     )
     sides = [
         _side(periods, "net_period_vs_account", "left", F.col("net_profit")),
-        _side(ledger.account_balances(journal), "net_period_vs_account", "right", F.col("balance")),
+        _side(ledger.account_balances_of(summary), "net_period_vs_account", "right", F.col("balance")),
         _side(periods, "net_period_vs_profit_centre", "left", F.col("net_profit")),
-        _side(ledger.profit_centre_pnl(journal), "net_period_vs_profit_centre", "right", F.col("net")),
+        _side(ledger.profit_centre_pnl_of(summary), "net_period_vs_profit_centre", "right", F.col("net")),
         _side(periods, "expense_period_vs_cost_centre", "left", F.col("total_expense")),
-        _side(ledger.cost_centre_expenses(journal), "expense_period_vs_cost_centre", "right", F.col("total_expense")),
+        _side(ledger.cost_centre_expenses_of(summary), "expense_period_vs_cost_centre", "right", F.col("total_expense")),
         _side(periods, "expense_period_vs_kpi", "left", F.col("total_expense")),
-        _side(kpis.executive_kpis(journal, invoices), "expense_period_vs_kpi", "right", F.col("total_expense")),
+        _side(kpis.executive_kpis_of(summary, by_centre), "expense_period_vs_kpi", "right", F.col("total_expense")),
         _side(periods.filter(F.col("period").isNotNull()), "expense_dated_vs_pivot", "left", F.col("total_expense")),
-        _side(_matrix_totals(journal), "expense_dated_vs_pivot", "right", F.col("cells")),
-        _side(receivables.receivables_by_centre(invoices, as_of), "ageing_vs_invoices", "left", bucket_total),
+        _side(_matrix_totals(summary), "expense_dated_vs_pivot", "right", F.col("cells")),
+        _side(by_centre, "ageing_vs_invoices", "left", bucket_total),
         _side(invoices.filter(F.col("due_date").isNotNull()), "ageing_vs_invoices", "right", F.col("invoice_amt")),
     ]
     stacked = sides[0]
@@ -56,9 +61,9 @@ def close_reconciliation(journal: DataFrame, invoices: DataFrame, as_of: dt.date
     return folded.withColumn("passed", F.col("left_value") == F.col("right_value")).orderBy("check_name")
 
 
-def _matrix_totals(journal: DataFrame) -> DataFrame:
+def _matrix_totals(summary: DataFrame) -> DataFrame:
     """Sum of every cell of the cost centre by month matrix, one row per centre."""
-    matrix = ledger.expense_matrix(journal, months=list(range(1, 13)))
+    matrix = ledger.expense_matrix_of(summary, months=list(range(1, 13)))
     cells = [F.col(c) for c in matrix.columns if c != "cost_centre"]
     total = cells[0]
     for cell in cells[1:]:

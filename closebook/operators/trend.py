@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions.accounts import DEFAULT_REVENUE_PREFIX
 from closebook.functions.numeric import mean_of, ratio_pct, round_half_even
-from closebook.operators.ledger import period_measures
+from closebook.operators.ledger import period_measures, period_measures_of
 
 MONTH_ORDER = ["fiscal_year", "month_num"]
 
@@ -63,6 +63,11 @@ def dated_periods(journal: DataFrame, revenue_prefix: str = DEFAULT_REVENUE_PREF
     return period_measures(journal.filter(F.col("post_date").isNotNull()), revenue_prefix)
 
 
+def dated_periods_of(summary: DataFrame, revenue_prefix: str = DEFAULT_REVENUE_PREFIX) -> DataFrame:
+    """Monthly P&L rows with a date, from a ledger summary."""
+    return period_measures_of(summary.filter(F.col("fiscal_year").isNotNull()), revenue_prefix)
+
+
 def trend_from_periods(periods: DataFrame) -> DataFrame:
     """The full period report from monthly rows: margin, lag, variance and rolling mean."""
     report = with_rolling_revenue(with_mom_variance(with_margin(periods)))
@@ -74,6 +79,11 @@ def pnl_trend(journal: DataFrame, revenue_prefix: str = DEFAULT_REVENUE_PREFIX)
     return trend_from_periods(dated_periods(journal, revenue_prefix))
 
 
+def pnl_trend_of(summary: DataFrame, revenue_prefix: str = DEFAULT_REVENUE_PREFIX) -> DataFrame:
+    """The full period report from a ledger summary."""
+    return trend_from_periods(dated_periods_of(summary, revenue_prefix))
+
+
 def previous_period_revenue(journal: DataFrame) -> DataFrame:
     """Each month's revenue next to the preceding present month's revenue."""
     return (

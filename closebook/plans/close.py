@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from closebook.operators import enrich, kpis, ledger, receivables, trend
+from closebook.operators.summary import ledger_summary
 from closebook.sources import readers
 from closebook.sources.export import export_csv, read_csv_text
 
@@ -21,17 +23,31 @@ MANIFEST_SCHEMA = T.StructType(
 
 
 def data_products(
-    journal: DataFrame, invoices: DataFrame, accounts: DataFrame, as_of: dt.date | str
+    journal: DataFrame,
+    invoices: DataFrame,
+    accounts: DataFrame,
+    as_of: dt.date | str,
+    summary: DataFrame | None = None,
+    by_centre: DataFrame | None = None,
 ) -> list[tuple[str, DataFrame, bool]]:
-    """The seven products as (name, frame, single_file); the two facts stay multi-file."""
-    period_report = trend.pnl_trend(journal).drop("fiscal_year")
+    """The seven products as (name, frame, single_file); the two facts stay multi-file.
+
+    The five reports derive from the ledger summary and the per-centre
+    receivables aggregate; pass them in (for example checkpointed) to share
+    one pass over each input between all products.
+    """
+    summary = ledger_summary(journal) if summary is None else summary
+    by_centre = receivables.receivables_by_centre(invoices, as_of) if by_centre is None else by_centre
+    scorecard = by_centre.select(
+        "profit_centre", "total_ar", "total_overdue", *receivables.scorecard_columns()
+    ).orderBy(F.asc_nulls_last("profit_centre"))
     return [
         ("DP_GL_Journal_Entries", enrich.enrich_journal(journal, accounts), False),
-        ("DP_PnL_By_Period", period_report, True),
-        ("DP_Trial_Balance", ledger.trial_balance(journal, accounts), True),
-        ("DP_CostCentre_Expenses", ledger.cost_centre_expenses(journal), True),
-        ("DP_ProfitCentre_PnL", ledger.profit_centre_pnl(journal), True),
-        ("DP_DSO_Scorecard", receivables.collection_scorecard(invoices, as_of), True),
+        ("DP_PnL_By_Period", trend.pnl_trend_of(summary).drop("fiscal_year"), True),
+        ("DP_Trial_Balance", ledger.trial_balance_of(summary, accounts), True),
+        ("DP_CostCentre_Expenses", ledger.cost_centre_expenses_of(summary), True),
+        ("DP_ProfitCentre_PnL", ledger.profit_centre_pnl_of(summary), True),
+        ("DP_DSO_Scorecard", scorecard, True),
         ("DP_AR_Ageing", enrich.enrich_invoices(invoices, as_of), False),
     ]
 
@@ -46,11 +62,15 @@ def export_data_products(
 ) -> DataFrame:
     """Write the seven products under ``out_dir`` and return a manifest of what was written.
 
-    Each product replaces its earlier output. The manifest's row counts are
-    read back from the written folders, so they describe what is on disk.
+    Each product replaces its earlier output. The journal is summarised and
+    the invoices aggregated per centre once, checkpointed (both are small), and
+    every report product derives from them. The manifest's row counts are read
+    back from the written folders, so they describe what is on disk.
     """
+    summary = ledger_summary(journal).checkpoint(eager=True)
+    by_centre = receivables.receivables_by_centre(invoices, as_of).checkpoint(eager=True)
     manifest = []
-    for name, frame, single_file in data_products(journal, invoices, accounts, as_of):
+    for name, frame, single_file in data_products(journal, invoices, accounts, as_of, summary, by_centre):
         path = f"{out_dir.rstrip('/')}/{name}"
         export_csv(frame, path, single_file=single_file)
         manifest.append((name, len(frame.columns), read_csv_text(spark, path).count()))

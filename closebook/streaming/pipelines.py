@@ -2,7 +2,9 @@
 
 Each ``start_*`` function starts a streaming query and returns it; the caller
 decides the trigger (``available_now=True`` drains what has arrived and
-stops, otherwise it runs every ``interval``).
+stops, otherwise it runs every ``interval``). Live reports keep the ledger
+summary (one row per report key combination) in streaming state and derive
+the report from its complete result after each batch.
 """
 
 from __future__ import annotations
@@ -10,11 +12,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from closebook.functions.accounts import DEFAULT_REVENUE_PREFIX
 from closebook.operators import ledger, trend
+from closebook.operators.summary import ledger_summary
 from closebook.sources import ingest
 from closebook.streaming.late import late_postings
 
@@ -82,34 +83,31 @@ def start_journal_ingest(
 
 def start_period_pnl(lines: DataFrame, table_path: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Monthly P&L kept current as lines stream in."""
-    return publish_report(ledger.period_measures(lines), table_path, checkpoint, **trigger)
+    return publish_report(ledger_summary(lines), table_path, checkpoint, finish=ledger.period_measures_of, **trigger)
 
 
 def start_cost_centre_expenses(lines: DataFrame, table_path: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Expense per cost centre kept current as lines stream in."""
-    return publish_report(ledger.cost_centre_expenses(lines), table_path, checkpoint, **trigger)
+    return publish_report(
+        ledger_summary(lines), table_path, checkpoint, finish=ledger.cost_centre_expenses_of, **trigger
+    )
 
 
 def start_doc_type_distribution(lines: DataFrame, table_path: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Document-type counts and volumes kept current as lines stream in."""
-    return publish_report(ledger.doc_type_distribution(lines), table_path, checkpoint, **trigger)
+    return publish_report(
+        ledger_summary(lines), table_path, checkpoint, finish=ledger.doc_type_distribution_of, **trigger
+    )
 
 
-def start_pnl_trend(
-    lines: DataFrame,
-    table_path: str,
-    checkpoint: str,
-    revenue_prefix: str = DEFAULT_REVENUE_PREFIX,
-    **trigger,
-) -> StreamingQuery:
+def start_pnl_trend(lines: DataFrame, table_path: str, checkpoint: str, **trigger) -> StreamingQuery:
     """The full period report, republished after each batch.
 
-    Monthly measures are kept in streaming state; margin, lag, variance and
-    rolling revenue are window functions, which a stream cannot evaluate, so
-    they are applied to each batch's complete monthly result.
+    Margin, lag, variance and rolling revenue are window functions, which a
+    stream cannot evaluate, so they are applied to each batch's complete
+    summary.
     """
-    monthly = ledger.period_measures(lines.filter(F.col("post_date").isNotNull()), revenue_prefix)
-    return publish_report(monthly, table_path, checkpoint, finish=trend.trend_from_periods, **trigger)
+    return publish_report(ledger_summary(lines), table_path, checkpoint, finish=trend.pnl_trend_of, **trigger)
 
 
 def start_late_postings(
