@@ -16,7 +16,7 @@ from closebook.functions.accounts import DEFAULT_REVENUE_PREFIX, is_expense_acco
 from closebook.functions.labels import count_label, money_label, percent_label
 from closebook.functions.numeric import ratio_pct
 from closebook.operators.receivables import receivables_by_centre
-from closebook.operators.summary import ledger_summary
+from closebook.operators.summary import summary_rows
 from closebook.sources.schemas import MONEY_SUM
 
 KPI_COLUMNS = [
@@ -95,7 +95,7 @@ def executive_kpis(journal: DataFrame, invoices: DataFrame, revenue_prefix: str
     amount is 0 or null; row counts include repeated rows.
     """
     by_centre = receivables_by_centre(invoices, as_of=None)
-    return executive_kpis_of(ledger_summary(journal), by_centre, revenue_prefix)
+    return executive_kpis_of(summary_rows(journal), by_centre, revenue_prefix)
 
 
 def kpi_display_labels(kpis: DataFrame) -> DataFrame:

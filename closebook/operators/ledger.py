@@ -1,10 +1,11 @@
 """Grouped ledger reports: P&L by period, trial balance, centre and document-type breakdowns.
 
-Each report is defined over the ledger summary (``closebook.operators.summary``):
-``*_of(summary)`` computes it from a summary, and the journal-level function
-of the same name summarises the journal first. The summary aggregates each
-input partition before its shuffle, so a hot account or centre costs one row
-per partition, and the report itself is a small aggregate over the summary.
+Each report is defined over summary rows (``closebook.operators.summary``):
+``*_of(summary)`` computes it from the aggregated ledger summary or from
+per-line summary rows alike, and the journal-level function of the same name
+aggregates the lines directly in one grouped aggregate. Spark aggregates each
+input partition before the shuffle, so a hot account or centre costs one row
+per partition.
 Reports come back in their default row order; they have one row per key, so
 that final sort is cheap.
 """
@@ -19,7 +20,7 @@ from closebook.functions.calendar import MONTH_ABBREVIATIONS, period_label
 from closebook.functions.labels import doc_type_label
 from closebook.functions.numeric import mean_of
 from closebook.operators.lookup import lookup_join
-from closebook.operators.summary import ledger_summary
+from closebook.operators.summary import summary_rows
 from closebook.sources.schemas import MONEY_SUM
 
 
@@ -72,7 +73,7 @@ def period_measures_of(summary: DataFrame, revenue_prefix: str = DEFAULT_REVENUE
 
 def period_measures(journal: DataFrame, revenue_prefix: str = DEFAULT_REVENUE_PREFIX) -> DataFrame:
     """Monthly P&L rows of a journal, unordered."""
-    return period_measures_of(ledger_summary(journal), revenue_prefix)
+    return period_measures_of(summary_rows(journal), revenue_prefix)
 
 
 def pnl_by_period(journal: DataFrame, revenue_prefix: str = DEFAULT_REVENUE_PREFIX) -> DataFrame:
@@ -95,7 +96,7 @@ def account_balances_of(summary: DataFrame) -> DataFrame:
 
 
 def account_balances(journal: DataFrame) -> DataFrame:
-    return account_balances_of(ledger_summary(journal))
+    return account_balances_of(summary_rows(journal))
 
 
 def trial_balance_of(summary: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -111,7 +112,7 @@ def trial_balance(journal: DataFrame, accounts: DataFrame) -> DataFrame:
 
     Postings are single-sided, so balances need not total zero.
     """
-    return trial_balance_of(ledger_summary(journal), accounts)
+    return trial_balance_of(summary_rows(journal), accounts)
 
 
 # Cost centres
@@ -138,7 +139,7 @@ def cost_centre_expenses_of(summary: DataFrame, revenue_prefix: str = DEFAULT_RE
 
 
 def cost_centre_expenses(journal: DataFrame, revenue_prefix: str = DEFAULT_REVENUE_PREFIX) -> DataFrame:
-    return cost_centre_expenses_of(ledger_summary(journal), revenue_prefix)
+    return cost_centre_expenses_of(summary_rows(journal), revenue_prefix)
 
 
 def top_cost_centre_of(summary: DataFrame, n: int = 1, revenue_prefix: str = DEFAULT_REVENUE_PREFIX) -> DataFrame:
@@ -155,7 +156,7 @@ def top_cost_centre_of(summary: DataFrame, n: int = 1, revenue_prefix: str = DEF
 
 
 def top_cost_centre(journal: DataFrame, n: int = 1, revenue_prefix: str = DEFAULT_REVENUE_PREFIX) -> DataFrame:
-    return top_cost_centre_of(ledger_summary(journal), n, revenue_prefix)
+    return top_cost_centre_of(summary_rows(journal), n, revenue_prefix)
 
 
 # Profit centres
@@ -178,7 +179,7 @@ def profit_centre_pnl_of(summary: DataFrame, revenue_prefix: str = DEFAULT_REVEN
 
 
 def profit_centre_pnl(journal: DataFrame, revenue_prefix: str = DEFAULT_REVENUE_PREFIX) -> DataFrame:
-    return profit_centre_pnl_of(ledger_summary(journal), revenue_prefix)
+    return profit_centre_pnl_of(summary_rows(journal), revenue_prefix)
 
 
 # Document types
@@ -198,7 +199,7 @@ def doc_type_distribution_of(summary: DataFrame) -> DataFrame:
 
 
 def doc_type_distribution(journal: DataFrame) -> DataFrame:
-    return doc_type_distribution_of(ledger_summary(journal))
+    return doc_type_distribution_of(summary_rows(journal))
 
 
 def doc_type_labels(journal: DataFrame) -> DataFrame:
@@ -253,7 +254,7 @@ def expense_matrix(
     revenue_prefix: str = DEFAULT_REVENUE_PREFIX,
     months: list[int] | None = None,
 ) -> DataFrame:
-    return expense_matrix_of(ledger_summary(journal), revenue_prefix, months)
+    return expense_matrix_of(summary_rows(journal), revenue_prefix, months)
 
 
 # Reference SQL (DuckDB) for the grouped ledger reports.

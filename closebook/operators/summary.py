@@ -10,7 +10,9 @@ its measures is a sum of these parts.
 Its size is bounded by the distinct key combinations, not by the journal, so
 a close run aggregates the journal once, checkpoints the summary and derives
 every report from it instead of scanning the journal once per report.
-Partial aggregation before the shuffle keeps a hot account cheap.
+Partial aggregation before the shuffle keeps a hot account cheap. A single
+report needs no pre-aggregation: ``summary_rows`` presents each line as a
+summary row, and the report aggregates the lines directly.
 """
 
 from __future__ import annotations
@@ -23,19 +25,32 @@ from closebook.sources.schemas import MONEY_SUM
 SUMMARY_KEYS = ["fiscal_year", "month_num", "gl_account", "cost_centre", "profit_centre", "doc_type"]
 
 
-def ledger_summary(journal: DataFrame) -> DataFrame:
-    """Aggregate journal lines by every report key; works on a batch or a stream."""
+def summary_rows(journal: DataFrame) -> DataFrame:
+    """Each journal line as a summary row, with no aggregation and no shuffle.
+
+    Reports accept these rows as well as the aggregated summary, so a single
+    report over a journal is one aggregate straight over the lines.
+    """
     amount = F.col("amount_lc")
-    return journal.groupBy(
+    return journal.select(
         F.year("post_date").alias("fiscal_year"),
         F.month("post_date").alias("month_num"),
         "gl_account",
         "cost_centre",
         "profit_centre",
         "doc_type",
-    ).agg(
-        F.sum(amount).cast(MONEY_SUM).alias("amount_sum"),
-        F.sum(F.abs(amount)).cast(MONEY_SUM).alias("abs_sum"),
-        F.count(F.lit(1)).alias("line_count"),
-        F.count(amount).alias("amount_count"),
+        amount.alias("amount_sum"),
+        F.abs(amount).alias("abs_sum"),
+        F.lit(1).cast("long").alias("line_count"),
+        F.when(amount.isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long").alias("amount_count"),
+    )
+
+
+def ledger_summary(journal: DataFrame) -> DataFrame:
+    """Aggregate journal lines by every report key; works on a batch or a stream."""
+    return summary_rows(journal).groupBy(*SUMMARY_KEYS).agg(
+        F.sum("amount_sum").cast(MONEY_SUM).alias("amount_sum"),
+        F.sum("abs_sum").cast(MONEY_SUM).alias("abs_sum"),
+        F.sum("line_count").alias("line_count"),
+        F.sum("amount_count").alias("amount_count"),
     )

@@ -9,8 +9,8 @@ the stored measures on read; that input has one row per month.
 
 Each refresh is a function of the pre-feed journal, the feed and the stored
 product: re-running it after a stop recomputes the same touched periods and
-writes the same product. A missing product is rebuilt from the pre-feed
-journal first.
+writes the same product. A missing product is built in full from the current
+journal.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from closebook.functions.accounts import DEFAULT_REVENUE_PREFIX
 from closebook.operators import merge, trend
 from closebook.operators.trend import PNL_TREND_SQL
 from closebook.operators.lookup import checked_broadcast
+from closebook.sources import readers
 
 PERIOD_KEYS = ["fiscal_year", "month_num"]
 
@@ -58,28 +59,25 @@ def refresh_pnl_product(
 ) -> DataFrame:
     """Merge the feed, refresh only the touched periods of the product, return the period report.
 
-    The returned rows equal ``pnl_trend`` over the current journal. The
-    current journal is written to ``journal_table_path``.
+    The current journal is written to ``journal_table_path`` once and the
+    touched periods are summarised from that written table. The returned rows
+    equal ``pnl_trend`` over the current journal. Without a stored product the
+    first run builds every period; periods no changed line touches hold the
+    same lines before and after the feed.
     """
-    base = journal.dropDuplicates(["doc_no"])
-    current = merge.apply_journal_changes(base, changes, deduplicate=False)
+    merge.apply_journal_changes(journal, changes).write.mode("overwrite").parquet(journal_table_path)
+    current = readers.read_journal(spark, journal_table_path)
 
     stored = _read_product(spark, product_path)
     if stored is None:
-        stored = trend.dated_periods(base, revenue_prefix)
-
-    touched = checked_broadcast(touched_periods(base, changes).checkpoint(eager=True))
-    touched_lines = current.join(
-        touched,
-        (F.year("post_date") == touched["fiscal_year"]) & (F.month("post_date") == touched["month_num"]),
-        "left_semi",
-    )
-    fresh = trend.dated_periods(touched_lines, revenue_prefix)
-    kept = stored.join(touched, PERIOD_KEYS, "left_anti")
+        measures = trend.dated_periods(current, revenue_prefix)
+    else:
+        touched = checked_broadcast(touched_periods(journal, changes).checkpoint(eager=True))
+        in_touched = (F.year("post_date") == touched["fiscal_year"]) & (F.month("post_date") == touched["month_num"])
+        fresh = trend.dated_periods(current.join(touched, in_touched, "left_semi"), revenue_prefix)
+        measures = stored.join(touched, PERIOD_KEYS, "left_anti").unionByName(fresh)
     # Cut the lineage to the stored product before overwriting it.
-    measures = kept.unionByName(fresh).checkpoint(eager=True)
-    measures.write.mode("overwrite").parquet(product_path)
-    current.write.mode("overwrite").parquet(journal_table_path)
+    measures.checkpoint(eager=True).write.mode("overwrite").parquet(product_path)
     return trend.trend_from_periods(spark.read.parquet(product_path))
 
 
