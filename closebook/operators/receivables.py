@@ -112,6 +112,27 @@ def collection_target_check(invoices: DataFrame, as_of: dt.date | str, target: f
     )
 
 
+def days_sales_outstanding(invoices: DataFrame, as_of: dt.date | str, window_days: int = 90) -> DataFrame:
+    """Days sales outstanding per profit centre at ``as_of``.
+
+    open_ar is the gross amount of invoices posted on or before ``as_of`` whose
+    status is exactly 'OPEN' or 'OVERDUE'; billed is the gross amount invoiced
+    in the ``window_days`` days ending at ``as_of``; dso_days = open_ar /
+    billed * window_days, half to even at one place, null when billed is 0 or
+    null. One aggregate over the invoices.
+    """
+    as_of_date = F.lit(as_of).cast("date")
+    posted = F.col("post_date") <= as_of_date
+    in_window = posted & (F.col("post_date") > F.date_sub(as_of_date, window_days))
+    open_item = posted & F.col("status").isin(*OPEN_STATUSES)
+    measures = invoices.groupBy("profit_centre").agg(
+        F.coalesce(F.sum(F.when(open_item, F.col("invoice_amt"))), F.lit(0)).cast(MONEY_SUM).alias("open_ar"),
+        F.coalesce(F.sum(F.when(in_window, F.col("invoice_amt"))), F.lit(0)).cast(MONEY_SUM).alias("billed"),
+    )
+    dso = F.try_divide(F.col("open_ar").cast("double"), F.col("billed").cast("double")) * F.lit(float(window_days))
+    return measures.withColumn("dso_days", round_half_even(dso, 1)).orderBy(F.asc_nulls_last("profit_centre"))
+
+
 # Reference SQL (DuckDB) for the receivables reports, as of 2024-12-31.
 _DAYS = "(CASE WHEN date_diff('day', due_date, DATE '2024-12-31') < 0 THEN 0 ELSE date_diff('day', due_date, DATE '2024-12-31') END)"
 
@@ -152,3 +173,16 @@ COLLECTION_TARGET_CHECK_SQL = f"""
 SELECT profit_centre, collection_rate, 80.0::DOUBLE AS target_pct, collection_rate >= 80.0 AS meets_target
 FROM ({COLLECTION_SCORECARD_SQL})
 """
+
+DAYS_SALES_OUTSTANDING_SQL = """
+SELECT profit_centre, open_ar, billed,
+       round_even(CAST(open_ar AS DOUBLE) / NULLIF(CAST(billed AS DOUBLE), 0) * 90.0 * 10.0, 0) / 10.0 + 0.0 AS dso_days
+FROM (SELECT profit_centre,
+             CAST(COALESCE(SUM(invoice_amt) FILTER (WHERE post_date <= DATE '2024-12-31'
+                                                    AND status IN ('OPEN', 'OVERDUE')), 0) AS DECIMAL(28,2)) AS open_ar,
+             CAST(COALESCE(SUM(invoice_amt) FILTER (WHERE post_date <= DATE '2024-12-31'
+                                                    AND post_date > DATE '2024-12-31' - INTERVAL 90 DAY), 0)
+                  AS DECIMAL(28,2)) AS billed
+      FROM ar_invoices GROUP BY profit_centre)
+ORDER BY profit_centre NULLS LAST
+"""

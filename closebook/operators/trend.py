@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebook.functions.accounts import DEFAULT_REVENUE_PREFIX
+from closebook.functions.accounts import DEFAULT_REVENUE_PREFIX, is_expense_account
+from closebook.functions.calendar import period_label
 from closebook.functions.numeric import mean_of, ratio_pct, round_half_even
 from closebook.operators.ledger import period_measures, period_measures_of
 
@@ -129,6 +130,33 @@ def with_share(report: DataFrame, count_col: str = "doc_count", places: int = 1)
     return report.withColumn("share_pct", round_half_even(ratio_pct(count_col, total), places))
 
 
+def cost_centre_expense_trend(journal: DataFrame, revenue_prefix: str = DEFAULT_REVENUE_PREFIX) -> DataFrame:
+    """Monthly expense per cost centre with the change from the centre's previous month present.
+
+    One row per cost centre as stored (null included) and calendar month with
+    dated expense lines: expense (absolute amounts on expense accounts),
+    prev_expense, expense_variance and variance_pct (half to even at 2
+    places, null when the previous month is 0 or absent). The window is
+    partitioned by cost centre over the per-centre monthly aggregate.
+    """
+    expense_lines = journal.filter(is_expense_account("gl_account", revenue_prefix) & F.col("post_date").isNotNull())
+    monthly = expense_lines.groupBy(
+        "cost_centre", F.year("post_date").alias("fiscal_year"), F.month("post_date").alias("month_num")
+    ).agg(F.coalesce(F.sum(F.abs("amount_lc")), F.lit(0)).cast("decimal(28,2)").alias("expense"))
+    order = Window.partitionBy("cost_centre").orderBy(*MONTH_ORDER)
+    previous = F.lag("expense").over(order)
+    return (
+        monthly.withColumn("prev_expense", previous)
+        .withColumn("expense_variance", F.col("expense") - F.col("prev_expense"))
+        .withColumn("variance_pct", round_half_even(ratio_pct("expense_variance", "prev_expense"), 2))
+        .select(
+            "cost_centre", "fiscal_year", period_label("fiscal_year", "month_num").alias("period"), "month_num",
+            "expense", "prev_expense", "expense_variance", "variance_pct",
+        )
+        .orderBy(F.asc_nulls_last("cost_centre"), *MONTH_ORDER)
+    )
+
+
 # Reference SQL (DuckDB) for the trend reports.
 _REV = "starts_with(gl_account, '4')"
 _EXP = "gl_account IS NOT NULL AND NOT starts_with(gl_account, '4')"
@@ -190,3 +218,16 @@ SELECT fiscal_year, period, month_num, total_revenue, net_profit,
 FROM ({_monthly_sql("")})
 ORDER BY fiscal_year NULLS LAST, month_num NULLS LAST
 """
+
+COST_CENTRE_EXPENSE_TREND_SQL = f"""
+WITH m AS (
+  SELECT cost_centre, CAST(year(post_date) AS INTEGER) AS fiscal_year, CAST(month(post_date) AS INTEGER) AS month_num,
+         CAST(COALESCE(SUM(abs(amount_lc)), 0) AS DECIMAL(28,2)) AS expense
+  FROM gl_postings WHERE {_EXP} AND post_date IS NOT NULL GROUP BY 1, 2, 3),
+w AS (SELECT *, LAG(expense) OVER (PARTITION BY cost_centre ORDER BY fiscal_year, month_num) AS prev_expense FROM m)
+SELECT cost_centre, fiscal_year, strftime(make_date(fiscal_year, month_num, 1), 'P%m/%Y') AS period, month_num,
+       expense, prev_expense, CAST(expense - prev_expense AS DECIMAL(29,2)) AS expense_variance,
+       {_round_sql(_PCT.format(a="expense - prev_expense", b="prev_expense"), 2)} AS variance_pct
+FROM w
+ORDER BY cost_centre NULLS LAST, fiscal_year, month_num
+"""

@@ -197,6 +197,14 @@ def collection_target_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return receivables.collection_target_check(_invoices(spark, tables_dir), AS_OF, target=80.0)
 
 
+def days_sales_outstanding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return receivables.days_sales_outstanding(_invoices(spark, tables_dir), AS_OF, window_days=90)
+
+
+def cost_centre_expense_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trend.cost_centre_expense_trend(_journal(spark, tables_dir))
+
+
 # KPIs, charts, order and reconciliation
 
 
