@@ -72,7 +72,7 @@ def invoice_row(invoice_no, due_date, profit_centre, amount, status, post_date="
 
 @pytest.fixture(scope="session")
 def edge_journal(spark):
-    """Hand-worked journal: April has no postings; a leap day; an expense reversal; an unknown type."""
+    """Made-up journal lines for the tests: April has no postings; a leap day; an expense reversal; an unknown type."""
     rows = [
         journal_row("1", "2024-01-05", "400000", "CC_SALES", "PC_INDIA", "1001.00", "DR"),
         journal_row("2", "2024-01-31", "500000", "CC_OPS", "PC_INDIA", "-400.00", "KR"),
@@ -87,7 +87,7 @@ def edge_journal(spark):
 
 @pytest.fixture(scope="session")
 def edge_invoices(spark):
-    """Hand-worked invoices around the 0/1/30/31/60/61-day bucket edges at 2024-12-31."""
+    """Made-up invoices for the tests, around the 0/1/30/31/60/61-day bucket edges at 2024-12-31."""
     rows = [
         invoice_row("1", "2025-01-15", "PC_INDIA", "100.00", "OPEN"),
         invoice_row("2", "2024-12-31", "PC_INDIA", "200.00", "OVERDUE"),
@@ -103,6 +103,7 @@ def edge_invoices(spark):
 
 @pytest.fixture(scope="session")
 def edge_accounts(spark):
+    # A made-up chart of accounts for the tests.
     rows = [
         ("400000", "Revenue – Product Sales"),
         ("400100", "Revenue – Service"),

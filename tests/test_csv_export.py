@@ -1,5 +1,7 @@
 """CSV products keep codes, text and nulls intact through a write and a read."""
 
+# Every journal line, invoice, change and update below is made up for the tests.
+
 from __future__ import annotations
 
 import datetime as dt

@@ -1,5 +1,7 @@
 """Days sales outstanding and the cost-centre expense trend on hand-worked rows."""
 
+# Every journal line, invoice, change and update below is made up for the tests.
+
 from __future__ import annotations
 
 import datetime as dt

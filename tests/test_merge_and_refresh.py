@@ -1,5 +1,7 @@
 """Status updates, and the incremental P&L refresh."""
 
+# Every journal line, invoice, change and update below is made up for the tests.
+
 from __future__ import annotations
 
 import datetime as dt

@@ -1,5 +1,7 @@
 """Null, empty and tie cases of the reports."""
 
+# Every journal line, invoice, change and update below is made up for the tests.
+
 from __future__ import annotations
 
 import datetime as dt

@@ -1,5 +1,7 @@
 """Streams end equal to the batch reports however input is split, ordered or restarted."""
 
+# Every journal line, invoice, change and update below is made up for the tests.
+
 from __future__ import annotations
 
 import datetime as dt
