@@ -34,26 +34,33 @@ def journal_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return readers.read_journal(spark, f"{out}/journal")
 
 
-def _report_job(spark: SparkSession, tables_dir: str, job: str, start) -> DataFrame:
-    out = job_dir(spark, job, tables_dir)
-    pipelines.drain([start(_journal_lines(spark, tables_dir), f"{out}/report", f"{out}/checkpoint")])
-    return spark.read.parquet(f"{out}/report")
+def _live_report(spark: SparkSession, tables_dir: str, report: str) -> DataFrame:
+    """Drain the shared live-close stream and read one of its report tables.
+
+    The four live reports come from one streaming query over one summary
+    state; whichever report is asked for first drains it, the others then
+    read tables it already keeps current.
+    """
+    out = job_dir(spark, "live_close", tables_dir)
+    query = pipelines.start_live_close(_journal_lines(spark, tables_dir), f"{out}/reports", f"{out}/checkpoint")
+    pipelines.drain([query])
+    return spark.read.parquet(f"{out}/reports/{report}")
 
 
 def period_pnl_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _report_job(spark, tables_dir, "period_pnl_stream", pipelines.start_period_pnl)
+    return _live_report(spark, tables_dir, "period_pnl")
 
 
 def cost_centre_expense_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _report_job(spark, tables_dir, "cost_centre_expense_stream", pipelines.start_cost_centre_expenses)
+    return _live_report(spark, tables_dir, "cost_centre_expenses")
 
 
 def doc_type_distribution_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _report_job(spark, tables_dir, "doc_type_distribution_stream", pipelines.start_doc_type_distribution)
+    return _live_report(spark, tables_dir, "doc_type_distribution")
 
 
 def pnl_trend_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _report_job(spark, tables_dir, "pnl_trend_stream", pipelines.start_pnl_trend)
+    return _live_report(spark, tables_dir, "pnl_trend")
 
 
 def late_postings(spark: SparkSession, tables_dir: str) -> DataFrame:

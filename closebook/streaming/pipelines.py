@@ -110,6 +110,49 @@ def start_pnl_trend(lines: DataFrame, table_path: str, checkpoint: str, **trigge
     return publish_report(ledger_summary(lines), table_path, checkpoint, finish=trend.pnl_trend_of, **trigger)
 
 
+# Reports derived from the ledger summary after each batch by ``start_live_close``.
+LIVE_REPORTS = {
+    "period_pnl": ledger.period_measures_of,
+    "pnl_trend": trend.pnl_trend_of,
+    "cost_centre_expenses": ledger.cost_centre_expenses_of,
+    "doc_type_distribution": ledger.doc_type_distribution_of,
+}
+
+
+def start_live_close(
+    lines: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    reports: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
+    available_now: bool = True,
+    interval: str = "1 minute",
+) -> StreamingQuery:
+    """Keep several live reports current from one streaming summary.
+
+    One query reads the arriving lines once and keeps one ledger summary in
+    state; after each batch every report is derived from the complete summary
+    and overwrites ``<out_dir>/<report name>``. The batch result has one row
+    per report key combination, so it is cached while the reports are written.
+    Replaying a batch rewrites the same tables.
+    """
+    reports = LIVE_REPORTS if reports is None else reports
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            for name, derive in reports.items():
+                derive(batch).write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        finally:
+            batch.unpersist()
+
+    writer = (
+        ledger_summary(lines).writeStream.outputMode("complete")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(write_batch)
+    )
+    return _trigger(writer, available_now, interval).start()
+
+
 def start_late_postings(
     lines: DataFrame,
     table_path: str,

@@ -131,3 +131,22 @@ def test_change_log_applies_by_sequence_whatever_the_arrival_order(spark, tmp_pa
     assert sorted(map(tuple, batch.collect()), key=str) == sorted(
         map(tuple, merge.apply_journal_changes(base, log).collect()), key=str
     )
+
+
+def test_live_close_publishes_every_report_from_one_summary(spark, tmp_path):
+    rows = _journal_rows()
+    landing = str(tmp_path / "landing")
+    _write_files(spark, rows, schemas.JOURNAL, landing, "a", 4)
+    for _ in range(2):  # the second run resumes and finds nothing new
+        lines = sources.journal_stream(spark, landing, "*.parquet", max_files_per_trigger=1)
+        pipelines.drain([pipelines.start_live_close(lines, f"{tmp_path}/live", f"{tmp_path}/ck")])
+    whole = spark.createDataFrame(rows, schemas.JOURNAL)
+    expected = {
+        "period_pnl": ledger.period_measures(whole),
+        "pnl_trend": trend.pnl_trend(whole),
+        "cost_centre_expenses": ledger.cost_centre_expenses(whole),
+        "doc_type_distribution": ledger.doc_type_distribution(whole),
+    }
+    for name, report in expected.items():
+        got = spark.read.parquet(f"{tmp_path}/live/{name}")
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, report.collect()), key=str), name
