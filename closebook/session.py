@@ -11,6 +11,8 @@ import hashlib
 
 from pyspark.sql import SparkSession
 
+from closebook import __version__
+
 # Settings a close job wants on any cluster: adaptive execution re-plans joins
 # and shuffle sizes at runtime and splits skewed partitions (one account holds
 # a large share of the journal).
@@ -70,7 +72,10 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
 
     The same job over the same inputs always maps to the same folder, so a
     rerun after a stop resumes from its own checkpoints and replaces its own
-    tables, while a run over other inputs never mixes state with it.
+    tables, while a run over other inputs never mixes state with it. The
+    library version is part of the key: streaming state written by other
+    code need not be compatible, so a new version starts new folders.
     """
-    digest = hashlib.sha1("\n".join(inputs).encode("utf-8")).hexdigest()[:16]
+    key = "\n".join([__version__, *inputs])
+    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:16]
     return f"{shared_dir(spark)}/closebook/{job}/{digest}"
