@@ -17,19 +17,25 @@ from closebook.functions.numeric import in_millions
 from closebook.operators import ledger, receivables, trend
 
 
+def amounts_in_millions(report: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Replace amount columns by their value in millions as double: ``{source: new name}``."""
+    converted = {source: in_millions(source).alias(target) for source, target in columns.items()}
+    return report.select([converted.get(c, F.col(c)) for c in report.columns])
+
+
+def with_profit_flag(report: DataFrame, column: str, flag: str = "is_profit") -> DataFrame:
+    """Add ``flag`` = ``column`` >= 0 (null when the column is null)."""
+    return report.withColumn(flag, F.col(column) >= 0)
+
+
 def monthly_pnl_chart_data(journal: DataFrame) -> DataFrame:
     """Monthly revenue, expense and net in millions with margin and a profit flag."""
-    report = trend.pnl_trend(journal)
-    net_m = in_millions("net_profit")
-    return report.select(
-        "fiscal_year",
-        "period",
-        "month_num",
-        in_millions("total_revenue").alias("revenue_m"),
-        in_millions("total_expense").alias("expense_m"),
-        net_m.alias("net_profit_m"),
-        "margin_pct",
-        (net_m >= 0).alias("is_profit"),
+    report = amounts_in_millions(
+        trend.pnl_trend(journal),
+        {"total_revenue": "revenue_m", "total_expense": "expense_m", "net_profit": "net_profit_m"},
+    )
+    return with_profit_flag(report, "net_profit_m").select(
+        "fiscal_year", "period", "month_num", "revenue_m", "expense_m", "net_profit_m", "margin_pct", "is_profit"
     ).orderBy(*trend.MONTH_ORDER)
 
 
@@ -46,12 +52,13 @@ def accounts_by_balance(journal: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def account_balance_chart_data(journal: DataFrame, accounts: DataFrame) -> DataFrame:
     """Balances in millions, ordered, flagged (balance >= 0) and labelled ('₹-12.3M')."""
-    return accounts_by_balance(journal, accounts).select(
+    report = with_profit_flag(accounts_by_balance(journal, accounts), "balance")
+    return report.select(
         "position",
         "gl_account",
         "gl_desc",
         in_millions("balance").alias("balance_m"),
-        (F.col("balance") >= 0).alias("is_profit"),
+        "is_profit",
         millions_label("balance").alias("balance_label"),
     )
 
@@ -66,13 +73,8 @@ def cost_centre_heatmap_data(journal: DataFrame) -> DataFrame:
 
 def profit_centre_chart_data(journal: DataFrame) -> DataFrame:
     """Revenue, expense and net per profit centre in millions with a profit flag."""
-    return ledger.profit_centre_pnl(journal).select(
-        "profit_centre",
-        in_millions("revenue").alias("revenue_m"),
-        in_millions("expense").alias("expense_m"),
-        in_millions("net").alias("net_m"),
-        (F.col("net") >= 0).alias("is_profit"),
-    )
+    report = with_profit_flag(ledger.profit_centre_pnl(journal), "net")
+    return amounts_in_millions(report, {"revenue": "revenue_m", "expense": "expense_m", "net": "net_m"})
 
 
 def ageing_collection_chart_data(invoices: DataFrame, as_of: dt.date | str, target: float = 80.0) -> DataFrame:

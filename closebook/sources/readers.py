@@ -76,3 +76,13 @@ def read_status_updates(spark: SparkSession, path: str, fmt: str = "parquet") ->
 def table_path(tables_dir: str, name: str) -> str:
     """Path of a table stored as ``<name>.parquet`` under ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def register_facts(journal: DataFrame, invoices: DataFrame, journal_view: str = "gl_fact", invoice_view: str = "ar_fact") -> None:
+    """Make the (enriched) journal and invoices queryable in Spark SQL under the given view names.
+
+    The views are session-scoped temporary views; SQL over them is planned by
+    Catalyst like the DataFrame reports.
+    """
+    journal.createOrReplaceTempView(journal_view)
+    invoices.createOrReplaceTempView(invoice_view)

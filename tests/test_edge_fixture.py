@@ -96,3 +96,17 @@ def test_executive_kpis_use_absolute_expense(edge_journal, edge_invoices):
     ]
     period_net = sum(r.net_profit for r in trend.pnl_trend(edge_journal).collect())
     assert period_net == D("902.00")
+
+
+def test_registered_facts_answer_sql(spark, edge_journal, edge_invoices, edge_accounts):
+    from closebook.sources.readers import register_facts
+
+    register_facts(enrich.enrich_journal(edge_journal, edge_accounts), enrich.enrich_invoices(edge_invoices, AS_OF))
+    by_sql = spark.sql(
+        "SELECT profit_centre, SUM(CASE WHEN is_revenue = 1 THEN amount_lc ELSE 0 END) AS revenue "
+        "FROM gl_fact GROUP BY profit_centre ORDER BY revenue DESC"
+    )
+    assert [(r.profit_centre, r.revenue) for r in by_sql.collect()] == [
+        (r.profit_centre, r.revenue) for r in ledger.profit_centre_pnl(edge_journal).collect()
+    ]
+    assert spark.sql("SELECT COUNT(*) AS n FROM ar_fact WHERE overdue_days > 60").first().n == 1
