@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from closebook.operators import ledger, trend
@@ -66,14 +67,30 @@ def start_journal_ingest(
     checkpoint_dir: str,
     available_now: bool = True,
     interval: str = "1 minute",
+    replay_horizon: str | None = None,
 ) -> list[StreamingQuery]:
     """Validate arriving lines: quarantine rejects with their reason, append valid lines once per doc_no.
 
-    Replayed lines share a doc_no and are identical; streaming
-    de-duplication keeps the first and drops later replays however late they
-    arrive. Two queries read the source, each with its own checkpoint.
+    Replayed lines share a doc_no and are identical. By default streaming
+    de-duplication keeps every doc_no it has seen, so a replay is dropped
+    however late it arrives. With ``replay_horizon`` (for example '30 days')
+    an event-time watermark on the entry stamp bounds that state: replays are
+    dropped within the horizon, and lines entered more than the horizon
+    behind the newest entry seen are treated as late and not appended. Two
+    queries read the source, each with its own checkpoint.
     """
-    valid = ingest.valid_journal_lines(lines).dropDuplicates(["doc_no"])
+    valid = ingest.valid_journal_lines(lines)
+    if replay_horizon is None:
+        valid = valid.dropDuplicates(["doc_no"])
+    else:
+        # Watermarks need a zoned timestamp; reading the zone-less stamp in the
+        # session zone shifts every line alike.
+        valid = (
+            valid.withColumn("event_time", F.col("entered_at").cast("timestamp"))
+            .withWatermark("event_time", replay_horizon)
+            .dropDuplicatesWithinWatermark(["doc_no"])
+            .drop("event_time")
+        )
     rejected = ingest.journal_quarantine(lines)
     return [
         append_to_table(valid, journal_path, f"{checkpoint_dir}/journal", available_now, interval),

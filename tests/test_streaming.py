@@ -150,3 +150,18 @@ def test_live_close_publishes_every_report_from_one_summary(spark, tmp_path):
     for name, report in expected.items():
         got = spark.read.parquet(f"{tmp_path}/live/{name}")
         assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, report.collect()), key=str), name
+
+
+def test_ingest_with_a_replay_horizon_matches_exact_ingest_for_timely_lines(spark, tmp_path):
+    rows = _journal_rows()
+    landing = str(tmp_path / "landing")
+    # Files arrive in entry order, so no line is behind the horizon.
+    ordered = sorted(rows, key=lambda r: r[2])
+    _write_files(spark, ordered, schemas.JOURNAL, landing, "a", 3)
+    lines = sources.journal_stream(spark, landing, "*.parquet", max_files_per_trigger=1)
+    queries = pipelines.start_journal_ingest(
+        lines, f"{tmp_path}/journal", f"{tmp_path}/quarantine", f"{tmp_path}/ck", replay_horizon="400 days"
+    )
+    pipelines.drain(queries)
+    got = sorted(r.doc_no for r in spark.read.parquet(f"{tmp_path}/journal").collect())
+    assert got == ["1", "2", "3", "7", "8", "9"]
