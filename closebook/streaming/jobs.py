@@ -9,6 +9,9 @@ job again resumes from its checkpoints and neither loses nor repeats input.
 
 from __future__ import annotations
 
+import threading
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.operators import merge
@@ -21,16 +24,25 @@ from closebook.streaming import pipelines, sources
 LATE_POSTING_LATENESS = "1095 days"
 
 
+# One lock per job folder: two threads draining the same checkpoint would
+# start the same streaming query twice, and Spark stops the earlier run.
+_FOLDER_LOCKS: defaultdict[str, threading.Lock] = defaultdict(threading.Lock)
+
+
+def _drain_once(folder: str, start) -> None:
+    with _FOLDER_LOCKS[folder]:
+        pipelines.drain(start())
+
+
 def _journal_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sources.journal_stream(spark, tables_dir, "gl_postings.parquet")
 
 
 def journal_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = job_dir(spark, "journal_stream_ingest", tables_dir)
-    queries = pipelines.start_journal_ingest(
+    _drain_once(out, lambda: pipelines.start_journal_ingest(
         _journal_lines(spark, tables_dir), f"{out}/journal", f"{out}/quarantine", f"{out}/checkpoints"
-    )
-    pipelines.drain(queries)
+    ))
     return readers.read_journal(spark, f"{out}/journal")
 
 
@@ -42,8 +54,9 @@ def _live_report(spark: SparkSession, tables_dir: str, report: str) -> DataFrame
     read tables it already keeps current.
     """
     out = job_dir(spark, "live_close", tables_dir)
-    query = pipelines.start_live_close(_journal_lines(spark, tables_dir), f"{out}/reports", f"{out}/checkpoint")
-    pipelines.drain([query])
+    _drain_once(out, lambda: [
+        pipelines.start_live_close(_journal_lines(spark, tables_dir), f"{out}/reports", f"{out}/checkpoint")
+    ])
     return spark.read.parquet(f"{out}/reports/{report}")
 
 
@@ -65,17 +78,16 @@ def pnl_trend_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = job_dir(spark, "late_postings", tables_dir)
-    query = pipelines.start_late_postings(
+    _drain_once(out, lambda: [pipelines.start_late_postings(
         _journal_lines(spark, tables_dir), f"{out}/late", f"{out}/checkpoint", lateness=LATE_POSTING_LATENESS
-    )
-    pipelines.drain([query])
+    )])
     return spark.read.parquet(f"{out}/late")
 
 
 def journal_change_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = job_dir(spark, "journal_change_stream", tables_dir)
     changes = sources.journal_change_stream(spark, tables_dir, "gl_changes.parquet")
-    pipelines.drain([pipelines.start_change_log(changes, f"{out}/change_log", f"{out}/checkpoint")])
+    _drain_once(out, lambda: [pipelines.start_change_log(changes, f"{out}/change_log", f"{out}/checkpoint")])
     base = readers.read_journal(spark, readers.table_path(tables_dir, "gl_postings"))
     log = readers.read_table(spark, f"{out}/change_log", schemas.JOURNAL_CHANGES)
     return merge.apply_journal_changes(base, log)
@@ -84,7 +96,7 @@ def journal_change_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def invoice_status_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = job_dir(spark, "invoice_status_stream", tables_dir)
     updates = sources.status_update_stream(spark, tables_dir, "ar_status_updates.parquet")
-    pipelines.drain([pipelines.start_change_log(updates, f"{out}/update_log", f"{out}/checkpoint")])
+    _drain_once(out, lambda: [pipelines.start_change_log(updates, f"{out}/update_log", f"{out}/checkpoint")])
     base = readers.read_invoices(spark, readers.table_path(tables_dir, "ar_invoices"))
     log = readers.read_table(spark, f"{out}/update_log", schemas.STATUS_UPDATES)
     return merge.apply_status_updates(base, log)
