@@ -14,7 +14,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from closebook.operators import (
     charts,
     enrich,

@@ -65,3 +65,17 @@ def test_data_products_manifest_matches_written_rows(spark, tmp_path, edge_journ
     assert header == "INVOICE_NO,POST_DATE,DUE_DATE,PROFIT_CENTRE,INVOICE_AMT,PAID_AMT,STATUS,OVERDUE_DAYS"
     invoices_back = export.read_csv_export(spark, f"{tmp_path}/DP_AR_Ageing", schemas.INVOICES)
     assert sorted(map(tuple, invoices_back.collect())) == sorted(map(tuple, edge_invoices.collect()))
+
+
+def test_every_product_reads_back_unchanged(spark, data_root, tmp_path):
+    folder = f"{data_root}/odd"
+    journal = readers.read_journal(spark, readers.table_path(folder, "gl_postings"))
+    invoices = readers.read_invoices(spark, readers.table_path(folder, "ar_invoices"))
+    accounts = readers.read_accounts(spark, readers.table_path(folder, "gl_accounts"))
+    as_of = dt.date(2024, 12, 31)
+    close.export_data_products(spark, journal, invoices, accounts, str(tmp_path), as_of)
+    for name, frame, _ in close.data_products(journal, invoices, accounts, as_of):
+        back = export.read_csv_export(spark, f"{tmp_path}/{name}", frame.schema)
+        assert back.columns == [c.upper() for c in frame.columns], name
+        assert back.exceptAll(export.upper_case_columns(frame)).count() == 0, name
+        assert export.upper_case_columns(frame).exceptAll(back).count() == 0, name
