@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from closebook.operators import enrich, kpis, ledger, receivables, trend
 from closebook.operators.summary import ledger_summary
 from closebook.sources import readers
-from closebook.sources.export import export_csv, read_csv_text
+from closebook.sources.export import export_csv
 
 MANIFEST_SCHEMA = T.StructType(
     [
@@ -64,16 +65,24 @@ def export_data_products(
 
     Each product replaces its earlier output. The journal is summarised and
     the invoices aggregated per centre once, checkpointed (both are small), and
-    every report product derives from them. The manifest's row counts are read
-    back from the written folders, so they describe what is on disk.
+    every report product derives from them. The seven write jobs are
+    submitted together, so small products do not wait behind the large facts.
+    The manifest's row counts are observed by the write jobs themselves, so
+    they count exactly the rows written, with no second pass.
     """
     summary = ledger_summary(journal).checkpoint(eager=True)
     by_centre = receivables.receivables_by_centre(invoices, as_of).checkpoint(eager=True)
-    manifest = []
-    for name, frame, single_file in data_products(journal, invoices, accounts, as_of, summary, by_centre):
-        path = f"{out_dir.rstrip('/')}/{name}"
-        export_csv(frame, path, single_file=single_file)
-        manifest.append((name, len(frame.columns), read_csv_text(spark, path).count()))
+    products = data_products(journal, invoices, accounts, as_of, summary, by_centre)
+
+    def write(product: tuple[str, DataFrame, bool]) -> tuple[str, int, int]:
+        name, frame, single_file = product
+        written = Observation(name)
+        export_csv(frame.observe(written, F.count(F.lit(1)).alias("rows")), f"{out_dir.rstrip('/')}/{name}", single_file)
+        return name, len(frame.columns), written.get["rows"]
+
+    # The products are independent, so their write jobs run side by side.
+    with ThreadPoolExecutor(max_workers=len(products)) as pool:
+        manifest = list(pool.map(write, products))
     return spark.createDataFrame(manifest, MANIFEST_SCHEMA)
 
 

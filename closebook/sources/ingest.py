@@ -8,6 +8,8 @@ same tables.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,8 +64,14 @@ def invoice_quarantine(invoices: DataFrame) -> DataFrame:
 
 
 def _ingest(valid: DataFrame, rejected: DataFrame, table_path: str, quarantine_path: str) -> None:
-    valid.write.mode("overwrite").parquet(table_path)
-    rejected.write.mode("overwrite").parquet(quarantine_path)
+    """Write both outcomes; the two write jobs are submitted side by side."""
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        done = [
+            pool.submit(valid.write.mode("overwrite").parquet, table_path),
+            pool.submit(rejected.write.mode("overwrite").parquet, quarantine_path),
+        ]
+        for future in done:
+            future.result()
 
 
 def ingest_journal(
