@@ -60,6 +60,8 @@ def export_data_products(
     accounts: DataFrame,
     out_dir: str,
     as_of: dt.date | str,
+    summary: DataFrame | None = None,
+    by_centre: DataFrame | None = None,
 ) -> DataFrame:
     """Write the seven products under ``out_dir`` and return a manifest of what was written.
 
@@ -70,8 +72,10 @@ def export_data_products(
     The manifest's row counts are observed by the write jobs themselves, so
     they count exactly the rows written, with no second pass.
     """
-    summary = ledger_summary(journal).checkpoint(eager=True)
-    by_centre = receivables.receivables_by_centre(invoices, as_of).checkpoint(eager=True)
+    if summary is None:
+        summary = ledger_summary(journal).checkpoint(eager=True)
+    if by_centre is None:
+        by_centre = receivables.receivables_by_centre(invoices, as_of).checkpoint(eager=True)
     products = data_products(journal, invoices, accounts, as_of, summary, by_centre)
 
     def write(product: tuple[str, DataFrame, bool]) -> tuple[str, int, int]:
@@ -98,13 +102,18 @@ def period_close_run(
     """Load, enrich, report, publish the seven products and return the headline KPI row.
 
     Every product is a function of the inputs alone and is written with
-    overwrite, so a rerun after a stop leaves identical products.
+    overwrite, so a rerun after a stop leaves identical products. The journal
+    is aggregated once into the ledger summary and the invoices once per
+    profit centre; both small results are checkpointed and feed every report
+    product and the KPI row.
     """
     journal = readers.read_journal(spark, journal_path, fmt)
     invoices = readers.read_invoices(spark, invoices_path, fmt)
     accounts = readers.read_accounts(spark, accounts_path, fmt)
-    export_data_products(spark, journal, invoices, accounts, out_dir, as_of)
-    return kpis.executive_kpis(journal, invoices)
+    summary = ledger_summary(journal).checkpoint(eager=True)
+    by_centre = receivables.receivables_by_centre(invoices, as_of).checkpoint(eager=True)
+    export_data_products(spark, journal, invoices, accounts, out_dir, as_of, summary, by_centre)
+    return kpis.executive_kpis_of(summary, by_centre)
 
 
 # Reference SQL (DuckDB) for the manifest: the product sizes the definitions imply.
