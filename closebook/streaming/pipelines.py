@@ -10,6 +10,7 @@ the report from its complete result after each batch.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -149,7 +150,8 @@ def start_live_close(
     One query reads the arriving lines once and keeps one ledger summary in
     state; after each batch every report is derived from the complete summary
     and overwrites ``<out_dir>/<report name>``. The batch result has one row
-    per report key combination, so it is cached while the reports are written.
+    per report key combination, so it is cached while the report writes run
+    side by side.
     Replaying a batch rewrites the same tables.
     """
     reports = LIVE_REPORTS if reports is None else reports
@@ -157,8 +159,13 @@ def start_live_close(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            for name, derive in reports.items():
-                derive(batch).write.mode("overwrite").parquet(f"{out_dir}/{name}")
+            with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+                writes = [
+                    pool.submit(derive(batch).write.mode("overwrite").parquet, f"{out_dir}/{name}")
+                    for name, derive in reports.items()
+                ]
+                for write in writes:
+                    write.result()
         finally:
             batch.unpersist()
 
