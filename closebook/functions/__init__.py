@@ -14,6 +14,7 @@ from closebook.functions.labels import (
     percent_label,
 )
 from closebook.functions.numeric import in_millions, mean_of, ratio_pct, round_half_even
+from closebook.functions.order import report_order
 
 __all__ = [
     "count_label",
@@ -29,5 +30,6 @@ __all__ = [
     "percent_label",
     "period_label",
     "ratio_pct",
+    "report_order",
     "round_half_even",
 ]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from closebook.functions.calendar import MONTH_ABBREVIATIONS
 from closebook.functions.labels import millions_label, percent_label
 from closebook.functions.numeric import in_millions
+from closebook.functions.order import report_order
 from closebook.operators import ledger, receivables, trend
 
 
@@ -41,7 +42,7 @@ def monthly_pnl_chart_data(journal: DataFrame) -> DataFrame:
 
 def accounts_by_balance(journal: DataFrame, accounts: DataFrame) -> DataFrame:
     """Trial balance from the most negative balance to the most positive, with positions."""
-    order = Window.orderBy(F.asc_nulls_last("balance"), F.asc_nulls_last("gl_account"))
+    order = Window.orderBy(F.asc_nulls_last("balance"), *report_order("gl_account"))
     return (
         ledger.trial_balance(journal, accounts)
         .withColumn("position", F.row_number().over(order))
@@ -94,7 +95,7 @@ def ageing_collection_chart_data(invoices: DataFrame, as_of: dt.date | str, targ
         "collection_rate",
         percent_label("collection_rate", 0).alias("rate_label"),
         (F.col("collection_rate") >= F.lit(float(target))).alias("meets_target"),
-    ).orderBy(F.asc_nulls_last("profit_centre"))
+    ).orderBy(*report_order("profit_centre"))
 
 
 def revenue_trend_chart_data(journal: DataFrame) -> DataFrame:
@@ -110,9 +111,7 @@ def revenue_trend_chart_data(journal: DataFrame) -> DataFrame:
 
 def doc_type_share(journal: DataFrame) -> DataFrame:
     """Document type distribution with each type's share of all lines, one decimal."""
-    return trend.with_share(ledger.doc_type_distribution(journal)).orderBy(
-        F.desc_nulls_last("doc_count"), F.asc_nulls_last("doc_type")
-    )
+    return trend.with_share(ledger.doc_type_distribution(journal)).orderBy(*report_order("doc_type", "doc_count"))
 
 
 # Reference SQL (DuckDB) for the chart data.

@@ -19,6 +19,7 @@ from closebook.functions.accounts import DEFAULT_REVENUE_PREFIX, is_expense_acco
 from closebook.functions.calendar import MONTH_ABBREVIATIONS, period_label
 from closebook.functions.labels import doc_type_label
 from closebook.functions.numeric import mean_of
+from closebook.functions.order import report_order
 from closebook.operators.lookup import lookup_join
 from closebook.operators.summary import summary_rows
 from closebook.sources.schemas import MONEY_SUM
@@ -78,9 +79,7 @@ def period_measures(journal: DataFrame, revenue_prefix: str = DEFAULT_REVENUE_PR
 
 def pnl_by_period(journal: DataFrame, revenue_prefix: str = DEFAULT_REVENUE_PREFIX) -> DataFrame:
     """Profit and loss per calendar month, in year and month order, the null-date row last."""
-    return period_measures(journal, revenue_prefix).orderBy(
-        F.asc_nulls_last("fiscal_year"), F.asc_nulls_last("month_num")
-    )
+    return period_measures(journal, revenue_prefix).orderBy(*report_order(["fiscal_year", "month_num"]))
 
 
 # Trial balance
@@ -104,7 +103,7 @@ def trial_balance_of(summary: DataFrame, accounts: DataFrame) -> DataFrame:
     balances = lookup_join(account_balances_of(summary), accounts.select("gl_account", "gl_desc"), "gl_account")
     return balances.select(
         "gl_account", "gl_desc", "balance", "posting_count", "avg_posting_amt"
-    ).orderBy(F.asc_nulls_last("gl_account"))
+    ).orderBy(*report_order("gl_account"))
 
 
 def trial_balance(journal: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -134,7 +133,7 @@ def cost_centre_expenses_of(summary: DataFrame, revenue_prefix: str = DEFAULT_RE
                 "avg_expense"
             ),
         )
-        .orderBy(F.desc_nulls_last("total_expense"), F.asc_nulls_last("cost_centre"))
+        .orderBy(*report_order("cost_centre", "total_expense"))
     )
 
 
@@ -148,7 +147,7 @@ def top_cost_centre_of(summary: DataFrame, n: int = 1, revenue_prefix: str = DEF
     Null totals rank last and ties go to the smaller code, a null code last.
     The rank filter runs over the small per-centre result.
     """
-    order = Window.orderBy(F.desc_nulls_last("total_expense"), F.asc_nulls_last("cost_centre"))
+    order = Window.orderBy(*report_order("cost_centre", "total_expense"))
     ranked = cost_centre_expenses_of(summary, revenue_prefix).withColumn("rank", F.row_number().over(order))
     return ranked.filter(F.col("rank") <= n).select(
         "rank", "cost_centre", "total_expense", "posting_count", "avg_expense"
@@ -174,7 +173,7 @@ def profit_centre_pnl_of(summary: DataFrame, revenue_prefix: str = DEFAULT_REVEN
             _zero_if_none(F.sum(_expense(revenue_prefix))).alias("expense"),
             _money(F.sum("amount_sum")).alias("net"),
         )
-        .orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_last("profit_centre"))
+        .orderBy(*report_order("profit_centre", "revenue"))
     )
 
 
@@ -194,7 +193,7 @@ def doc_type_distribution_of(summary: DataFrame) -> DataFrame:
             _money(F.sum("abs_sum")).alias("total_amount"),
         )
         .select("doc_type", doc_type_label("doc_type").alias("doc_desc"), "doc_count", "total_amount")
-        .orderBy(F.desc_nulls_last("doc_count"), F.asc_nulls_last("doc_type"))
+        .orderBy(*report_order("doc_type", "doc_count"))
     )
 
 
@@ -246,7 +245,7 @@ def expense_matrix_of(
     cells = [
         _zero_if_none(F.col(f"amount_{m}")).alias(MONTH_ABBREVIATIONS[m - 1]) for m in sorted(months)
     ]
-    return per_centre.select("cost_centre", *cells).orderBy(F.asc_nulls_last("cost_centre"))
+    return per_centre.select("cost_centre", *cells).orderBy(*report_order("cost_centre"))
 
 
 def expense_matrix(

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from closebook.functions.order import report_order
 from closebook.operators import ledger, receivables
 from closebook.operators.summary import ledger_summary
 
@@ -34,27 +35,27 @@ def report_row_order(journal: DataFrame, invoices: DataFrame, as_of: dt.date | s
     parts = [
         _positions(
             ledger.period_measures_of(summary), "pnl_by_period", "period",
-            [F.asc_nulls_last("fiscal_year"), F.asc_nulls_last("month_num")],
+            report_order(["fiscal_year", "month_num"]),
         ),
         _positions(
             ledger.account_balances_of(summary), "trial_balance", "gl_account",
-            [F.asc_nulls_last("gl_account")],
+            report_order("gl_account"),
         ),
         _positions(
             receivables.receivables_by_centre(invoices, as_of), "ar_ageing_buckets", "profit_centre",
-            [F.asc_nulls_last("profit_centre")],
+            report_order("profit_centre"),
         ),
         _positions(
             ledger.cost_centre_expenses_of(summary), "cost_centre_expenses", "cost_centre",
-            [F.desc_nulls_last("total_expense"), F.asc_nulls_last("cost_centre")],
+            report_order("cost_centre", "total_expense"),
         ),
         _positions(
             ledger.profit_centre_pnl_of(summary), "profit_centre_pnl", "profit_centre",
-            [F.desc_nulls_last("revenue"), F.asc_nulls_last("profit_centre")],
+            report_order("profit_centre", "revenue"),
         ),
         _positions(
             ledger.doc_type_distribution_of(summary), "doc_type_distribution", "doc_type",
-            [F.desc_nulls_last("doc_count"), F.asc_nulls_last("doc_type")],
+            report_order("doc_type", "doc_count"),
         ),
     ]
     result = parts[0]

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.numeric import mean_of, ratio_pct, round_half_even
+from closebook.functions.order import report_order
 from closebook.operators.enrich import overdue_days
 from closebook.sources.schemas import MONEY_SUM
 
@@ -65,7 +66,7 @@ def ar_ageing(invoices: DataFrame, as_of: dt.date | str, edges: tuple[int, int]
     return (
         receivables_by_centre(invoices, as_of, edges)
         .select("profit_centre", *_bucket_names(edges), "invoice_count")
-        .orderBy(F.asc_nulls_last("profit_centre"))
+        .orderBy(*report_order("profit_centre"))
     )
 
 
@@ -91,7 +92,7 @@ def collection_scorecard(invoices: DataFrame, as_of: dt.date | str) -> DataFrame
     return (
         receivables_by_centre(invoices, as_of)
         .select("profit_centre", "total_ar", "total_overdue", *scorecard_columns())
-        .orderBy(F.asc_nulls_last("profit_centre"))
+        .orderBy(*report_order("profit_centre"))
     )
 
 
@@ -130,7 +131,7 @@ def days_sales_outstanding(invoices: DataFrame, as_of: dt.date | str, window_day
         F.coalesce(F.sum(F.when(in_window, F.col("invoice_amt"))), F.lit(0)).cast(MONEY_SUM).alias("billed"),
     )
     dso = F.try_divide(F.col("open_ar").cast("double"), F.col("billed").cast("double")) * F.lit(float(window_days))
-    return measures.withColumn("dso_days", round_half_even(dso, 1)).orderBy(F.asc_nulls_last("profit_centre"))
+    return measures.withColumn("dso_days", round_half_even(dso, 1)).orderBy(*report_order("profit_centre"))
 
 
 # Reference SQL (DuckDB) for the receivables reports, as of 2024-12-31.

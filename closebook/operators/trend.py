@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from closebook.functions.accounts import DEFAULT_REVENUE_PREFIX, is_expense_account
 from closebook.functions.calendar import period_label
 from closebook.functions.numeric import mean_of, ratio_pct, round_half_even
+from closebook.functions.order import report_order
 from closebook.operators.ledger import period_measures, period_measures_of
 
 MONTH_ORDER = ["fiscal_year", "month_num"]
@@ -117,7 +118,7 @@ def period_margin(journal: DataFrame) -> DataFrame:
     return (
         with_margin(period_measures(journal))
         .select("fiscal_year", "period", "month_num", "total_revenue", "net_profit", "margin_pct")
-        .orderBy(F.asc_nulls_last("fiscal_year"), F.asc_nulls_last("month_num"))
+        .orderBy(*report_order(["fiscal_year", "month_num"]))
     )
 
 
@@ -153,7 +154,7 @@ def cost_centre_expense_trend(journal: DataFrame, revenue_prefix: str = DEFAULT_
             "cost_centre", "fiscal_year", period_label("fiscal_year", "month_num").alias("period"), "month_num",
             "expense", "prev_expense", "expense_variance", "variance_pct",
         )
-        .orderBy(F.asc_nulls_last("cost_centre"), *MONTH_ORDER)
+        .orderBy(*report_order(["cost_centre", *MONTH_ORDER]))
     )
 
 
