@@ -29,9 +29,10 @@ def _positions(report: DataFrame, name: str, key: str, order: list[Column]) -> D
 def report_row_order(journal: DataFrame, invoices: DataFrame, as_of: dt.date | str) -> DataFrame:
     """One row per row of each of the six grouped reports: report, position from 1, row_key.
 
-    The journal is summarised once; the five journal reports derive from that summary.
+    The journal is summarised once and the small summary checkpointed; the
+    five journal reports derive from it, so the journal is scanned once.
     """
-    summary = ledger_summary(journal)
+    summary = ledger_summary(journal).checkpoint(eager=True)
     parts = [
         _positions(
             ledger.period_measures_of(summary), "pnl_by_period", "period",
