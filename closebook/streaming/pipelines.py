@@ -200,7 +200,11 @@ def start_change_log(changes: DataFrame, log_path: str, checkpoint: str, **trigg
 
 
 def drain(queries: list[StreamingQuery]) -> None:
-    """Wait for queries started with ``available_now`` to finish; re-raise a failure."""
+    """Wait for queries started with ``available_now`` to finish.
+
+    A failed query raises Spark's ``StreamingQueryException``; its checkpoint
+    holds no commit for the failed batch, so starting the query again replays it.
+    """
     for query in queries:
         query.awaitTermination()
         error = query.exception()

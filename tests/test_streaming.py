@@ -9,6 +9,8 @@ import glob
 import shutil
 from decimal import Decimal as D
 
+from pyspark.errors import StreamingQueryException
+
 from closebook.operators import ledger, merge, trend
 from closebook.sources import schemas
 from closebook.streaming import late, pipelines, sources
@@ -165,3 +167,28 @@ def test_ingest_with_a_replay_horizon_matches_exact_ingest_for_timely_lines(spar
     pipelines.drain(queries)
     got = sorted(r.doc_no for r in spark.read.parquet(f"{tmp_path}/journal").collect())
     assert got == ["1", "2", "3", "7", "8", "9"]
+
+
+def test_live_close_replays_a_batch_that_failed_midway(spark, tmp_path):
+    rows = _journal_rows()
+    landing = str(tmp_path / "landing")
+    _write_files(spark, rows, schemas.JOURNAL, landing, "a", 2)
+
+    def failing(summary):
+        raise RuntimeError("made-up failure while writing a report")
+
+    broken = dict(pipelines.LIVE_REPORTS, doc_type_distribution=failing)
+    lines = sources.journal_stream(spark, landing, "*.parquet")
+    try:
+        pipelines.drain([pipelines.start_live_close(lines, f"{tmp_path}/live", f"{tmp_path}/ck", reports=broken)])
+        raise AssertionError("the failing batch should stop the stream")
+    except StreamingQueryException:
+        pass
+    # Restart from the same checkpoint: the uncommitted batch runs again.
+    lines = sources.journal_stream(spark, landing, "*.parquet")
+    pipelines.drain([pipelines.start_live_close(lines, f"{tmp_path}/live", f"{tmp_path}/ck")])
+    whole = spark.createDataFrame(rows, schemas.JOURNAL)
+    got = spark.read.parquet(f"{tmp_path}/live/doc_type_distribution")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(
+        map(tuple, ledger.doc_type_distribution(whole).collect()), key=str
+    )
