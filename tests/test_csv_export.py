@@ -79,3 +79,16 @@ def test_every_product_reads_back_unchanged(spark, data_root, tmp_path):
         assert back.columns == [c.upper() for c in frame.columns], name
         assert back.exceptAll(export.upper_case_columns(frame)).count() == 0, name
         assert export.upper_case_columns(frame).exceptAll(back).count() == 0, name
+
+
+def test_command_line_close(spark, data_root, tmp_path, capsys):
+    from closebook.__main__ import main
+
+    labels = main(["--tables", f"{data_root}/sf0.001", "--out", str(tmp_path / "close"), "--as-of", "2024-12-31"])
+    printed = capsys.readouterr().out
+    assert labels["total_revenue_label"].startswith("₹") and f"gl_postings_label: {labels['gl_postings_label']}" in printed
+    products = sorted(p.name for p in (tmp_path / "close").iterdir())
+    assert products == sorted(
+        ["DP_GL_Journal_Entries", "DP_PnL_By_Period", "DP_Trial_Balance", "DP_CostCentre_Expenses",
+         "DP_ProfitCentre_PnL", "DP_DSO_Scorecard", "DP_AR_Ageing"]
+    )
