@@ -33,14 +33,23 @@ def bind_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV with a header, every column as text, quoted empty cells as ''."""
-    raw = spark.read.options(**CSV_OPTIONS).option("emptyValue", EMPTY_MARKER).csv(path)
+def restore_empty_strings(raw: DataFrame) -> DataFrame:
+    """Turn the read-side marker of quoted empty CSV cells back into ''."""
     return raw.select(
         [F.when(F.col(c) == EMPTY_MARKER, F.lit("")).otherwise(F.col(c)).alias(c) for c in raw.columns]
     )
 
 
+def text_schema(schema: T.StructType) -> T.StructType:
+    """The same column names, every column as text."""
+    return T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+
+
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV with a header, every column as text, quoted empty cells as ''."""
+    return restore_empty_strings(spark.read.options(**CSV_OPTIONS).option("emptyValue", EMPTY_MARKER).csv(path))
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read a table in ``fmt`` ('parquet' or 'csv') into ``schema`` by column name."""
     if fmt == "csv":

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from closebook.sources import schemas
+from closebook.sources import readers, schemas
 
 
 def file_stream(
@@ -18,15 +18,25 @@ def file_stream(
 ) -> DataFrame:
     """Files arriving in ``source_dir`` whose names match ``file_glob``, as a stream.
 
-    Parquet columns bind to ``schema`` by name. ``max_files_per_trigger``
-    bounds the size of one micro-batch.
+    Parquet columns bind to ``schema`` by name. A stream needs its schema up
+    front, and CSV would apply it by position, so CSV files are read as text
+    with Spark checking each file's header against the declared names (a file
+    whose columns differ or come in another order fails instead of being
+    misread), then cast. ``max_files_per_trigger`` bounds one micro-batch.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if fmt == "csv":
-        reader = reader.options(header="true", quote='"', escape='"')
-    return reader.format(fmt).load(source_dir)
+        raw = (
+            reader.schema(readers.text_schema(schema))
+            .options(**readers.CSV_OPTIONS)
+            .option("enforceSchema", "false")
+            .option("emptyValue", readers.EMPTY_MARKER)
+            .csv(source_dir)
+        )
+        return readers.bind_schema(readers.restore_empty_strings(raw), schema)
+    return reader.schema(schema).format(fmt).load(source_dir)
 
 
 def journal_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", **kwargs) -> DataFrame:

@@ -192,3 +192,30 @@ def test_live_close_replays_a_batch_that_failed_midway(spark, tmp_path):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(
         map(tuple, ledger.doc_type_distribution(whole).collect()), key=str
     )
+
+
+def test_csv_stream_binds_by_header_name(spark, tmp_path):
+    landing = tmp_path / "csv"
+    landing.mkdir()
+    header = ",".join(f.name for f in schemas.JOURNAL.fields)
+    # A made-up journal line; the quoted empty text stays '' and the code keeps its leading zero.
+    (landing / "a.csv").write_text(header + "\n" + '7,2024-03-01,2024-03-02 10:00:00,1000,090000,CC_A,PC_A,-12.50,INR,SA,Y,""\n')
+    lines = sources.journal_stream(spark, str(landing), "*.csv", fmt="csv")
+    pipelines.drain([pipelines.append_to_table(lines, f"{tmp_path}/out", f"{tmp_path}/ck")])
+    row = spark.read.parquet(f"{tmp_path}/out").first()
+    assert (row.doc_no, row.gl_account, row.amount_lc, row.post_date, row.line_text) == (
+        "7", "090000", D("-12.50"), dt.date(2024, 3, 1), ""
+    )
+
+    # Columns in another order are refused rather than misread.
+    swapped = tmp_path / "swapped"
+    swapped.mkdir()
+    names = [f.name for f in schemas.JOURNAL.fields]
+    names[0], names[4] = names[4], names[0]
+    (swapped / "b.csv").write_text(",".join(names) + "\n" + "090000,2024-03-01,2024-03-02 10:00:00,1000,7,CC_A,PC_A,-12.50,INR,SA,Y,x\n")
+    lines = sources.journal_stream(spark, str(swapped), "*.csv", fmt="csv")
+    try:
+        pipelines.drain([pipelines.append_to_table(lines, f"{tmp_path}/out2", f"{tmp_path}/ck2")])
+        raise AssertionError("a reordered header should fail")
+    except StreamingQueryException:
+        pass
