@@ -214,6 +214,22 @@ def journal_duplicates(journal: DataFrame) -> DataFrame:
     return journal.groupBy("doc_no").agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
 
 
+def unmapped_accounts(journal: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Account codes posted to but missing from the chart of accounts, with their lines and amounts.
+
+    Codes compare exactly as stored, so '401000 ' and '4O1000' are unmapped;
+    null codes are listed as one row. The journal is aggregated per code
+    first; only that small result meets the chart, in an anti join.
+    """
+    per_code = journal.groupBy("gl_account").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        _money(F.sum("amount_lc")).alias("balance"),
+        _money(F.sum(F.abs("amount_lc"))).alias("abs_amount"),
+    )
+    chart = accounts.select("gl_account")
+    return per_code.join(chart, on="gl_account", how="left_anti").orderBy(*report_order("gl_account"))
+
+
 # Expense matrix
 
 
@@ -339,3 +355,13 @@ WHERE {_EXP} AND post_date IS NOT NULL
 GROUP BY cost_centre
 ORDER BY cost_centre NULLS LAST
 """
+
+UNMAPPED_ACCOUNTS_SQL = """
+SELECT gl_account, COUNT(*) AS line_count,
+       CAST(SUM(amount_lc) AS DECIMAL(28,2)) AS balance,
+       CAST(SUM(abs(amount_lc)) AS DECIMAL(28,2)) AS abs_amount
+FROM gl_postings
+WHERE gl_account IS NULL OR gl_account NOT IN (SELECT gl_account FROM gl_accounts)
+GROUP BY gl_account
+ORDER BY gl_account NULLS LAST
+"""

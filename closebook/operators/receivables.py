@@ -113,6 +113,11 @@ def collection_target_check(invoices: DataFrame, as_of: dt.date | str, target: f
     )
 
 
+def invoice_duplicates(invoices: DataFrame) -> DataFrame:
+    """Invoice numbers delivered more than once, with their row counts."""
+    return invoices.groupBy("invoice_no").agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+
+
 def days_sales_outstanding(invoices: DataFrame, as_of: dt.date | str, window_days: int = 90) -> DataFrame:
     """Days sales outstanding per profit centre at ``as_of``.
 
@@ -187,3 +192,7 @@ FROM (SELECT profit_centre,
       FROM ar_invoices GROUP BY profit_centre)
 ORDER BY profit_centre NULLS LAST
 """
+
+INVOICE_DUPLICATE_CHECK_SQL = """
+SELECT invoice_no, COUNT(*) AS copies FROM ar_invoices GROUP BY invoice_no HAVING COUNT(*) > 1
+"""

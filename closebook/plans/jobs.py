@@ -150,6 +150,14 @@ def journal_duplicate_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.journal_duplicates(_journal(spark, tables_dir))
 
 
+def unmapped_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger.unmapped_accounts(_journal(spark, tables_dir), _accounts(spark, tables_dir))
+
+
+def invoice_duplicate_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return receivables.invoice_duplicates(_invoices(spark, tables_dir))
+
+
 def accounts_by_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return charts.accounts_by_balance(_journal(spark, tables_dir), _accounts(spark, tables_dir))
 

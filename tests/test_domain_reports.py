@@ -50,3 +50,30 @@ def test_cost_centre_expense_trend_steps_per_centre(spark):
         ("CC_B", "P02/2024", D("0.00"), None, None, None),
         ("CC_B", "P04/2024", D("10.00"), D("0.00"), D("10.00"), None),
     ]
+
+
+def test_unmapped_accounts_compare_codes_exactly(spark, edge_accounts):
+    from closebook.operators import ledger
+
+    journal = spark.createDataFrame(
+        [
+            journal_row("1", "2024-01-05", "400000", "CC_A", "PC_A", "10.00", "SA"),
+            journal_row("2", "2024-01-05", "400000 ", "CC_A", "PC_A", "5.00", "SA"),
+            journal_row("3", "2024-01-05", "4OOOOO", "CC_A", "PC_A", "-2.00", "SA"),
+            journal_row("4", "2024-01-05", "4OOOOO", "CC_A", "PC_A", None, "SA"),
+            journal_row("5", "2024-01-05", None, "CC_A", "PC_A", "-1.00", "SA"),
+        ],
+        schemas.JOURNAL,
+    )
+    got = [tuple(r) for r in ledger.unmapped_accounts(journal, edge_accounts).collect()]
+    assert got == [
+        ("400000 ", 1, D("5.00"), D("5.00")),
+        ("4OOOOO", 2, D("-2.00"), D("2.00")),
+        (None, 1, D("-1.00"), D("1.00")),
+    ]
+
+
+def test_invoice_duplicates(spark):
+    rows = [invoice_row("A", "2024-12-01", "PC_A", "1.00", "OPEN")] * 3 + [invoice_row("B", "2024-12-01", "PC_A", "1.00", "OPEN")]
+    got = [tuple(r) for r in receivables.invoice_duplicates(spark.createDataFrame(rows, schemas.INVOICES)).collect()]
+    assert got == [("A", 3)]
