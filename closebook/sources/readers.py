@@ -45,41 +45,53 @@ def text_schema(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV with a header, every column as text, quoted empty cells as ''."""
-    return restore_empty_strings(spark.read.options(**CSV_OPTIONS).option("emptyValue", EMPTY_MARKER).csv(path))
+def read_csv_text(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """Read CSV with a header, every column as text, quoted empty cells as ''.
+
+    ``multiline=True`` accepts line breaks inside quoted fields; each file is
+    then read by one task, so leave it off for large files without them.
+    """
+    reader = spark.read.options(**CSV_OPTIONS).option("emptyValue", EMPTY_MARKER)
+    if multiline:
+        reader = reader.option("multiLine", "true")
+    return restore_empty_strings(reader.csv(path))
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Read a table in ``fmt`` ('parquet' or 'csv') into ``schema`` by column name."""
+def read_table(
+    spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet", multiline: bool = False
+) -> DataFrame:
+    """Read a table in ``fmt`` ('parquet' or 'csv') into ``schema`` by column name.
+
+    ``multiline`` applies to CSV whose quoted fields hold line breaks.
+    """
     if fmt == "csv":
-        return bind_schema(read_csv_text(spark, path), schema)
+        return bind_schema(read_csv_text(spark, path, multiline), schema)
     return bind_schema(spark.read.format(fmt).load(path), schema)
 
 
-def read_journal(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_journal(spark: SparkSession, path: str, fmt: str = "parquet", multiline: bool = False) -> DataFrame:
     """Journal lines: the twelve declared columns."""
-    return read_table(spark, path, schemas.JOURNAL, fmt)
+    return read_table(spark, path, schemas.JOURNAL, fmt, multiline)
 
 
-def read_invoices(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_invoices(spark: SparkSession, path: str, fmt: str = "parquet", multiline: bool = False) -> DataFrame:
     """Customer invoices: the six declared columns."""
-    return read_table(spark, path, schemas.INVOICES, fmt)
+    return read_table(spark, path, schemas.INVOICES, fmt, multiline)
 
 
-def read_accounts(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_accounts(spark: SparkSession, path: str, fmt: str = "parquet", multiline: bool = False) -> DataFrame:
     """Chart of accounts: code and description."""
-    return read_table(spark, path, schemas.ACCOUNTS, fmt)
+    return read_table(spark, path, schemas.ACCOUNTS, fmt, multiline)
 
 
-def read_journal_changes(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_journal_changes(spark: SparkSession, path: str, fmt: str = "parquet", multiline: bool = False) -> DataFrame:
     """Replicated journal change feed."""
-    return read_table(spark, path, schemas.JOURNAL_CHANGES, fmt)
+    return read_table(spark, path, schemas.JOURNAL_CHANGES, fmt, multiline)
 
 
-def read_status_updates(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_status_updates(spark: SparkSession, path: str, fmt: str = "parquet", multiline: bool = False) -> DataFrame:
     """Invoice status updates."""
-    return read_table(spark, path, schemas.STATUS_UPDATES, fmt)
+    return read_table(spark, path, schemas.STATUS_UPDATES, fmt, multiline)
 
 
 def table_path(tables_dir: str, name: str) -> str:

@@ -92,3 +92,30 @@ def test_command_line_close(spark, data_root, tmp_path, capsys):
         ["DP_GL_Journal_Entries", "DP_PnL_By_Period", "DP_Trial_Balance", "DP_CostCentre_Expenses",
          "DP_ProfitCentre_PnL", "DP_DSO_Scorecard", "DP_AR_Ageing"]
     )
+
+
+def test_ingest_from_csv_equals_ingest_from_parquet(spark, data_root, tmp_path):
+    from closebook.sources import ingest
+
+    folder = f"{data_root}/odd"
+    for name, reader, run in [
+        ("gl_postings", readers.read_journal, ingest.ingest_journal),
+        ("ar_invoices", readers.read_invoices, ingest.ingest_invoices),
+    ]:
+        source = reader(spark, readers.table_path(folder, name))
+        export.export_csv(source, f"{tmp_path}/{name}_csv")
+        from_csv = run(spark, f"{tmp_path}/{name}_csv", f"{tmp_path}/{name}_a", f"{tmp_path}/{name}_qa", fmt="csv")
+        from_parquet = run(spark, readers.table_path(folder, name), f"{tmp_path}/{name}_b", f"{tmp_path}/{name}_qb")
+        assert from_csv.exceptAll(from_parquet).count() == 0 and from_parquet.exceptAll(from_csv).count() == 0
+        quarantined_csv = spark.read.parquet(f"{tmp_path}/{name}_qa")
+        quarantined_parquet = spark.read.parquet(f"{tmp_path}/{name}_qb")
+        assert quarantined_csv.exceptAll(quarantined_parquet).count() == 0
+        assert quarantined_csv.count() == quarantined_parquet.count()
+
+
+def test_multiline_csv_fields(spark, tmp_path):
+    path = tmp_path / "accounts.csv"
+    # A made-up chart of accounts whose description spans two lines.
+    path.write_text('gl_account,gl_desc\n090000,"Suspense\nsecond line"\n401000,Sales\n')
+    rows = readers.read_accounts(spark, str(path), fmt="csv", multiline=True).collect()
+    assert [tuple(r) for r in rows] == [("090000", "Suspense\nsecond line"), ("401000", "Sales")]
