@@ -119,3 +119,20 @@ def test_multiline_csv_fields(spark, tmp_path):
     path.write_text('gl_account,gl_desc\n090000,"Suspense\nsecond line"\n401000,Sales\n')
     rows = readers.read_accounts(spark, str(path), fmt="csv", multiline=True).collect()
     assert [tuple(r) for r in rows] == [("090000", "Suspense\nsecond line"), ("401000", "Sales")]
+
+
+def test_command_line_close_from_csv_matches_parquet(spark, data_root, tmp_path, capsys):
+    from closebook.__main__ import main
+
+    folder = f"{data_root}/odd"
+    csv_tables = tmp_path / "csv_tables"
+    for name, reader in [
+        ("gl_postings", readers.read_journal),
+        ("ar_invoices", readers.read_invoices),
+        ("gl_accounts", readers.read_accounts),
+    ]:
+        export.export_csv(reader(spark, readers.table_path(folder, name)), str(csv_tables / f"{name}.csv"))
+    from_csv = main(["--tables", str(csv_tables), "--out", str(tmp_path / "a"), "--as-of", "2024-12-31", "--format", "csv"])
+    from_parquet = main(["--tables", folder, "--out", str(tmp_path / "b"), "--as-of", "2024-12-31"])
+    capsys.readouterr()
+    assert from_csv == from_parquet
