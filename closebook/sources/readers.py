@@ -28,9 +28,18 @@ CSV_OPTIONS = {
 }
 
 
-def bind_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select the declared columns by name and cast them to their declared types."""
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+def bind_schema(df: DataFrame, schema: T.StructType, lenient: bool = False) -> DataFrame:
+    """Select the declared columns by name and cast them to their declared types.
+
+    With ``lenient`` (used for text inputs) a value that does not parse as its
+    type becomes null instead of failing the job, so validation can
+    quarantine the line; typed inputs keep the strict cast.
+    """
+    def bind(field: T.StructField):
+        column = F.col(field.name)
+        return (column.try_cast(field.dataType) if lenient else column.cast(field.dataType)).alias(field.name)
+
+    return df.select([bind(f) for f in schema.fields])
 
 
 def restore_empty_strings(raw: DataFrame) -> DataFrame:
@@ -65,7 +74,7 @@ def read_table(
     ``multiline`` applies to CSV whose quoted fields hold line breaks.
     """
     if fmt == "csv":
-        return bind_schema(read_csv_text(spark, path, multiline), schema)
+        return bind_schema(read_csv_text(spark, path, multiline), schema, lenient=True)
     return bind_schema(spark.read.format(fmt).load(path), schema)
 
 

@@ -35,7 +35,7 @@ def file_stream(
             .option("emptyValue", readers.EMPTY_MARKER)
             .csv(source_dir)
         )
-        return readers.bind_schema(readers.restore_empty_strings(raw), schema)
+        return readers.bind_schema(readers.restore_empty_strings(raw), schema, lenient=True)
     return reader.schema(schema).format(fmt).load(source_dir)
 
 

@@ -136,3 +136,21 @@ def test_command_line_close_from_csv_matches_parquet(spark, data_root, tmp_path,
     from_parquet = main(["--tables", folder, "--out", str(tmp_path / "b"), "--as-of", "2024-12-31"])
     capsys.readouterr()
     assert from_csv == from_parquet
+
+
+def test_unreadable_csv_values_are_quarantined_not_fatal(spark, tmp_path):
+    from closebook.sources import ingest
+
+    header = ",".join(f.name for f in schemas.JOURNAL.fields)
+    path = tmp_path / "journal.csv"
+    # Made-up lines: the second has an unreadable date, the third an unreadable amount.
+    path.write_text(
+        header + "\n"
+        "1,2024-03-01,2024-03-02 10:00:00,1000,500000,CC_A,PC_A,-1.00,INR,SA,Y,\n"
+        "2,N/A,2024-03-02 10:00:00,1000,500000,CC_A,PC_A,-2.00,INR,SA,Y,\n"
+        "3,2024-03-01,2024-03-02 10:00:00,1000,500000,CC_A,PC_A,12;50,INR,SA,Y,\n"
+    )
+    valid = ingest.ingest_journal(spark, str(path), f"{tmp_path}/j", f"{tmp_path}/q", fmt="csv")
+    assert [r.doc_no for r in valid.collect()] == ["1"]
+    reasons = sorted((r.doc_no, r.reason) for r in spark.read.parquet(f"{tmp_path}/q").collect())
+    assert reasons == [("2", "missing_post_date"), ("3", "missing_amount")]
