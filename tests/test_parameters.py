@@ -57,3 +57,21 @@ def test_revenue_prefix(spark):
     assert flags == {"1": (1, 0), "2": (0, 1)}
     month = ledger.pnl_by_period(journal, revenue_prefix="7").first()
     assert (month.total_revenue, month.total_expense) == (D("50.00"), D("20.00"))
+
+
+def test_ledger_defaults_override_whatever_was_there(spark):
+    journal = spark.createDataFrame(
+        [journal_row("1", "2024-01-05", "400000", "CC_A", "PC_A", "1.00", "SA", company_code="2100", currency="USD")],
+        schemas.JOURNAL,
+    )
+    row = enrich.with_ledger_defaults(journal.drop("currency"), company_code="1000", currency="INR").first()
+    assert (row.company_code, row.currency) == ("1000", "INR")
+
+
+def test_sign_amounts_by_account(spark):
+    source = spark.createDataFrame(
+        [("1", "401000 ", D("5.00")), ("2", "0400", D("5.00")), ("3", None, D("5.00")), ("4", "400000", None)],
+        "doc_no string, gl_account string, magnitude decimal(18,2)",
+    )
+    got = {r.doc_no: r.amount_lc for r in enrich.sign_amounts(source).collect()}
+    assert got == {"1": D("5.00"), "2": D("-5.00"), "3": D("-5.00"), "4": None}
