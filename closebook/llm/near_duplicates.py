@@ -76,7 +76,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 print_a[filled] = np.add.reduceat(w.mix(shingles ^ np.uint64(1)), starts)
                 print_b[filled] = np.add.reduceat(w.mix(shingles ^ np.uint64(2)), starts)
             keys = w.mix(least[:, :POSTED] + np.arange(1, POSTED + 1, dtype=np.uint64))
-            short = (least >> np.uint64(56)).astype(np.uint8).tobytes()
+            short = least.astype(np.uint8).tobytes()  # the low byte; minima share their high bits
             yield pa.RecordBatch.from_pydict({
                 "doc_id": rows["doc_id"],
                 "n_shingles": pa.array(sizes, pa.int64()),
