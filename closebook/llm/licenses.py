@@ -44,7 +44,7 @@ NOTICES = [
     ("cc-by", "This work is licensed under a Creative Commons Attribution"),
 ]
 PHRASE_GRAM = 2
-NOTICE_GRAM = 4
+NOTICE_GRAM = 3
 NEAR_DIAGONALS = 3
 COVERED = 0.6
 
