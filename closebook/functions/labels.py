@@ -43,7 +43,8 @@ def money_label(amount: str | Column) -> Column:
 
 def millions_label(amount: str | Column) -> Column:
     """'₹-12.3M': the amount in millions at one decimal, half to even on the exact decimal."""
-    millions = F.bround(_col(amount).cast("decimal(38,2)") / F.lit(1_000_000), 1)
+    hundred_thousands = F.bround(_col(amount).cast("decimal(36,2)"), -5)
+    millions = (hundred_thousands / F.lit(1_000_000)).cast("decimal(32,1)")
     return F.concat(F.lit(RUPEE), millions.cast("string"), F.lit("M"))
 
 

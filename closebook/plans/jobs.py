@@ -264,9 +264,9 @@ def journal_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def journal_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = job_dir(spark, "journal_ingest", tables_dir)
-    ingest.ingest_journal(spark, _path(tables_dir, "gl_postings"), f"{out}/journal", f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine")
+    out = job_dir(spark, "journal_quarantine", tables_dir)
+    ingest.journal_quarantine(_journal(spark, tables_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def invoice_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -275,9 +275,9 @@ def invoice_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def invoice_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = job_dir(spark, "invoice_ingest", tables_dir)
-    ingest.ingest_invoices(spark, _path(tables_dir, "ar_invoices"), f"{out}/invoices", f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine")
+    out = job_dir(spark, "invoice_quarantine", tables_dir)
+    ingest.invoice_quarantine(_invoices(spark, tables_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def export_data_products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -307,27 +307,23 @@ def report_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _current_journal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The journal merged with its change feed, written to the job's journal table."""
-    out = job_dir(spark, "journal_change_merge", tables_dir)
-    current = merge.apply_journal_changes(_journal(spark, tables_dir), _changes(spark, tables_dir))
-    current.write.mode("overwrite").parquet(f"{out}/journal")
-    return readers.read_journal(spark, f"{out}/journal")
+    return merge.apply_journal_changes(_journal(spark, tables_dir), _changes(spark, tables_dir))
 
 
 def _current_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Invoices with their latest status, written to the job's invoice table."""
-    out = job_dir(spark, "invoice_status_merge", tables_dir)
-    current = merge.apply_status_updates(_invoices(spark, tables_dir), _updates(spark, tables_dir))
-    current.write.mode("overwrite").parquet(f"{out}/invoices")
-    return readers.read_invoices(spark, f"{out}/invoices")
+    return merge.apply_status_updates(_invoices(spark, tables_dir), _updates(spark, tables_dir))
 
 
 def journal_change_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _current_journal(spark, tables_dir)
+    out = job_dir(spark, "journal_change_merge", tables_dir)
+    _current_journal(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/journal")
+    return readers.read_journal(spark, f"{out}/journal")
 
 
 def invoice_status_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _current_invoices(spark, tables_dir)
+    out = job_dir(spark, "invoice_status_merge", tables_dir)
+    _current_invoices(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/invoices")
+    return readers.read_invoices(spark, f"{out}/invoices")
 
 
 def merged_trial_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -349,7 +345,27 @@ def incremental_pnl_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-
+def sql_billed_vs_booked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue booked in the ledger against amounts invoiced, asked in SQL over both facts."""
+    readers.register_facts(enriched_journal(spark, tables_dir), enriched_invoices(spark, tables_dir))
+    return spark.sql(BILLED_VS_BOOKED_SQL)
+
+
+# Revenue lines and invoices per month and profit centre, side by side.
+BILLED_VS_BOOKED_SQL = """
+WITH moves AS (
+  SELECT post_date, profit_centre, amount_lc AS booked, NULL AS billed FROM gl_fact WHERE is_revenue = 1
+  UNION ALL
+  SELECT post_date, profit_centre, NULL, invoice_amt FROM ar_fact),
+months AS (
+  SELECT year(post_date) AS fiscal_year, month(post_date) AS month_num, profit_centre,
+         CAST(coalesce(sum(booked), 0) AS decimal(28,2)) AS booked,
+         CAST(coalesce(sum(billed), 0) AS decimal(28,2)) AS billed
+  FROM moves GROUP BY 1, 2, 3)
+SELECT fiscal_year, concat('P', lpad(CAST(month_num AS string), 2, '0'), '/', CAST(fiscal_year AS string)) AS period,
+       month_num, profit_centre, booked, billed, CAST(booked - billed AS decimal(29,2)) AS difference
+FROM months
+"""
 
 # Reference SQL (DuckDB) for the CSV round trip: the trial balance under upper-case names.
 REPORT_CSV_ROUNDTRIP_SQL = f"""

@@ -35,32 +35,31 @@ def invoice_rejection_reason() -> Column:
     )
 
 
-def _valid(rows: DataFrame, reason: Column) -> DataFrame:
-    return rows.filter(reason.isNull())
-
-
-def _rejected(rows: DataFrame, reason: Column) -> DataFrame:
-    return rows.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+# The filters below are plain column checks, which reach the Parquet scan; the
+# reason is worked out for rejected rows only.
 
 
 def valid_journal_lines(journal: DataFrame) -> DataFrame:
     """Lines with post_date, gl_account and amount_lc all present."""
-    return _valid(journal, journal_rejection_reason())
+    return journal.filter("post_date is not null and gl_account is not null and amount_lc is not null")
 
 
 def journal_quarantine(journal: DataFrame) -> DataFrame:
     """Lines missing a required field, each with the first failing reason."""
-    return _rejected(journal, journal_rejection_reason())
+    rejected = journal.filter("post_date is null or gl_account is null or amount_lc is null")
+    return rejected.withColumn("reason", journal_rejection_reason())
 
 
 def valid_invoices(invoices: DataFrame) -> DataFrame:
     """Invoices with an amount and a status of exactly 'OPEN', 'PAID' or 'OVERDUE'."""
-    return _valid(invoices, invoice_rejection_reason())
+    return invoices.filter(F.col("invoice_amt").isNotNull() & F.col("status").isin(*INVOICE_STATUSES))
 
 
 def invoice_quarantine(invoices: DataFrame) -> DataFrame:
     """Rejected invoices, each with the first failing reason."""
-    return _rejected(invoices, invoice_rejection_reason())
+    unknown = ~F.col("status").isin(*INVOICE_STATUSES)
+    rejected = invoices.filter(F.col("invoice_amt").isNull() | F.col("status").isNull() | unknown)
+    return rejected.withColumn("reason", invoice_rejection_reason())
 
 
 def _ingest(valid: DataFrame, rejected: DataFrame, table_path: str, quarantine_path: str) -> None:

@@ -14,15 +14,9 @@ from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebook.operators import merge
 from closebook.session import job_dir
-from closebook.sources import readers, schemas
-from closebook.streaming import pipelines, sources
-
-# Event-time watermark on entered_at for late postings: state for entries more
-# than three years behind the newest entry is dropped.
-LATE_POSTING_LATENESS = "1095 days"
-
+from closebook.sources import readers
+from closebook.streaming import pipelines, sources, tables
 
 # One lock per job folder: two threads draining the same checkpoint would
 # start the same streaming query twice, and Spark stops the earlier run.
@@ -34,8 +28,13 @@ def _drain_once(folder: str, start) -> None:
         pipelines.drain(start())
 
 
+def _arriving(tables_dir: str, table: str) -> str:
+    """A path that a stream can read whether the table is a single file or a folder of files."""
+    return f"{readers.table_path(tables_dir, table)}*"
+
+
 def _journal_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sources.journal_stream(spark, tables_dir, "gl_postings.parquet")
+    return sources.journal_stream(spark, _arriving(tables_dir, "gl_postings"))
 
 
 def journal_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,24 +78,26 @@ def pnl_trend_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = job_dir(spark, "late_postings", tables_dir)
     _drain_once(out, lambda: [pipelines.start_late_postings(
-        _journal_lines(spark, tables_dir), f"{out}/late", f"{out}/checkpoint", lateness=LATE_POSTING_LATENESS
+        _journal_lines(spark, tables_dir), f"{out}/late", f"{out}/checkpoint"
     )])
-    return spark.read.parquet(f"{out}/late")
+    return pipelines.read_late_postings(spark, f"{out}/late")
 
 
 def journal_change_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = job_dir(spark, "journal_change_stream", tables_dir)
-    changes = sources.journal_change_stream(spark, tables_dir, "gl_changes.parquet")
-    _drain_once(out, lambda: [pipelines.start_change_log(changes, f"{out}/change_log", f"{out}/checkpoint")])
-    base = readers.read_journal(spark, readers.table_path(tables_dir, "gl_postings"))
-    log = readers.read_table(spark, f"{out}/change_log", schemas.JOURNAL_CHANGES)
-    return merge.apply_journal_changes(base, log)
+    table = f"{out}/journal"
+    tables.create_journal(readers.read_journal(spark, readers.table_path(tables_dir, "gl_postings")), table)
+    changes = sources.journal_change_stream(spark, _arriving(tables_dir, "gl_changes"))
+    merge = lambda batch, _: tables.merge_journal(batch, table)
+    _drain_once(out, lambda: [pipelines.merge_into_table(changes, merge, f"{out}/checkpoint")])
+    return tables.current_journal(spark, table)
 
 
 def invoice_status_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = job_dir(spark, "invoice_status_stream", tables_dir)
-    updates = sources.status_update_stream(spark, tables_dir, "ar_status_updates.parquet")
-    _drain_once(out, lambda: [pipelines.start_change_log(updates, f"{out}/update_log", f"{out}/checkpoint")])
-    base = readers.read_invoices(spark, readers.table_path(tables_dir, "ar_invoices"))
-    log = readers.read_table(spark, f"{out}/update_log", schemas.STATUS_UPDATES)
-    return merge.apply_status_updates(base, log)
+    table = f"{out}/invoices"
+    tables.create_invoices(readers.read_invoices(spark, readers.table_path(tables_dir, "ar_invoices")), table)
+    updates = sources.status_update_stream(spark, _arriving(tables_dir, "ar_status_updates"))
+    merge = lambda batch, _: tables.merge_invoices(batch, table)
+    _drain_once(out, lambda: [pipelines.merge_into_table(updates, merge, f"{out}/checkpoint")])
+    return tables.current_invoices(spark, table)

@@ -33,28 +33,9 @@ def flag_late_postings(lines: DataFrame, grace_days: int = 5) -> DataFrame:
     )
 
 
-def late_postings(lines: DataFrame, grace_days: int = 5, lateness: str | None = None) -> DataFrame:
-    """One row per late doc_no; replayed lines count once.
-
-    On a stream, ``lateness`` (for example '1095 days') sets an event-time
-    watermark on entered_at so de-duplication state for old entries is
-    dropped; entries arriving further behind the newest entry than that are
-    then ignored. With ``None`` all keys are kept, which is exact for any
-    arrival order.
-    """
-    flagged = flag_late_postings(lines, grace_days)
-    if lateness is None:
-        return flagged.dropDuplicates(["doc_no"])
-    # Watermarks need a zoned timestamp; reading the zone-less entry stamp in
-    # the session zone shifts every row alike, so event-time order is kept.
-    # Replays are identical rows, so the stamp is part of the key and the
-    # watermark can expire state.
-    with_event_time = flagged.withColumn("event_time", F.col("entered_at").cast("timestamp"))
-    return (
-        with_event_time.withWatermark("event_time", lateness)
-        .dropDuplicates(["doc_no", "event_time"])
-        .drop("event_time")
-    )
+def late_postings(lines: DataFrame, grace_days: int = 5) -> DataFrame:
+    """One row per late doc_no; replayed lines count once."""
+    return flag_late_postings(lines, grace_days).dropDuplicates(["doc_no"])
 
 
 LATE_POSTINGS_SQL = """

@@ -12,14 +12,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from closebook.operators import ledger, trend
 from closebook.operators.summary import ledger_summary
 from closebook.sources import ingest
-from closebook.streaming.late import late_postings
+from closebook.streaming import tables
+from closebook.streaming.late import flag_late_postings
 
 
 def _trigger(writer, available_now: bool, interval: str):
@@ -61,6 +61,26 @@ def publish_report(
     return _trigger(writer, available_now, interval).start()
 
 
+def merge_into_table(
+    changes: DataFrame,
+    merge: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    available_now: bool = True,
+    interval: str = "1 minute",
+) -> StreamingQuery:
+    """Pass each micro-batch and its number to ``merge``, which has to bear a replay."""
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            merge(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge_batch)
+    return _trigger(writer, available_now, interval).start()
+
+
 def start_journal_ingest(
     lines: DataFrame,
     journal_path: str,
@@ -68,34 +88,22 @@ def start_journal_ingest(
     checkpoint_dir: str,
     available_now: bool = True,
     interval: str = "1 minute",
-    replay_horizon: str | None = None,
 ) -> list[StreamingQuery]:
     """Validate arriving lines: quarantine rejects with their reason, append valid lines once per doc_no.
 
-    Replayed lines share a doc_no and are identical. By default streaming
-    de-duplication keeps every doc_no it has seen, so a replay is dropped
-    however late it arrives. With ``replay_horizon`` (for example '30 days')
-    an event-time watermark on the entry stamp bounds that state: replays are
-    dropped within the horizon, and lines entered more than the horizon
-    behind the newest entry seen are treated as late and not appended. Two
-    queries read the source, each with its own checkpoint.
+    Replayed lines share a doc_no and are identical. Each batch is checked
+    against the journal months it touches, so a replay is dropped however late
+    it arrives and no state grows with the journal. Two queries read the
+    source, each with its own checkpoint.
     """
-    valid = ingest.valid_journal_lines(lines)
-    if replay_horizon is None:
-        valid = valid.dropDuplicates(["doc_no"])
-    else:
-        # Watermarks need a zoned timestamp; reading the zone-less stamp in the
-        # session zone shifts every line alike.
-        valid = (
-            valid.withColumn("event_time", F.col("entered_at").cast("timestamp"))
-            .withWatermark("event_time", replay_horizon)
-            .dropDuplicatesWithinWatermark(["doc_no"])
-            .drop("event_time")
-        )
-    rejected = ingest.journal_quarantine(lines)
+    append = lambda batch, batch_id: tables.append_new_lines(batch, batch_id, journal_path)
     return [
-        append_to_table(valid, journal_path, f"{checkpoint_dir}/journal", available_now, interval),
-        append_to_table(rejected, quarantine_path, f"{checkpoint_dir}/quarantine", available_now, interval),
+        merge_into_table(
+            ingest.valid_journal_lines(lines), append, f"{checkpoint_dir}/journal", available_now, interval
+        ),
+        append_to_table(
+            ingest.journal_quarantine(lines), quarantine_path, f"{checkpoint_dir}/quarantine", available_now, interval
+        ),
     ]
 
 
@@ -178,15 +186,19 @@ def start_live_close(
 
 
 def start_late_postings(
-    lines: DataFrame,
-    table_path: str,
-    checkpoint: str,
-    grace_days: int = 5,
-    lateness: str | None = None,
-    **trigger,
+    lines: DataFrame, table_path: str, checkpoint: str, grace_days: int = 5, **trigger
 ) -> StreamingQuery:
-    """Late lines, once per doc_no, appended as they are found."""
-    return append_to_table(late_postings(lines, grace_days, lateness), table_path, checkpoint, **trigger)
+    """Late lines, appended as they are found, however old their entry.
+
+    No state is kept: a replayed line is appended again and counts once when
+    the table is read by ``read_late_postings``.
+    """
+    return append_to_table(flag_late_postings(lines, grace_days), table_path, checkpoint, **trigger)
+
+
+def read_late_postings(spark: SparkSession, table_path: str) -> DataFrame:
+    """One row per late doc_no."""
+    return spark.read.parquet(table_path).dropDuplicates(["doc_no"])
 
 
 def start_change_log(changes: DataFrame, log_path: str, checkpoint: str, **trigger) -> StreamingQuery:

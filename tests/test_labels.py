@@ -35,3 +35,11 @@ def test_millions_and_percent_labels(spark):
         ).collect()
     ]
     assert got == [("₹-12.3M", "45.0%", "45%"), ("₹1.2M", "44.5%", "44%"), (None, None, None)]
+
+
+def test_millions_label_rounds_the_exact_amount(spark):
+    # One unit either side of a tie, ties to even, and negative amounts.
+    cases = {"1250000.01": "₹1.3M", "1249999.99": "₹1.2M", "1250000.00": "₹1.2M", "1350000.00": "₹1.4M",
+             "-12450000.30": "₹-12.5M", "-12450000.00": "₹-12.4M", "0.00": "₹0.0M"}
+    df = spark.createDataFrame([(D(amount),) for amount in cases], "amount decimal(28,2)")
+    assert [r[0] for r in df.select(millions_label("amount")).collect()] == list(cases.values())

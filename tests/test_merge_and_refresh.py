@@ -87,3 +87,14 @@ def test_refresh_without_stored_product_equals_full_report(spark, tmp_path):
     result = refresh.refresh_pnl_product(spark, journal, changes, f"{tmp_path}/j", f"{tmp_path}/p")
     full = trend.pnl_trend(merge.apply_journal_changes(journal, changes))
     assert [tuple(r) for r in result.collect()] == [tuple(r) for r in full.collect()]
+
+
+def test_refresh_sees_lines_that_arrive_outside_the_feed(spark, tmp_path):
+    first = [journal_row("A", "2024-01-05", "400000", "CC_A", "PC_A", "100.00", "SA")]
+    more = [*first, journal_row("B", "2019-03-05", "400000", "CC_A", "PC_A", "7.00", "SA")]
+    changes = spark.createDataFrame([_change(1, "U", "A", "5.00")], schemas.JOURNAL_CHANGES)
+    for rows in (first, more, first):
+        journal = spark.createDataFrame(rows, schemas.JOURNAL)
+        result = refresh.refresh_pnl_product(spark, journal, changes, f"{tmp_path}/j", f"{tmp_path}/p")
+        full = trend.pnl_trend(merge.apply_journal_changes(journal, changes))
+        assert [tuple(r) for r in result.collect()] == [tuple(r) for r in full.collect()]

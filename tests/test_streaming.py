@@ -13,7 +13,8 @@ from pyspark.errors import StreamingQueryException
 
 from closebook.operators import ledger, merge, trend
 from closebook.sources import schemas
-from closebook.streaming import late, pipelines, sources
+from closebook.streaming import jobs as stream_jobs
+from closebook.streaming import late, pipelines, sources, tables
 from tests.conftest import journal_row
 
 
@@ -60,7 +61,7 @@ def test_ingest_and_live_reports_survive_restart(spark, tmp_path):
         queries.append(pipelines.start_period_pnl(lines, f"{tmp_path}/pnl", f"{ck}/pnl"))
         queries.append(pipelines.start_pnl_trend(lines, f"{tmp_path}/trend", f"{ck}/trend"))
         queries.append(pipelines.start_cost_centre_expenses(lines, f"{tmp_path}/cc", f"{ck}/cc"))
-        queries.append(pipelines.start_late_postings(lines, f"{tmp_path}/late", f"{ck}/late", lateness="1095 days"))
+        queries.append(pipelines.start_late_postings(lines, f"{tmp_path}/late", f"{ck}/late"))
         pipelines.drain(queries)
 
     run()
@@ -81,11 +82,12 @@ def test_ingest_and_live_reports_survive_restart(spark, tmp_path):
     assert same(spark.read.parquet(f"{tmp_path}/pnl"), ledger.period_measures(whole))
     assert same(spark.read.parquet(f"{tmp_path}/trend"), trend.pnl_trend(whole))
     assert same(spark.read.parquet(f"{tmp_path}/cc"), ledger.cost_centre_expenses(whole))
-    late_rows = sorted((r.doc_no, r.period, r.days_late) for r in spark.read.parquet(f"{tmp_path}/late").collect())
+    late_lines = pipelines.read_late_postings(spark, f"{tmp_path}/late")
+    late_rows = sorted((r.doc_no, r.period, r.days_late) for r in late_lines.collect())
     # Line 8 entered exactly at the March close instant (2024-04-06 00:00); line 9 a minute before.
     assert late_rows == [("7", "P05/2024", 25), ("8", "P03/2024", 0)]
     assert sorted(map(tuple, late.late_postings(whole).collect())) == sorted(
-        map(tuple, spark.read.parquet(f"{tmp_path}/late").collect())
+        map(tuple, late_lines.collect())
     )
 
 
@@ -154,19 +156,58 @@ def test_live_close_publishes_every_report_from_one_summary(spark, tmp_path):
         assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, report.collect()), key=str), name
 
 
-def test_ingest_with_a_replay_horizon_matches_exact_ingest_for_timely_lines(spark, tmp_path):
-    rows = _journal_rows()
+def test_replays_and_late_lines_count_once_however_late(spark, tmp_path):
+    """A line entered five years before the newest one, and its copy in a later delivery."""
+    old = journal_row("old", "2019-01-05", "400000", "CC_A", "PC_A", "1.00", "DR", entered_at=dt.datetime(2019, 6, 1))
+    new = journal_row("new", "2024-01-05", "400000", "CC_A", "PC_A", "1.00", "DR", entered_at=dt.datetime(2099, 6, 1))
     landing = str(tmp_path / "landing")
-    # Files arrive in entry order, so no line is behind the horizon.
-    ordered = sorted(rows, key=lambda r: r[2])
-    _write_files(spark, ordered, schemas.JOURNAL, landing, "a", 3)
-    lines = sources.journal_stream(spark, landing, "*.parquet", max_files_per_trigger=1)
-    queries = pipelines.start_journal_ingest(
-        lines, f"{tmp_path}/journal", f"{tmp_path}/quarantine", f"{tmp_path}/ck", replay_horizon="400 days"
+    for number, delivery in enumerate([[new], [old], [old, new]]):
+        _write_files(spark, delivery, schemas.JOURNAL, landing, f"d{number}", 1)
+        lines = sources.journal_stream(spark, landing)
+        queries = pipelines.start_journal_ingest(lines, f"{tmp_path}/journal", f"{tmp_path}/bad", f"{tmp_path}/ck")
+        pipelines.drain([*queries, pipelines.start_late_postings(lines, f"{tmp_path}/late", f"{tmp_path}/ck/late")])
+    assert sorted(r.doc_no for r in spark.read.parquet(f"{tmp_path}/journal").collect()) == ["new", "old"]
+    assert sorted(r.doc_no for r in pipelines.read_late_postings(spark, f"{tmp_path}/late").collect()) == ["new", "old"]
+
+
+def test_streams_read_single_files_and_folders_alike(spark, tmp_path, data_root):
+    """Every streaming job gives the same rows for a table in one file and in a folder, also with a file added later."""
+    names = ["gl_postings", "gl_changes", "ar_invoices", "ar_status_updates"]
+    single, folder = f"{data_root}/sf0.001", str(tmp_path / "folder")
+    for name in names:
+        spark.read.parquet(f"{single}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    held_back = {}
+    for name in ("gl_postings", "gl_changes", "ar_status_updates"):
+        last = sorted(glob.glob(f"{folder}/{name}.parquet/part-*"))[-1]
+        held_back[last] = shutil.move(last, str(tmp_path / f"{name}-last"))
+    streamed = [
+        stream_jobs.journal_stream_ingest, stream_jobs.late_postings, stream_jobs.period_pnl_stream,
+        stream_jobs.invoice_status_stream,
+    ]
+    for job in streamed:
+        job(spark, folder).count()
+    for target, kept in held_back.items():
+        shutil.copy(kept, target)
+    for job in [*streamed, stream_jobs.journal_change_stream]:
+        rows = [sorted(map(str, job(spark, tables).collect())) for tables in (single, folder)]
+        assert rows[0] == rows[1], job.__name__
+
+
+def test_change_tables_are_current_after_every_batch(spark, tmp_path):
+    """Changes in any order, repeated and replayed, leave the table that one merge of all of them gives."""
+    base = spark.createDataFrame(
+        [journal_row(n, "2024-01-05", "500000", "CC_A", "PC_A", "-1.00", "SA", line_text=n) for n in "ABC"],
+        schemas.JOURNAL,
     )
-    pipelines.drain(queries)
-    got = sorted(r.doc_no for r in spark.read.parquet(f"{tmp_path}/journal").collect())
-    assert got == ["1", "2", "3", "7", "8", "9"]
+    changes = [_change(5, "D", "A"), _change(2, "U", "A", "-2.00"), _change(3, "I", "N", "-3.00"), _change(4, "D", "B"),
+               _change(6, "I", "B", "-6.00"), _change(6, "I", "B", "-6.00"), _change(1, "D", "C")]
+    table = f"{tmp_path}/table"
+    tables.create_journal(base, table)
+    for end in range(1, len(changes) + 1):
+        for _ in range(2):  # the second time is a replay
+            tables.merge_journal(spark.createDataFrame(changes[end - 1 : end], schemas.JOURNAL_CHANGES), table)
+        expected = merge.apply_journal_changes(base, spark.createDataFrame(changes[:end], schemas.JOURNAL_CHANGES))
+        assert sorted(map(str, tables.current_journal(spark, table).collect())) == sorted(map(str, expected.collect()))
 
 
 def test_live_close_replays_a_batch_that_failed_midway(spark, tmp_path):
