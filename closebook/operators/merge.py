@@ -24,9 +24,9 @@ JOURNAL_COLUMNS = [f.name for f in JOURNAL.fields]
 INVOICE_COLUMNS = [f.name for f in INVOICES.fields]
 
 
-def latest_journal_changes(changes: DataFrame) -> DataFrame:
-    """One record per doc_no: the one with the highest change_seq (copies share it)."""
-    record = F.struct("change_seq", "op", *CHANGE_IMAGE)
+def latest_journal_changes(changes: DataFrame, image: list[str] = CHANGE_IMAGE) -> DataFrame:
+    """One record per doc_no, with the ``image`` columns: the one with the highest change_seq (copies share it)."""
+    record = F.struct("change_seq", "op", *image)
     return (
         changes.groupBy("doc_no")
         .agg(F.max_by(record, F.col("change_seq")).alias("change"))
@@ -58,6 +58,37 @@ def apply_journal_changes(journal: DataFrame, changes: DataFrame, deduplicate: b
     return surviving.select(*columns)
 
 
+def uncompacted(journal: DataFrame) -> DataFrame:
+    """Journal lines as a snapshot that holds no changes yet: once per doc_no, none deleted."""
+    return journal.dropDuplicates(["doc_no"]).withColumns(
+        {"last_change_seq": F.lit(None).cast("long"), "deleted": F.lit(False)}
+    )
+
+
+def fold_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """A journal snapshot with ``changes`` folded in.
+
+    Every doc_no keeps the number of the change that set it, deleted lines
+    included, so changes may be folded in any order and any number of times: an
+    older one that arrives later loses. Rows with ``deleted`` false are the
+    current journal.
+    """
+    joined = snapshot.alias("s").join(latest_journal_changes(changes).alias("c"), "doc_no", "full_outer")
+    newer = F.coalesce(F.col("c.change_seq") > F.coalesce("s.last_change_seq", F.lit(-1)), F.lit(False))
+    deletes = F.col("c.op") == "D"
+    image = [
+        F.when(newer, F.when(~deletes, F.col(f"c.{name}"))).otherwise(F.col(f"s.{name}")).alias(name)
+        for name in CHANGE_IMAGE
+    ]
+    return joined.select(
+        "doc_no",
+        *image,
+        F.col("s.line_text").alias("line_text"),
+        F.when(newer, F.col("c.change_seq")).otherwise(F.col("s.last_change_seq")).alias("last_change_seq"),
+        F.when(newer, deletes).otherwise(F.col("s.deleted")).alias("deleted"),
+    )
+
+
 def changed_doc_numbers(changes: DataFrame) -> DataFrame:
     """The distinct doc_no values a feed touches."""
     return changes.select("doc_no").distinct()
@@ -100,6 +131,15 @@ FROM base b FULL OUTER JOIN latest c ON b.doc_no = c.doc_no
 WHERE c.doc_no IS NULL OR c.op <> 'D'
 """
 
+JOURNAL_COMPACTION_SQL = f"""
+WITH base AS (SELECT DISTINCT ON (doc_no) * FROM gl_postings),
+latest AS (SELECT DISTINCT ON (doc_no) * FROM gl_changes ORDER BY doc_no, change_seq DESC)
+SELECT COALESCE(b.doc_no, c.doc_no) AS doc_no,
+       {", ".join(f"CASE WHEN c.op = 'D' THEN NULL WHEN c.op IS NOT NULL THEN c.{n} ELSE b.{n} END" for n in CHANGE_IMAGE)},
+       b.line_text, c.change_seq, COALESCE(c.op = 'D', false)
+FROM base b FULL OUTER JOIN latest c ON b.doc_no = c.doc_no
+"""
+
 INVOICE_STATUS_MERGE_SQL = """
 WITH base AS (SELECT DISTINCT ON (invoice_no) * FROM ar_invoices),
 latest AS (

@@ -11,6 +11,7 @@ replaces its own output.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,8 +23,10 @@ from closebook.operators import (
     ledger,
     merge,
     ordering,
+    payments,
     receivables,
     reconcile,
+    restate,
     trend,
 )
 from closebook.plans import close, refresh
@@ -31,6 +34,7 @@ from closebook.session import job_dir
 from closebook.sources import export, ingest, readers
 
 AS_OF = dt.date(2024, 12, 31)
+GROUP_CURRENCY = "INR"
 
 
 def _path(tables_dir: str, table: str) -> str:
@@ -57,6 +61,10 @@ def _updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return readers.read_status_updates(spark, _path(tables_dir, "ar_status_updates"))
 
 
+def _payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return readers.read_payments(spark, _path(tables_dir, "ar_payments"))
+
+
 # Enrichment and selections
 
 
@@ -345,6 +353,41 @@ def incremental_pnl_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def journal_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The journal with its whole change log folded in.
+
+    Every run writes a folder of its own, so a stop midway leaves earlier snapshots and the log as they were.
+    """
+    out = f"{job_dir(spark, 'journal_compaction', tables_dir)}/{uuid.uuid4().hex}"
+    merge.fold_changes(merge.uncompacted(_journal(spark, tables_dir)), _changes(spark, tables_dir)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def period_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return restate.period_restatement(_journal(spark, tables_dir), _changes(spark, tables_dir))
+
+
+def group_currency_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly P&L in the group currency; the lines without a rate are written beside it."""
+    rates = readers.read_fx_rates(spark, _path(tables_dir, "fx_rates"))
+    journal = _journal(spark, tables_dir)
+    out = job_dir(spark, "group_currency_close", tables_dir)
+    restate.unconverted_lines(journal, rates, GROUP_CURRENCY).write.mode("overwrite").parquet(f"{out}/unconverted")
+    return restate.group_currency_close(journal, rates, GROUP_CURRENCY)
+
+
+def collection_timing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payments.collection_timing(_invoices(spark, tables_dir), _payments(spark, tables_dir))
+
+
+def receivables_rollforward(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly receivables roll-forward; the payments that fit no invoice are written beside it."""
+    invoices, cash = _invoices(spark, tables_dir), _payments(spark, tables_dir)
+    out = job_dir(spark, "receivables_rollforward", tables_dir)
+    payments.unapplied_payments(invoices, cash).write.mode("overwrite").parquet(f"{out}/unapplied")
+    return payments.receivables_rollforward(invoices, cash)
+
+
 def sql_billed_vs_booked(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue booked in the ledger against amounts invoiced, asked in SQL over both facts."""
     readers.register_facts(enriched_journal(spark, tables_dir), enriched_invoices(spark, tables_dir))

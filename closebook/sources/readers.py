@@ -103,6 +103,16 @@ def read_status_updates(spark: SparkSession, path: str, fmt: str = "parquet", mu
     return read_table(spark, path, schemas.STATUS_UPDATES, fmt, multiline)
 
 
+def read_fx_rates(spark: SparkSession, path: str, fmt: str = "parquet", multiline: bool = False) -> DataFrame:
+    """Monthly exchange rates."""
+    return read_table(spark, path, schemas.FX_RATES, fmt, multiline)
+
+
+def read_payments(spark: SparkSession, path: str, fmt: str = "parquet", multiline: bool = False) -> DataFrame:
+    """Customer payments."""
+    return read_table(spark, path, schemas.PAYMENTS, fmt, multiline)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of a table stored as ``<name>.parquet`` under ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

@@ -70,6 +70,24 @@ STATUS_UPDATES = T.StructType(
     ]
 )
 
+FX_RATES = T.StructType(
+    [
+        T.StructField("rate_id", T.LongType()),
+        T.StructField("currency", T.StringType()),
+        T.StructField("month", T.DateType()),
+        T.StructField("rate", T.DecimalType(18, 6)),
+    ]
+)
+
+PAYMENTS = T.StructType(
+    [
+        T.StructField("payment_id", T.LongType()),
+        T.StructField("invoice_no", T.StringType()),
+        T.StructField("paid_on", T.DateType()),
+        T.StructField("paid_amt", MONEY),
+    ]
+)
+
 # Enriched journal fact, in export order.
 ENRICHED_JOURNAL_COLUMNS = [
     "doc_no", "post_date", "period", "fiscal_year", "company_code", "gl_account", "gl_desc",

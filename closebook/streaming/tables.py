@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.operators.merge import INVOICE_COLUMNS, JOURNAL_COLUMNS, latest_journal_changes
+from closebook.operators.merge import INVOICE_COLUMNS, JOURNAL_COLUMNS, fold_changes, uncompacted
 
 BUCKETS = 64
 
@@ -47,29 +47,17 @@ def _merge(batch: DataFrame, key: str, path: str, apply: Callable[[DataFrame, Da
 def create_journal(journal: DataFrame, path: str) -> None:
     """Start the journal table from ``journal``, once per doc_no, unless it exists."""
     if _missing(journal.sparkSession, path):
-        started = journal.dropDuplicates(["doc_no"])
-        _write(started.withColumns({"change_seq": F.lit(-1).cast("long"), "removed": F.lit(False)}), "doc_no", path)
-
-
-def _changed_journal(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    joined = stored.alias("s").join(latest_journal_changes(changes).alias("c"), "doc_no", "full_outer")
-    newer = F.coalesce(F.col("c.change_seq") > F.coalesce("s.change_seq", F.lit(-1)), F.lit(False))
-    image = [
-        F.when(newer, F.col(f"c.{name}")).otherwise(F.col(f"s.{name}")).alias(name)
-        for name in [*JOURNAL_COLUMNS[1:-1], "change_seq"]
-    ]
-    removed = F.when(newer, F.col("c.op") == "D").otherwise(F.col("s.removed")).alias("removed")
-    return joined.select("doc_no", *image, F.col("s.line_text").alias("line_text"), removed)
+        _write(uncompacted(journal), "doc_no", path)
 
 
 def merge_journal(changes: DataFrame, path: str) -> None:
     """Apply change records to the journal table; per doc_no the highest change_seq decides."""
-    _merge(changes, "doc_no", path, _changed_journal)
+    _merge(changes, "doc_no", path, fold_changes)
 
 
 def current_journal(spark: SparkSession, path: str) -> DataFrame:
     """The journal lines that stand."""
-    return spark.read.parquet(path).where("not removed").select(*JOURNAL_COLUMNS)
+    return spark.read.parquet(path).where("not deleted").select(*JOURNAL_COLUMNS)
 
 
 def create_invoices(invoices: DataFrame, path: str) -> None:

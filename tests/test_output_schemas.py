@@ -9,9 +9,14 @@ import pytest
 from closebook.plans import jobs
 from closebook.streaming import jobs as stream_jobs
 
-TABLES = ["gl_postings", "ar_invoices", "gl_accounts", "gl_changes", "ar_status_updates"]
+TABLES = ["gl_postings", "ar_invoices", "gl_accounts", "gl_changes", "ar_status_updates", "ar_payments", "fx_rates"]
 
 EXPECTED = {
+    'collection_timing': 'profit_centre string, invoice_count bigint, settled_count bigint, late_count bigint, avg_days_to_pay double',
+    'group_currency_close': 'fiscal_year int, period string, month_num int, total_revenue decimal(28,2), total_expense decimal(28,2), net_profit decimal(28,2), margin_pct double, unconverted_lines bigint',
+    'period_restatement': 'fiscal_year int, period string, month_num int, revenue_before decimal(28,2), revenue_after decimal(28,2), expense_before decimal(28,2), expense_after decimal(28,2), net_before decimal(28,2), net_after decimal(28,2), lines_in bigint, lines_out bigint, restated boolean',
+    'receivables_rollforward': 'profit_centre string, fiscal_year int, period string, month_num int, opening decimal(28,2), invoiced decimal(28,2), collected decimal(28,2), closing decimal(28,2)',
+    'journal_compaction': 'doc_no string, post_date date, entered_at timestamp_ntz, company_code string, gl_account string, cost_centre string, profit_centre string, amount_lc decimal(18,2), currency string, doc_type string, cleared string, line_text string, last_change_seq bigint, deleted boolean',
     'account_balance_chart_data': 'position int, gl_account string, gl_desc string, balance_m double, is_profit boolean, balance_label string',
     'account_classification': 'doc_no string, gl_account string, is_revenue int, is_expense int',
     'account_description_lookup': 'doc_no string, gl_account string, gl_desc string',
