@@ -23,6 +23,7 @@ RULES = [
 MIN_SUPPORT = 0.01
 MIN_CONFIDENCE = 0.8
 DEFAULT = "allow"
+SALTS = 32  # shares into which the pages of one token pattern, or of none, are split
 _VERDICT = "verdict="
 
 
@@ -99,8 +100,11 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]] = RULES) -> DataFr
     frequent = [row.token for row in mined.select(F.explode("antecedent").alias("token")).distinct().collect()]
     known = F.array(*map(F.lit, frequent)).cast("array<string>")
     open_pattern = F.when(F.col("listed").isNull(), F.array_sort(F.array_intersect("tokens", known)))
-    patterned = parsed.withColumn("pattern", open_pattern)
-    judged = _judge_patterns(patterned.select("pattern").distinct(), mined)
-    return patterned.join(judged, "pattern", "left").select(
+    salt = F.pmod(F.xxhash64("page_id", "host", "path"), F.lit(SALTS))
+    patterned = parsed.withColumn("pattern", open_pattern).withColumn("salt", salt)
+    judged = _judge_patterns(patterned.select("pattern").distinct(), mined).withColumn(
+        "salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long")))
+    )
+    return patterned.join(judged, ["pattern", "salt"], "left").select(
         "page_id", "host", "path", "listed.rule", F.coalesce("listed.verdict", "implied", F.lit(DEFAULT)).alias("verdict")
     )
