@@ -24,9 +24,10 @@ from closebook.llm.storage import cut_lineage
 from closebook.llm.words import tally, text_buffer
 
 ORDER = 4
-# A context has to make up this share of all training bytes, so the trie has at
-# most ORDER / CONTEXT_SHARE contexts whatever the corpus.
-CONTEXT_SHARE = 1 / 40_000
+# A context has to occur total**0.8 / CONTEXTS times in the training bytes. The trie
+# so grows with the corpus, yet slowly enough to fit into every scoring task: it has
+# at most ORDER * CONTEXTS * total**0.2 contexts, and all of those of a small corpus.
+CONTEXTS = 1000
 EDGE = 0xFF  # before and after every text; never part of UTF-8
 
 
@@ -95,7 +96,7 @@ def _probabilities(counts: np.ndarray, parent: np.ndarray) -> np.ndarray:
     return result + escape * left / np.maximum(left.sum(axis=1, keepdims=True), 1)
 
 
-def train_trie(texts: DataFrame, context_share: float = CONTEXT_SHARE) -> ContextTrie:
+def train_trie(texts: DataFrame, contexts: int = CONTEXTS) -> ContextTrie:
     """Count all bytes of ``text`` in context and build the trie.
 
     Null texts count as empty. Without any text every byte is equally likely.
@@ -111,7 +112,7 @@ def train_trie(texts: DataFrame, context_share: float = CONTEXT_SHARE) -> Contex
         .groupBy("at.size", "at.context", "byte")
         .agg(F.sum("n").alias("n"))
     )
-    least = (followed.where("size = 0").agg(F.sum("n")).first()[0] or 0) * context_share
+    least = (followed.where("size = 0").agg(F.sum("n")).first()[0] or 0) ** 0.8 / contexts
     common = followed.groupBy("size", "context").agg(F.sum("n").alias("total")).where(F.col("total") >= least)
     rows = followed.join(common, ["size", "context"]).select("size", "context", "byte", "n").toArrow()
     return _build(*(rows[name].to_numpy() for name in ("size", "context", "byte", "n")))

@@ -69,3 +69,9 @@ def test_probabilities_add_up_and_prefer_known_text(spark):
     assert np.allclose((10.0 ** trie.log10.reshape(-1, 256)).sum(axis=1), 1, atol=1e-3)
     seen, other, empty = trie.score(pa.array([sentence(5, 40), "ZQXJ 0123 " * 20, ""]))
     assert seen / len(sentence(5, 40)) > other / 200 and empty < 0
+
+
+def test_trie_grows_with_the_corpus(corpus):
+    texts, _ = corpus
+    tenth, whole = (train_trie(rows) for rows in (texts.where("doc_id % 10 = 0"), texts))
+    assert len(whole.child) > 1.2 * len(tenth.child)
