@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closebook.session import job_dir
 from closebook.sources import readers
-from closebook.streaming import pipelines, sources, tables
+from closebook.streaming import cash, pipelines, sources, tables
 
 # One lock per job folder: two threads draining the same checkpoint would
 # start the same streaming query twice, and Spark stops the earlier run.
@@ -101,3 +101,14 @@ def invoice_status_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     merge = lambda batch, _: tables.merge_invoices(batch, table)
     _drain_once(out, lambda: [pipelines.merge_into_table(updates, merge, f"{out}/checkpoint")])
     return tables.current_invoices(spark, table)
+
+
+def cash_application_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every invoice with what arrived payments leave open; payments for unknown invoices are kept beside it."""
+    out = job_dir(spark, "cash_application_stream", tables_dir)
+    balances = f"{out}/balances"
+    cash.create_balances(readers.read_invoices(spark, readers.table_path(tables_dir, "ar_invoices")), balances)
+    payments = sources.payment_stream(spark, _arriving(tables_dir, "ar_payments"))
+    apply = lambda batch, batch_id: cash.apply_payments(batch, batch_id, balances)
+    _drain_once(out, lambda: [pipelines.merge_into_table(payments, apply, f"{out}/checkpoint")])
+    return cash.open_balances(spark, balances)

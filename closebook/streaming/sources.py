@@ -52,3 +52,8 @@ def journal_change_stream(spark: SparkSession, source_dir: str, file_glob: str =
 def status_update_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", **kwargs) -> DataFrame:
     """Arriving invoice status updates."""
     return file_stream(spark, source_dir, schemas.STATUS_UPDATES, file_glob, **kwargs)
+
+
+def payment_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", **kwargs) -> DataFrame:
+    """Arriving customer payments."""
+    return file_stream(spark, source_dir, schemas.PAYMENTS, file_glob, **kwargs)

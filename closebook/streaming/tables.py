@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.operators.merge import INVOICE_COLUMNS, JOURNAL_COLUMNS, fold_changes, uncompacted
@@ -19,11 +19,13 @@ from closebook.operators.merge import INVOICE_COLUMNS, JOURNAL_COLUMNS, fold_cha
 BUCKETS = 64
 
 
-def _bucket(key: str):
+def bucket_of(key: str) -> Column:
+    """The bucket of a row by its key column."""
     return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
 
 
-def _missing(spark: SparkSession, path: str) -> bool:
+def missing(spark: SparkSession, path: str) -> bool:
+    """Whether no table stands at ``path`` yet."""
     try:
         spark.read.parquet(path)
     except AnalysisException:
@@ -31,28 +33,29 @@ def _missing(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def _write(rows: DataFrame, key: str, path: str) -> None:
-    bucketed = rows.withColumn("bucket", _bucket(key)).repartition("bucket")
+def write_buckets(rows: DataFrame, key: str, path: str) -> None:
+    """Replace the buckets that ``rows`` fall into; all other buckets stay."""
+    bucketed = rows.withColumn("bucket", bucket_of(key)).repartition("bucket")
     bucketed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
 
 
-def _merge(batch: DataFrame, key: str, path: str, apply: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+def merge_buckets(batch: DataFrame, key: str, path: str, apply: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
     """Rewrite the buckets that ``batch`` touches with ``apply(stored rows, batch)``."""
-    touched = [row.bucket for row in batch.select(_bucket(key).alias("bucket")).distinct().collect()]
+    touched = [row.bucket for row in batch.select(bucket_of(key).alias("bucket")).distinct().collect()]
     if touched:
         stored = batch.sparkSession.read.parquet(path).where(F.col("bucket").isin(touched)).drop("bucket")
-        _write(apply(stored, batch), key, path)
+        write_buckets(apply(stored, batch), key, path)
 
 
 def create_journal(journal: DataFrame, path: str) -> None:
     """Start the journal table from ``journal``, once per doc_no, unless it exists."""
-    if _missing(journal.sparkSession, path):
-        _write(uncompacted(journal), "doc_no", path)
+    if missing(journal.sparkSession, path):
+        write_buckets(uncompacted(journal), "doc_no", path)
 
 
 def merge_journal(changes: DataFrame, path: str) -> None:
     """Apply change records to the journal table; per doc_no the highest change_seq decides."""
-    _merge(changes, "doc_no", path, fold_changes)
+    merge_buckets(changes, "doc_no", path, fold_changes)
 
 
 def current_journal(spark: SparkSession, path: str) -> DataFrame:
@@ -62,9 +65,9 @@ def current_journal(spark: SparkSession, path: str) -> DataFrame:
 
 def create_invoices(invoices: DataFrame, path: str) -> None:
     """Start the invoice table from ``invoices``, once per invoice_no, unless it exists."""
-    if _missing(invoices.sparkSession, path):
+    if missing(invoices.sparkSession, path):
         order = F.lit(None).cast("struct<changed_at: timestamp_ntz, update_id: bigint>")
-        _write(invoices.dropDuplicates(["invoice_no"]).withColumn("updated", order), "invoice_no", path)
+        write_buckets(invoices.dropDuplicates(["invoice_no"]).withColumn("updated", order), "invoice_no", path)
 
 
 def _changed_invoices(stored: DataFrame, updates: DataFrame) -> DataFrame:
@@ -80,7 +83,7 @@ def _changed_invoices(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
 def merge_invoices(updates: DataFrame, path: str) -> None:
     """Apply status updates to the invoice table; the latest stamp, then the greatest update_id, decides."""
-    _merge(updates, "invoice_no", path, _changed_invoices)
+    merge_buckets(updates, "invoice_no", path, _changed_invoices)
 
 
 def current_invoices(spark: SparkSession, path: str) -> DataFrame:
@@ -99,7 +102,7 @@ def append_new_lines(lines: DataFrame, batch_id: int, path: str) -> None:
     if not months:
         return
     spark = lines.sparkSession
-    if not _missing(spark, path):
+    if not missing(spark, path):
         earlier = spark.read.parquet(path).where((F.col("batch") < batch_id) & F.col("post_month").isin(months))
         dated = dated.join(earlier.select("doc_no"), "doc_no", "left_anti")
     dated.select(*JOURNAL_COLUMNS, "post_month").write.mode("overwrite").partitionBy("post_month").parquet(

@@ -12,6 +12,7 @@ from closebook.streaming import jobs as stream_jobs
 TABLES = ["gl_postings", "ar_invoices", "gl_accounts", "gl_changes", "ar_status_updates", "ar_payments", "fx_rates"]
 
 EXPECTED = {
+    'cash_application_stream': 'invoice_no string, profit_centre string, invoice_amt decimal(18,2), status string, paid_total decimal(28,2), open_amt decimal(29,2), status_conflict boolean',
     'collection_timing': 'profit_centre string, invoice_count bigint, settled_count bigint, late_count bigint, avg_days_to_pay double',
     'group_currency_close': 'fiscal_year int, period string, month_num int, total_revenue decimal(28,2), total_expense decimal(28,2), net_profit decimal(28,2), margin_pct double, unconverted_lines bigint',
     'period_restatement': 'fiscal_year int, period string, month_num int, revenue_before decimal(28,2), revenue_after decimal(28,2), expense_before decimal(28,2), expense_after decimal(28,2), net_before decimal(28,2), net_after decimal(28,2), lines_in bigint, lines_out bigint, restated boolean',

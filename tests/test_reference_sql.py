@@ -17,8 +17,8 @@ from closebook.operators import charts, enrich, filters, kpis, ledger, merge, or
 from closebook.operators import receivables, reconcile, restate, trend
 from closebook.plans import close, jobs, refresh
 from closebook.sources import ingest
+from closebook.streaming import cash, late
 from closebook.streaming import jobs as stream_jobs
-from closebook.streaming import late
 
 TABLES = ["gl_postings", "ar_invoices", "gl_accounts", "gl_changes", "ar_status_updates", "ar_payments", "fx_rates"]
 SQL_MODULES = [charts, enrich, filters, kpis, ledger, merge, ordering, payments, receivables, reconcile, restate, trend,
@@ -31,6 +31,7 @@ STREAM_SQL = {
     "cost_centre_expense_stream": ledger.COST_CENTRE_EXPENSES_SQL,
     "doc_type_distribution_stream": ledger.DOC_TYPE_DISTRIBUTION_SQL,
     "late_postings": late.LATE_POSTINGS_SQL,
+    "cash_application_stream": cash.CASH_APPLICATION_SQL,
     "journal_change_stream": merge.JOURNAL_CHANGE_MERGE_SQL,
     "invoice_status_stream": merge.INVOICE_STATUS_MERGE_SQL,
     "pnl_trend_stream": trend.PNL_TREND_SQL,
