@@ -16,7 +16,7 @@ from closebook.functions.accounts import DEFAULT_REVENUE_PREFIX, is_expense_acco
 from closebook.functions.labels import count_label, money_label, percent_label
 from closebook.functions.numeric import ratio_pct
 from closebook.operators.receivables import receivables_by_centre
-from closebook.operators.summary import summary_rows
+from closebook.operators.summary import part_of, summary_rows
 from closebook.sources.schemas import MONEY_SUM
 
 KPI_COLUMNS = [
@@ -26,7 +26,7 @@ KPI_COLUMNS = [
 
 
 def _journal_figures(summary: DataFrame, revenue_prefix: str) -> DataFrame:
-    per_centre = summary.groupBy("cost_centre").agg(
+    per_centre = part_of(summary, "cost_centre").groupBy("cost_centre").agg(
         F.sum(F.when(is_revenue_account("gl_account", revenue_prefix), F.col("amount_sum"))).alias("revenue"),
         F.sum(F.when(is_expense_account("gl_account", revenue_prefix), F.col("abs_sum"))).alias("expense"),
         F.sum("line_count").alias("lines"),

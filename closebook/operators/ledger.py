@@ -21,7 +21,7 @@ from closebook.functions.labels import doc_type_label
 from closebook.functions.numeric import mean_of
 from closebook.functions.order import report_order
 from closebook.operators.lookup import lookup_join
-from closebook.operators.summary import summary_rows
+from closebook.operators.summary import part_of, summary_rows
 from closebook.sources.schemas import MONEY_SUM
 
 
@@ -55,7 +55,7 @@ def period_measures_of(summary: DataFrame, revenue_prefix: str = DEFAULT_REVENUE
     group with null keys.
     """
     return (
-        summary.groupBy("fiscal_year", "month_num")
+        part_of(summary, "period").groupBy("fiscal_year", "month_num")
         .agg(
             _zero_if_none(F.sum(_revenue(revenue_prefix))).alias("total_revenue"),
             _zero_if_none(F.sum(_expense(revenue_prefix))).alias("total_expense"),
@@ -87,7 +87,7 @@ def pnl_by_period(journal: DataFrame, revenue_prefix: str = DEFAULT_REVENUE_PREF
 
 def account_balances_of(summary: DataFrame) -> DataFrame:
     """Balance, posting count and mean absolute posting per account code as stored, unordered."""
-    return summary.groupBy("gl_account").agg(
+    return part_of(summary, "account").groupBy("gl_account").agg(
         _money(F.sum("amount_sum")).alias("balance"),
         F.sum("line_count").cast("long").alias("posting_count"),
         mean_of(F.sum("abs_sum"), F.sum("amount_count")).alias("avg_posting_amt"),
@@ -125,7 +125,7 @@ def cost_centre_expenses_of(summary: DataFrame, revenue_prefix: str = DEFAULT_RE
     smaller code.
     """
     return (
-        summary.groupBy("cost_centre")
+        part_of(summary, "cost_centre").groupBy("cost_centre")
         .agg(
             _money(F.sum(_expense(revenue_prefix))).alias("total_expense"),
             _zero_if_none(F.sum(_expense(revenue_prefix, "line_count"))).cast("long").alias("posting_count"),
@@ -167,7 +167,7 @@ def profit_centre_pnl_of(summary: DataFrame, revenue_prefix: str = DEFAULT_REVEN
     Net is the signed sum of every line and need not equal revenue - expense.
     """
     return (
-        summary.groupBy("profit_centre")
+        part_of(summary, "profit_centre").groupBy("profit_centre")
         .agg(
             _zero_if_none(F.sum(_revenue(revenue_prefix))).alias("revenue"),
             _zero_if_none(F.sum(_expense(revenue_prefix))).alias("expense"),
@@ -187,7 +187,7 @@ def profit_centre_pnl(journal: DataFrame, revenue_prefix: str = DEFAULT_REVENUE_
 def doc_type_distribution_of(summary: DataFrame) -> DataFrame:
     """Line count and absolute volume per document type as stored, most frequent first."""
     return (
-        summary.groupBy("doc_type")
+        part_of(summary, "doc_type").groupBy("doc_type")
         .agg(
             F.sum("line_count").cast("long").alias("doc_count"),
             _money(F.sum("abs_sum")).alias("total_amount"),
@@ -247,7 +247,9 @@ def expense_matrix_of(
     are computed in one aggregate, that small result is checkpointed and the
     counts decide which month columns to keep.
     """
-    expense_rows = summary.filter(is_expense_account("gl_account", revenue_prefix) & F.col("month_num").isNotNull())
+    expense_rows = part_of(summary, "cost_centre_month").filter(
+        is_expense_account("gl_account", revenue_prefix) & F.col("month_num").isNotNull()
+    )
     measures = []
     for m in range(1, 13):
         in_month = F.col("month_num") == m

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.operators import kpis, ledger, receivables
-from closebook.operators.summary import ledger_summary
+from closebook.operators.summary import REPORT_PARTS, ledger_summary
 
 TOTAL = "decimal(38,2)"
 
@@ -31,7 +31,7 @@ def close_reconciliation(journal: DataFrame, invoices: DataFrame, as_of: dt.date
     journal is summarised and the invoices aggregated per centre once; every
     report side derives from those two small results.
     """
-    summary = ledger_summary(journal).checkpoint(eager=True)
+    summary = ledger_summary(journal, (*REPORT_PARTS, "cost_centre_month")).checkpoint(eager=True)
     by_centre = receivables.receivables_by_centre(invoices, as_of).checkpoint(eager=True)
     periods = ledger.period_measures_of(summary)
     bucket_total = (

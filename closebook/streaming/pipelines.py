@@ -3,7 +3,7 @@
 Each ``start_*`` function starts a streaming query and returns it; the caller
 decides the trigger (``available_now=True`` drains what has arrived and
 stops, otherwise it runs every ``interval``). Live reports keep the ledger
-summary (one row per report key combination) in streaming state and derive
+summary (a few rows per report row) in streaming state and derive
 the report from its complete result after each batch.
 """
 
@@ -157,9 +157,8 @@ def start_live_close(
 
     One query reads the arriving lines once and keeps one ledger summary in
     state; after each batch every report is derived from the complete summary
-    and overwrites ``<out_dir>/<report name>``. The batch result has one row
-    per report key combination, so it is cached while the report writes run
-    side by side.
+    and overwrites ``<out_dir>/<report name>``. The batch result is about as
+    large as the reports, so it is cached while their writes run side by side.
     Replaying a batch rewrites the same tables.
     """
     reports = LIVE_REPORTS if reports is None else reports
