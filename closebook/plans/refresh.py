@@ -42,12 +42,15 @@ def touched_periods(journal: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def source_marks(journal: DataFrame) -> DataFrame:
-    """A mark per calendar month that changes when lines come, go or change in it."""
-    content = F.xxhash64("doc_no", "gl_account", "amount_lc")
+    """A mark per calendar month that changes when lines come, go or change in it.
+
+    Line hashes are added up, so lines that are stored twice do not cancel out.
+    """
+    content = F.xxhash64("doc_no", "gl_account", "amount_lc").cast("decimal(28,0)")
     return (
         _period_keys(journal.withColumn("mark", content), "mark")
         .groupBy(*PERIOD_KEYS)
-        .agg(F.count("*").alias("lines"), F.bit_xor("mark").alias("mark"))
+        .agg(F.count("*").alias("lines"), F.sum("mark").alias("mark"))
     )
 
 

@@ -98,3 +98,13 @@ def test_refresh_sees_lines_that_arrive_outside_the_feed(spark, tmp_path):
         result = refresh.refresh_pnl_product(spark, journal, changes, f"{tmp_path}/j", f"{tmp_path}/p")
         full = trend.pnl_trend(merge.apply_journal_changes(journal, changes))
         assert [tuple(r) for r in result.collect()] == [tuple(r) for r in full.collect()]
+
+
+def test_refresh_sees_a_correction_of_a_line_stored_twice(spark, tmp_path):
+    changes = spark.createDataFrame([_change(1, "U", "A", "5.00")], schemas.JOURNAL_CHANGES)
+    for amount in ("7.00", "9.00"):
+        twice = [journal_row("B", "2019-03-05", "400000", "CC_A", "PC_A", amount, "SA")] * 2
+        first = journal_row("A", "2024-01-05", "400000", "CC_A", "PC_A", "100.00", "SA")
+        journal = spark.createDataFrame([first, *twice], schemas.JOURNAL)
+        result = refresh.refresh_pnl_product(spark, journal, changes, f"{tmp_path}/j", f"{tmp_path}/p")
+        assert [r.total_revenue for r in result.collect()] == [D(amount), D("5.00")]
