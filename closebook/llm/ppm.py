@@ -1,14 +1,17 @@
-"""Text probability by partial matching (PPM) with a pretrained byte-context trie.
-
-The trie holds how often each byte followed each context of up to ORDER bytes
-in the training texts. A byte is predicted from the longest known context; if
-it never followed there, an escape leads to the next shorter context, where the
-bytes already ruled out are excluded. After the shortest context every byte
-left is equally likely. The escape probability is that of method C: distinct
-followers over followers plus distinct followers.
-
-The trie is fixed once trained, so the probability of every byte after every
-context is worked out once, and scoring a text is a few table look-ups per byte.
+"""Text probability by partial matching (PPM) with all byte contexts of the training texts.
+
+The model is how often each byte followed each context of up to ORDER bytes. A
+byte is predicted from the longest known context; if it never followed there,
+an escape leads to the next shorter context, where the bytes already ruled out
+are excluded. After the shortest context every byte left is equally likely. The
+escape probability is that of method C: distinct followers over followers plus
+distinct followers.
+
+A byte and the ORDER bytes before it are one number, a gram. Its lowest bytes
+are the same byte after a shorter context. Only followers that were seen are
+stored. The probability of each distinct gram of the texts to score is worked
+out once on Spark, whatever the size of the model. Tasks look up the most
+frequent grams in a table of fixed size; the others are left to a join.
 """
 
 from __future__ import annotations
@@ -24,11 +27,10 @@ from closebook.llm.storage import cut_lineage
 from closebook.llm.words import tally, text_buffer
 
 ORDER = 4
-# A context has to occur total**0.8 / CONTEXTS times in the training bytes. The trie
-# so grows with the corpus, yet slowly enough to fit into every scoring task: it has
-# at most ORDER * CONTEXTS * total**0.2 contexts, and all of those of a small corpus.
-CONTEXTS = 1000
 EDGE = 0xFF  # before and after every text; never part of UTF-8
+GROUP_GRAMS = 100_000
+SLOT_BITS = 22
+_NO_GRAM = np.uint64(2**64 - 1)
 
 
 def _with_edges(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -49,86 +51,110 @@ def _with_edges(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return padded, predicted, first
 
 
-def _grams(rows: pa.RecordBatch) -> np.ndarray:
-    """Every predicted byte with the ORDER bytes before it, as one number."""
-    padded, predicted, _ = _with_edges(rows["text"])
+def text_grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The grams of all texts and where each text's begin."""
+    padded, predicted, first = _with_edges(column)
     grams = np.zeros(len(predicted), np.uint64)
     for back in range(ORDER, -1, -1):
         grams = (grams << np.uint64(8)) | padded[predicted - back]
-    return grams
+    return grams, first
 
 
-@dataclass
-class ContextTrie:
-    """Contexts numbered by length; 0 is the empty one."""
-
-    child: np.ndarray  # context and the byte before it -> longer context, or itself if that is unknown
-    level: np.ndarray  # number of the first context of each length
-    log10: np.ndarray  # context and next byte -> log10 probability
-
-    def score(self, column: pa.Array) -> np.ndarray:
-        """log10 probability of each whole text, its end included."""
-        padded, predicted, first = _with_edges(column)
-        context = np.zeros(len(predicted), np.int32)
-        for back in range(1, ORDER + 1):
-            longer = self.child[context * 256 + padded[predicted - back]]
-            context = np.where(context >= self.level[back - 1], longer, context) if back > 1 else longer
-        return np.add.reduceat(self.log10[context * 256 + padded[predicted]], first[:-1], dtype=np.float64)
-
-
-def _probabilities(counts: np.ndarray, parent: np.ndarray) -> np.ndarray:
-    """Probability of every byte after every context, with escapes and exclusion."""
-    current = np.arange(len(counts))
-    excluded = np.zeros(counts.shape, bool)
-    escape = np.ones((len(counts), 1))
-    result = np.zeros(counts.shape)
-    active = np.ones((len(counts), 1), bool)
-    for _ in range(ORDER + 1):
-        here = np.where(excluded | ~active, 0, counts[current])
-        followers, distinct = here.sum(axis=1, keepdims=True), (here > 0).sum(axis=1, keepdims=True)
-        total = np.maximum(followers + distinct, 1)
-        result += escape * here / total
-        escape = np.where(followers > 0, escape * distinct / total, escape)
-        excluded |= here > 0
-        active &= current[:, None] > 0
-        current = parent[current]
-    left = ~excluded
-    return result + escape * left / np.maximum(left.sum(axis=1, keepdims=True), 1)
-
-
-def train_trie(texts: DataFrame, contexts: int = CONTEXTS) -> ContextTrie:
-    """Count all bytes of ``text`` in context and build the trie.
-
-    Null texts count as empty. Without any text every byte is equally likely.
+def probabilities(grams: np.ndarray, counts: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Probability of the last byte of each distinct gram after the bytes before it.
+
+    ``counts`` is how often each gram occurs in training, 0 included. ``grams``
+    has to hold every training gram whose last two context bytes are those of
+    any gram in it. ``pairs`` counts all training bytes by the byte before.
     """
-    grams = tally(texts.select("text"), _grams)
-    context = F.shiftright("value", 8)
-    levels = [
-        F.struct(F.lit(size).alias("size"), context.bitwiseAND(F.lit((1 << 8 * size) - 1)).alias("context"))
-        for size in range(ORDER + 1)
+    before, byte = (grams >> 8) & 255, grams & 255
+    singles = pairs.sum(axis=0)
+    seen = [singles[byte], pairs[before, byte]]  # of the byte after each context length
+    # Per context length: followers, distinct followers, and followers of the next shorter context among those bytes.
+    sums = [
+        (np.full(len(grams), singles.sum()), np.full(len(grams), (singles > 0).sum()), np.zeros(len(grams))),
+        (pairs.sum(axis=1)[before], (pairs > 0).sum(axis=1)[before], ((pairs > 0) @ singles)[before]),
     ]
-    followed = cut_lineage(
-        grams.select(F.explode(F.array(*levels)).alias("at"), F.col("value").bitwiseAND(F.lit(255)).alias("byte"), "n")
-        .groupBy("at.size", "at.context", "byte")
-        .agg(F.sum("n").alias("n"))
+    for length in range(2, ORDER + 1):
+        followers, one, row = np.unique(grams & ((1 << 8 * (length + 1)) - 1), return_index=True, return_inverse=True)
+        found = np.bincount(row, weights=counts)
+        context = np.unique(followers >> 8, return_inverse=True)[1]
+        known = found > 0
+        sums.append(
+            tuple(np.bincount(context, weights=w)[context][row] for w in (found, known, known * seen[-1][one]))
+        )
+        seen.append(found[row])
+    result, escape, open_ = np.zeros(len(grams)), np.ones(len(grams)), np.ones(len(grams), bool)
+    ruled_out = distinct_out = 0
+    for here, (followers, distinct, shorter) in zip(reversed(seen), reversed(sums)):
+        left, kinds = followers - ruled_out, distinct - distinct_out
+        total = np.maximum(left + kinds, 1)
+        hit = open_ & (here > 0)
+        result[hit] = (escape * here / total)[hit]
+        open_ &= ~hit
+        escape = np.where(left > 0, escape * kinds / total, escape)
+        ruled_out, distinct_out = shorter, distinct
+    return np.where(open_, escape / np.maximum(256 - distinct_out, 1), result)
+
+
+def _slot(grams: np.ndarray, bits: int) -> np.ndarray:
+    return (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)
+
+
+def gram_scores(documents: DataFrame, training: DataFrame) -> DataFrame:
+    """log10 probability of each distinct gram in the ``text`` of ``documents``.
+
+    Returns ``value`` (the gram), ``n`` (how often the documents have it),
+    ``slot`` and ``log10``. Null texts count as empty. Without any training text
+    every byte is equally likely.
+    """
+    learned, asked = (tally(rows.select("text"), lambda part: text_grams(part["text"])[0]) for rows in (training, documents))
+    none = F.lit(0).cast("long")
+    grams = cut_lineage(
+        learned.select("value", F.col("n").alias("seen"), none.alias("n"))
+        .union(asked.select("value", none, "n"))
+        .groupBy("value")
+        .agg(F.sum("seen").alias("seen"), F.sum("n").alias("n"))
     )
-    least = (followed.where("size = 0").agg(F.sum("n")).first()[0] or 0) ** 0.8 / contexts
-    common = followed.groupBy("size", "context").agg(F.sum("n").alias("total")).where(F.col("total") >= least)
-    rows = followed.join(common, ["size", "context"]).select("size", "context", "byte", "n").toArrow()
-    return _build(*(rows[name].to_numpy() for name in ("size", "context", "byte", "n")))
-
-
-def _build(size: np.ndarray, context: np.ndarray, byte: np.ndarray, n: np.ndarray) -> ContextTrie:
-    keys, row = np.unique(np.append(size.astype(np.int64) << 40 | context, 0), return_inverse=True)
-    counts = np.zeros((len(keys), 256))
-    np.add.at(counts, (row[:-1], byte), n)
-    sizes, contexts = keys >> 40, keys & ((1 << 40) - 1)
-    # The shorter context of a known one is at least as common, so it is known too.
-    shorter = np.maximum(sizes - 1, 0)
-    parent = np.searchsorted(keys, shorter << 40 | contexts & ((1 << 8 * shorter) - 1))
-    child = np.repeat(np.arange(len(keys), dtype=np.int32), 256)
-    longer = np.flatnonzero(sizes > 0)
-    child[parent[longer] * 256 + (contexts[longer] >> 8 * shorter[longer])] = longer
-    log10 = np.log10(np.maximum(_probabilities(counts, parent), 1e-300)).astype(np.float32)
-    return ContextTrie(child, np.searchsorted(sizes, np.arange(ORDER + 1)), log10.ravel())
+    pairs = np.zeros(1 << 16)
+    last_two = grams.groupBy(F.col("value").bitwiseAND(F.lit(0xFFFF)).alias("pair")).agg(F.sum("seen").alias("n")).toArrow()
+    pairs[last_two["pair"].to_numpy()] = last_two["n"].to_numpy()
+    pairs, bits = pairs.reshape(256, 256), SLOT_BITS
 
+    def score(group: pa.Table) -> pa.Table:
+        value = group["value"].to_numpy()
+        log10 = np.log10(probabilities(value, group["seen"].to_numpy(), pairs)).astype(np.float32)
+        slot = _slot(value.view(np.uint64), bits).astype(np.int32)
+        scored = pa.table({"value": value, "n": group["n"], "slot": slot, "log10": log10})
+        return scored.filter(pa.array(group["n"].to_numpy() > 0))
+
+    groups = grams.count() // GROUP_GRAMS + 1
+    context = F.shiftright("value", 8).bitwiseAND(F.lit(0xFFFF))
+    dealt = grams.withColumn("gram_group", F.pmod(F.xxhash64(context), F.lit(groups)))
+    return cut_lineage(dealt.groupBy("gram_group").applyInArrow(score, "value long, n long, slot int, log10 float"))
+
+
+@dataclass
+class GramTable:
+    """The most frequent gram of each slot with its log10 probability."""
+
+    grams: np.ndarray
+    log10: np.ndarray
+
+    def score(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Sum over the grams of each text that are in the table; the other grams and where each text's begin."""
+        grams, first = text_grams(column)
+        slot = _slot(grams, len(self.grams).bit_length() - 1)
+        found = self.grams[slot] == grams
+        known = np.add.reduceat(np.where(found, self.log10[slot], 0), first[:-1], dtype=np.float64)
+        return known, grams[~found], np.append(0, np.cumsum(~found))[first]
+
+
+def frequent_grams(scores: DataFrame) -> GramTable:
+    """The table for scoring tasks; at most one gram per slot reaches the driver."""
+    best = scores.groupBy("slot").agg(F.max_by(F.struct("value", "log10"), F.struct("n", "value")).alias("best"))
+    rows = best.select("slot", "best.value", "best.log10").toArrow()
+    table = GramTable(np.full(1 << SLOT_BITS, _NO_GRAM), np.zeros(1 << SLOT_BITS, np.float32))
+    table.grams[rows["slot"].to_numpy()] = rows["value"].to_numpy().view(np.uint64)
+    table.log10[rows["slot"].to_numpy()] = rows["log10"].to_numpy()
+    return table

@@ -11,8 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from closebook.llm import language, language_model, quality
-from closebook.llm.ppm import train_trie
+from closebook.llm import language, language_model, ppm, quality
 from tests.llm.conftest import sentence
 
 
@@ -64,14 +63,64 @@ def test_word_score_and_counts(documents, texts, monkeypatch, no_documents):
     assert language_model.score_documents(no_documents, no_documents).count() == 0
 
 
-def test_probabilities_add_up_and_prefer_known_text(spark):
-    trie = train_trie(spark.createDataFrame([(sentence(5, 400),), (None,)], "text string"))
-    assert np.allclose((10.0 ** trie.log10.reshape(-1, 256)).sum(axis=1), 1, atol=1e-3)
-    seen, other, empty = trie.score(pa.array([sentence(5, 40), "ZQXJ 0123 " * 20, ""]))
-    assert seen / len(sentence(5, 40)) > other / 200 and empty < 0
+def followers(texts) -> dict[bytes, collections.Counter]:
+    """How often each byte followed each context of up to four bytes, in plain Python."""
+    found = collections.defaultdict(collections.Counter)
+    for text in texts:
+        data = b"\xff" * 4 + (text or "").encode() + b"\xff"
+        for at in range(4, len(data)):
+            for size in range(5):
+                found[data[at - size : at]][data[at]] += 1
+    return found
+
+
+def byte_probability(found, context: bytes, byte: int) -> float:
+    escape, excluded = 1.0, set()
+    for size in range(4, -1, -1):
+        here = {b: n for b, n in found.get(context[4 - size :], {}).items() if b not in excluded}
+        if here:
+            total = sum(here.values()) + len(here)
+            if byte in here:
+                return escape * here[byte] / total
+            escape *= len(here) / total
+            excluded |= set(here)
+    return escape / (256 - len(excluded))
+
+
+@pytest.mark.parametrize("slot_bits", [22, 6])
+def test_score_uses_every_context(spark, monkeypatch, slot_bits):
+    """Contexts seen once count too, whether a task has them at hand or they go through the join."""
+    monkeypatch.setattr(ppm, "SLOT_BITS", slot_bits)
+    monkeypatch.setattr(ppm, "GROUP_GRAMS", 500)
+    known = [sentence(seed, 400) for seed in range(8)] + [None, "É é ÉCOLE école"]
+    texts = [*known, sentence(50, 60), "ZQXJ 0123 " * 20, "", "école"]
+    rows = spark.createDataFrame([(i // 2, t) for i, t in enumerate(texts)], "doc_id long, text string")  # ids repeat
+    training = spark.createDataFrame([(t,) for t in known], "text string")
+    found, expected = followers(known), []
+    for i, text in enumerate(texts):
+        data = b"\xff" * 4 + (text or "").encode() + b"\xff"
+        logs = [math.log10(byte_probability(found, data[at - 4 : at], data[at])) for at in range(4, len(data))]
+        expected.append((i // 2, sum(logs)))
+    got = [(r.doc_id, r.score) for r in language_model.score_documents(rows, training).collect()]
+    assert [i for i, _ in sorted(got)] == [i for i, _ in sorted(expected)]
+    assert [x for _, x in sorted(got)] == pytest.approx([x for _, x in sorted(expected)], rel=1e-5)
 
 
-def test_trie_grows_with_the_corpus(corpus):
+def test_probabilities_add_up_and_prefer_known_text(spark):
+    training = spark.createDataFrame([(sentence(5, 400),), (None,)], "text string")
+    seen, n = np.unique(ppm.text_grams(pa.array([sentence(5, 400), None]))[0].view(np.int64), return_counts=True)
+    pairs = np.zeros((256, 256))
+    np.add.at(pairs, ((seen >> 8) & 255, seen & 255), n)
+    every = (np.unique(seen >> 8)[:, None] << 8 | np.arange(256)).ravel()
+    counts = np.zeros(len(every))
+    counts[np.searchsorted(every, seen)] = n
+    assert np.allclose(ppm.probabilities(every, counts, pairs).reshape(-1, 256).sum(axis=1), 1, atol=1e-3)
+    texts = spark.createDataFrame([(1, sentence(5, 40)), (2, "ZQXJ 0123 " * 20), (3, "")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in language_model.score_documents(texts, training).collect()}
+    assert score[1] / len(sentence(5, 40)) > score[2] / 200 and score[3] < 0
+
+
+def test_model_grows_with_the_corpus(corpus):
     texts, _ = corpus
-    tenth, whole = (train_trie(rows) for rows in (texts.where("doc_id % 10 = 0"), texts))
-    assert len(whole.child) > 1.2 * len(tenth.child)
+    tenth, whole = (ppm.gram_scores(rows, rows) for rows in (texts.where("doc_id % 10 = 0"), texts))
+    assert whole.count() > 1.2 * tenth.count()
