@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.llm import decontaminate, exact_duplicates, near_duplicates, packing, quality
@@ -19,8 +19,33 @@ from closebook.llm.jobs import ACCEPTED_QUALITY, tokenizer_path
 from closebook.session import shared_dir
 
 
-def _only(documents: DataFrame, kept: DataFrame) -> DataFrame:
-    return documents.join(kept.select("doc_id"), "doc_id", "left_semi").select(*documents.columns)
+ROW_KEY = "closebook_row_key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Add a key that only rows with the same ``doc_id`` and ``text`` share; either may be null.
+
+    It is a 64-bit hash, so two different rows agree with a probability of about 2**-64.
+    """
+    missing = [F.col(name).isNull() for name in ("doc_id", "text")]
+    return docs.withColumn(ROW_KEY, F.xxhash64("doc_id", "text", *missing))
+
+
+def _by_key(keyed: DataFrame) -> DataFrame:
+    """The rows as the operators read them, with the key in place of ``doc_id``."""
+    return keyed.select(F.col(ROW_KEY).alias("doc_id"), "text")
+
+
+def _one_of_each(docs: DataFrame, groups: DataFrame, choice: Column) -> DataFrame:
+    """One row of each group; ``groups`` has the ``group`` of every key (as ``doc_id``), ``choice`` picks a key."""
+    keyed = _keyed(docs)
+    members = groups.select(F.col("doc_id").alias(ROW_KEY), "group").distinct()
+    kept = (
+        members.join(keyed.select(ROW_KEY, "doc_id").distinct(), ROW_KEY)
+        .groupBy("group")
+        .agg(choice.alias(ROW_KEY))
+    )
+    return keyed.dropDuplicates([ROW_KEY]).join(kept, ROW_KEY, "left_semi").select(*docs.columns)
 
 
 def accept_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,19 +55,25 @@ def accept_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group with the same text."""
-    return _only(docs, exact_duplicates.duplicate_groups(docs).where("kept"))
+    """One document of each group with the same text: that with the largest ``doc_id``."""
+    groups = exact_duplicates.duplicate_groups(_by_key(_keyed(docs)))
+    largest = F.max_by(ROW_KEY, F.struct("doc_id", ROW_KEY))  # a null id is the smallest
+    return _one_of_each(docs, groups.withColumnRenamed("text_sha256", "group"), largest)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return _only(docs, near_duplicates.near_duplicate_groups(docs).where("kept"))
+    """One document of each group of near copies: that with the smallest ``doc_id``."""
+    groups = near_duplicates.near_duplicate_groups(_by_key(_keyed(docs)))
+    smallest = F.min_by(ROW_KEY, F.struct(F.col("doc_id").isNull(), "doc_id", ROW_KEY))
+    return _one_of_each(docs, groups.withColumnRenamed("component_id", "group"), smallest)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any passage of the benchmark in ``sf_dir``."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return _only(docs, decontaminate.benchmark_overlap(docs, benchmark).where("not contaminated"))
+    keyed = _keyed(docs)
+    clean = decontaminate.benchmark_overlap(_by_key(keyed), benchmark).where("not contaminated")
+    return keyed.join(clean.select(F.col("doc_id").alias(ROW_KEY)), ROW_KEY, "left_semi").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
