@@ -14,14 +14,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard as zstd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from closebook.llm.storage import cut_lineage
 from closebook.llm.words import text_buffer, text_slices
 
 SAMPLE_TEXTS = 2000
-SAMPLE_CHARS = 20_000
-DICTIONARY_TEXT_BYTES = 4000
+SLICES = 4  # of a text that a dictionary learns from
+SLICE_CHARS = 1000
 DICTIONARY_BYTES = 200_000
 LEVEL = 3
 
@@ -63,40 +64,63 @@ def _fit_logistic(features: np.ndarray, target: np.ndarray, share: np.ndarray) -
     return weights / scale
 
 
+def _slices() -> Column:
+    """The whole ``text`` if it is short, else slices from its beginning to its end at equal distances."""
+    last = F.char_length("text") - SLICE_CHARS
+    spread = [
+        F.substring("text", F.floor(last * i / (SLICES - 1)).cast("int") + 1, F.lit(SLICE_CHARS)) for i in range(SLICES)
+    ]
+    return F.when(last < (SLICES - 1) * SLICE_CHARS, F.array("text")).otherwise(F.array(*spread))
+
+
 def learn_quality(labelled: DataFrame, texts: DataFrame, sample: int = SAMPLE_TEXTS) -> QualityModel | None:
     """Fit the model on ``labelled`` (``doc_id``, ``quality`` 1 or 0) and the documents' ``text``.
 
     Uses at most ``2 * sample`` labelled documents of each class, chosen by a
-    hash of their id, and up to SAMPLE_CHARS characters of each: one half for
-    the dictionaries, the other for the curve, weighted by how common each label
-    is among all of ``labelled``. Returns None if a class has too few texts
-    to build a dictionary from.
+    hash of their id. One half is for the dictionaries, which learn from slices
+    spread evenly over each text; the other is for the curve, which is fitted on
+    whole texts, weighted by how common each label is among all of ``labelled``.
+    Returns None if a class has too few texts to build a dictionary from.
     """
-    labelled = labelled.where("doc_id is not null and quality in (0, 1)").select("doc_id", "quality")
+    labelled = labelled.where("doc_id is not null and quality in (0, 1)")
+    labelled = labelled.select("doc_id", F.col("quality").cast("int").alias("quality"))
     counts = {row["quality"]: row["count"] for row in labelled.groupBy("quality").count().collect()}
     order = F.xxhash64("doc_id")
     chosen = [labelled.where(F.col("quality") == q).orderBy(order, "doc_id").limit(2 * sample) for q in (0, 1)]
-    rows = (
-        texts.select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+    sampled = cut_lineage(
+        texts.select("doc_id", "text")
         .where("text != ''")
         .join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")  # at most 4 * sample short rows
-        .orderBy(order, "doc_id", "text")
-        .select("quality", "text")
+        .withColumn("place", F.row_number().over(Window.partitionBy("quality").orderBy(order, "doc_id", "text")))
+    )
+    slices = (
+        sampled.where("place % 2 = 1")
+        .orderBy("quality", "place")
+        .select("quality", F.explode(_slices()).alias("text"))
         .toArrow()
         .to_pylist()
     )
-    by_class = [[r["text"].encode() for r in rows if r["quality"] == q] for q in (0, 1)]
     try:
         bad, good = (
-            zstd.train_dictionary(DICTIONARY_BYTES, [t[:DICTIONARY_TEXT_BYTES] for t in c[::2]]).as_bytes()
-            for c in by_class
+            zstd.train_dictionary(DICTIONARY_BYTES, [r["text"].encode() for r in slices if r["quality"] == q]).as_bytes()
+            for q in (0, 1)
         )
     except zstd.ZstdError:
         return None
-    rest = [c[1::2] for c in by_class]
-    features = _features((t for c in rest for t in c), _compressor(good), _compressor(bad))
-    target = np.repeat([0.0, 1.0], [len(c) for c in rest])
-    share = np.repeat([counts[q] / len(c) for q, c in enumerate(rest)], [len(c) for c in rest])
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compressors = _compressor(good), _compressor(bad)
+        for batch in batches:
+            features = _features((text.encode() for text in batch["text"].to_pylist()), *compressors)
+            yield pa.RecordBatch.from_pydict(
+                {"quality": batch["quality"], "place": batch["place"], "features": pa.array(list(features), pa.list_(pa.float64()))}
+            )
+
+    curve = sampled.where("place % 2 = 0").mapInArrow(measure, "quality int, place int, features array<double>")
+    rows = curve.orderBy("quality", "place").toArrow()
+    target = rows["quality"].to_numpy()
+    share = np.array([counts[q] / (target == q).sum() for q in target])
+    features = np.array(rows["features"].to_pylist()).reshape(-1, 3)
     return QualityModel(good, bad, _fit_logistic(features, target, share / share.sum()))
 
 

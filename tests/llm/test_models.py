@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import math
 import os
+import random
 import re
 
 import numpy as np
@@ -48,6 +49,21 @@ def test_quality_of_unseen_texts(corpus, documents, no_documents):
     assert quality.score_quality(no_documents, model).count() == 0
 
 
+def test_quality_learns_from_all_parts_of_a_text(spark):
+    """Made-up texts that begin alike and differ only after 20,000 characters."""
+    source = random.Random(4)
+    alike, good, bad = (sentence(seed, 300).split() for seed in (20, 21, 22))
+    texts = [
+        (i, " ".join(source.choices(alike, k=4500) + source.choices(good if i % 2 else bad, k=4500)), i % 2)
+        for i in range(80)
+    ]
+    rows = spark.createDataFrame(texts, "doc_id long, text string, quality int")
+    model = quality.learn_quality(rows.where("doc_id < 60").select("doc_id", "quality"), rows)
+    scored = quality.score_quality(rows.where("doc_id >= 60"), model).collect()
+    assert min(r.quality_score for r in scored if r.quality) > 0.9
+    assert max(r.quality_score for r in scored if not r.quality) < 0.1
+
+
 def test_word_score_and_counts(documents, texts, monkeypatch, no_documents):
     monkeypatch.setattr(language_model, "COMMON_WORDS", 50)  # so that rare words go through the join
     training = documents.where("doc_id != 12")
