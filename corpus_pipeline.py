@@ -51,7 +51,10 @@ def _one_of_each(docs: DataFrame, groups: DataFrame, choice: Column) -> DataFram
 def accept_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose quality score reaches the threshold; the labels of ``sf_dir`` train the model."""
     model = quality.learn_quality(spark.read.parquet(f"{sf_dir}/labels.parquet"), docs)
-    return quality.score_quality(docs, model).where(F.col("quality_score") >= ACCEPTED_QUALITY).drop("quality_score")
+    own = "closebook_own_quality_score"  # keeps a column of the documents that is named like the score
+    scored = quality.score_quality(docs.withColumnRenamed("quality_score", own), model)
+    accepted = scored.where(F.col("quality_score") >= ACCEPTED_QUALITY).drop("quality_score")
+    return accepted.withColumnRenamed(own, "quality_score").select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

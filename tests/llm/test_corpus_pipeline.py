@@ -15,6 +15,7 @@ def tables(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("tables"))
     benchmark = spark.createDataFrame([("b", sentence(90, 40))], "item_id string, text string")
     benchmark.write.parquet(f"{folder}/benchmark.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
     return folder
 
 
@@ -38,3 +39,10 @@ def test_benchmark_text_goes_by_row(spark, tables):
     docs = spark.createDataFrame([(1, clean, "x"), (1, copied, "x"), (None, clean, "y"), (None, copied, "y")], SCHEMA)
     kept = corpus_pipeline.drop_benchmark_text(spark, docs, tables)
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, clean, "x"), (None, clean, "y")], key=str)
+
+
+def test_quality_stage_keeps_a_column_named_like_its_score(spark, tables):
+    docs = spark.createDataFrame([(1, 0.25, "some text"), (2, 0.5, None)], "doc_id long, quality_score double, text string")
+    kept = corpus_pipeline.accept_quality(spark, docs, tables)
+    assert kept.columns == docs.columns
+    assert [tuple(r) for r in kept.collect()] == [(1, 0.25, "some text")]
