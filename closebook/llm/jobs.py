@@ -1,8 +1,8 @@
 """Corpus jobs over a folder of tables, with their production settings.
 
 Each function takes the session and the folder that holds ``documents.parquet``,
-``labels.parquet``, ``benchmark.parquet``, ``pages.parquet`` and
-``conversations.parquet``, and covers its whole table. Models are trained on one
+``labels.parquet``, ``benchmark.parquet``, ``pages.parquet``, ``embeddings.parquet``
+and ``conversations.parquet``, and covers its whole table. Models are trained on one
 part of the documents, chosen by a hash of ``doc_id``, so the rest measures them.
 """
 
@@ -23,7 +23,10 @@ from closebook.llm import (
     near_duplicates,
     packing,
     quality,
+    set_join,
+    spelling,
     urls,
+    whitening,
 )
 
 ACCEPTED_QUALITY = 0.3
@@ -117,3 +120,21 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = packing.token_pieces(_table(spark, tables_dir, "documents"), tokenizer_path())
     checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack_pieces(checked)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable embedding along the 32 leading components, scaled to unit variance."""
+    return whitening.whiten(_table(spark, tables_dir, "embeddings")).select(
+        "vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error"
+    )
+
+
+def overlapping_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, the group whose word five-grams overlap by 80 % or more."""
+    return set_join.overlap_groups(_table(spark, tables_dir, "documents"))
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of the corpus with the spelling they probably stand for; misspellings are planted at a known rate."""
+    counts = spelling.word_counts(_table(spark, tables_dir, "documents"), typo_rate=spelling.TYPO_RATE)
+    return spelling.spelling_variants(counts.where(F.col("n") >= spelling.LEAST_COUNT))

@@ -140,7 +140,7 @@ def _links_of_lists(table: pa.Table, lists: np.ndarray) -> Iterator[pa.RecordBat
     yield pa.RecordBatch.from_pydict({"left": np.concatenate(left), "right": np.concatenate(right)})
 
 
-def _in_block_pairs(rows: DataFrame, group: str) -> DataFrame:
+def in_block_pairs(rows: DataFrame, group: str) -> DataFrame:
     """Give each row the block pairs (column ``pair``) in which its group is compared.
 
     Groups of up to BLOCK rows have one pair. Larger ones are cut into blocks
@@ -164,14 +164,10 @@ def _similar(sizes: np.ndarray, shared: np.ndarray) -> np.ndarray:
     return 100 * shared >= SIMILAR_PERCENT * union
 
 
-def exact_links(sets: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Forest links between sets of sufficient similarity, from exact intersection sizes."""
+def shared_counts(sets: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """How many values each pair of sets has in common, as a square matrix."""
     sizes = np.diff(first)
-    if len(sizes) == 2:
-        shared = len(np.intersect1d(sets[: first[1]], sets[first[1] :], assume_unique=True))
-        close = 100 * shared >= SIMILAR_PERCENT * (sizes.sum() - shared)
-        return (np.array([0]), np.array([1])) if close and sizes.min() else (np.zeros(0, int), np.zeros(0, int))
-    values, position, counts = np.unique(sets, return_inverse=True, return_counts=True)
+    _, position, counts = np.unique(sets, return_inverse=True, return_counts=True)
     common = counts > 1
     column = (np.cumsum(common) - 1)[position]
     row = np.repeat(np.arange(len(sizes)), sizes)
@@ -185,6 +181,17 @@ def exact_links(sets: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nda
         member = np.zeros((len(sizes), width), np.float32)
         member[row[part], column[part] - low] = 1
         shared += member @ member.T
+    return shared
+
+
+def exact_links(sets: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Forest links between sets of sufficient similarity, from exact intersection sizes."""
+    sizes = np.diff(first)
+    if len(sizes) == 2:
+        shared = len(np.intersect1d(sets[: first[1]], sets[first[1] :], assume_unique=True))
+        close = 100 * shared >= SIMILAR_PERCENT * (sizes.sum() - shared)
+        return (np.array([0]), np.array([1])) if close and sizes.min() else (np.zeros(0, int), np.zeros(0, int))
+    shared = shared_counts(sets, first)
     return forest(_similar(sizes.astype(np.float64), shared) & (sizes > 0)[:, None])
 
 
@@ -217,7 +224,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         F.explode("first.keys").alias("key"), F.col("first.doc_id").alias("doc_id"), F.col("first.signature").alias("signature")
     )
     candidates = (
-        _in_block_pairs(postings, "key")
+        in_block_pairs(postings, "key")
         .select("key", "pair", "doc_id", "signature")
         .repartition("key", "pair")
         .sortWithinPartitions("key", "pair")
@@ -226,7 +233,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     families = connected_components(candidates)
     families = families.union(families.select("component", "component").distinct()).toDF("doc_id", "family")
     links = (
-        _in_block_pairs(families, "family")
+        in_block_pairs(families, "family")
         .join(texts, "doc_id")
         .groupBy("family", "pair")
         .applyInArrow(_family_links, "left long, right long")

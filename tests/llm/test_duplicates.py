@@ -22,9 +22,9 @@ def shingles(text: str | None) -> set:
     return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
 
 
-def smallest_reachable(texts) -> dict[int, int]:
+def smallest_reachable(texts, percent: int = 75) -> dict[int, int]:
     sets = {i: shingles(t) for i, t in texts}
-    near = {i: [j for j in sets if sets[i] and 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])] for i in sets}
+    near = {i: [j for j in sets if sets[i] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j])] for i in sets}
     found = {}
     for start in sorted(sets):
         waiting = [start]
