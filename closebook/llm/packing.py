@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,56 +21,78 @@ from pyspark.sql.types import LongType, StructType
 from tokenizers import Tokenizer
 
 from closebook.llm.storage import cut_lineage
-from closebook.llm.words import text_buffer, text_slices
+from closebook.llm.words import NON_SPACE, Words, span_hashes, split, text_slices
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 GROUP_PIECES = 10_000
 WEIGHTS = (1.0, 1e-3, 1e-3)
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 1_500_000
+_CLOSING = np.isin(np.arange(256), list(b".,;:!?"))
+
+
+def _without_closing_signs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the words, with a sign that follows a letter as a word of its own, and each text's first word.
+
+    The tokenizer never joins a letter with the sign after it.
+    """
+    data, starts, ends = words.data, words.starts, words.ends
+    long = ends - starts > 2
+    before = np.where(long, ends - 2, 0)
+    plain = ((data[before] | 0x20) >= 0x61) & ((data[before] | 0x20) <= 0x7A)
+    accented = (data[before - 1] == 0xC3) & (data[before] != 0x97) & (data[before] != 0xB7)  # U+00C0 to U+00FF
+    closed = long & _CLOSING[data[ends - 1]] & (plain | accented)
+    own = np.arange(len(starts)) + np.cumsum(closed) - closed
+    new_starts, new_ends = np.empty((2, len(starts) + int(closed.sum())), np.int64)
+    new_starts[own], new_ends[own] = starts, ends - closed
+    new_starts[own[closed] + 1], new_ends[own[closed] + 1] = ends[closed] - 1, ends[closed]
+    return new_starts, new_ends, np.append(own, len(new_starts))[words.first]
 
 
 class _WordEncoder:
     """Token ids of texts, built from the ids of their words.
 
     The tokenizer never joins across white space, so a text's ids are its
-    words' ids in a row. Each distinct word is tokenised once per task
-    process; A-Z and a closing comma or full stop do not make a new word.
+    words' ids in a row. Words are told apart by a 64-bit hash that ignores the case of
+    A-Z. Each distinct word is tokenised once per task process, apart from a sign
+    that closes it. When the cache is full, the words that came last go,
+    since frequent ones come early.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.ids: dict[bytes, bytes] = {}
-
-    def _tokenise(self, words: list[bytes]) -> None:
-        encoded = self.tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
-        self.ids.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(words, encoded))
-
-    def _learn(self, words: set[bytes]) -> None:
-        stems = {}
-        for word in words:
-            # A special token is written with "<|" and must keep its case.
-            stem = word if b"<|" in word else word.lower()
-            end = b""
-            if stem[-1:] in (b",", b".") and stem[:-1].decode()[-1:].isalpha():
-                stem, end = stem[:-1], stem[-1:]
-            stems[word] = stem, end
-        self._tokenise(list({part for pair in stems.values() for part in pair if part and part not in self.ids}))
-        for word, (stem, end) in stems.items():
-            self.ids[word] = self.ids[stem] + (self.ids[end] if end else b"")
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
+        self.ids: dict[int, bytes] = {}
+
+    def _tokenise(self, texts: list[bytes]) -> list[bytes]:
+        encoded = self.tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
+        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
+
+    def encode(self, column: pa.Array) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
-        split = [text.split() for text in texts]
-        unknown = set().union(*split).difference(self.ids)
-        if unknown:
-            if len(self.ids) > _CACHED_WORDS:
-                self.ids.clear()
-                unknown = set().union(*split)
-            self._learn(unknown)
-        ids = self.ids
-        return [b"".join([ids[word] for word in words]) for words in split]
+        words = split(column, NON_SPACE)
+        starts, ends, first = _without_closing_signs(words)
+        keys, example, place = np.unique(span_hashes(words.data, starts, ends), return_index=True, return_inverse=True)
+        if len(self.ids) > _CACHED_WORDS:
+            self.ids = dict(islice(self.ids.items(), _CACHED_WORDS // 2))
+        found = [self.ids.get(key) for key in keys.tolist()]
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        bounds = zip(starts[example[missing]].tolist(), ends[example[missing]].tolist())
+        for i, ids in zip(missing, self._tokenise([words.data[a:b].tobytes() for a, b in bounds])):
+            found[i] = self.ids[int(keys[i])] = ids
+
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        lengths = sizes[place]
+        totals = np.concatenate([[0], np.cumsum(lengths)])
+        source = np.repeat((np.cumsum(sizes) - sizes)[place] - totals[:-1], lengths) + np.arange(totals[-1])
+        ids = np.frombuffer(b"".join(found), "<u4")[source].tobytes()
+        edges = (4 * totals[first]).tolist()
+        encoded = [ids[a:b] for a, b in zip(edges[:-1], edges[1:])]
+        if b"<|" in words.data.tobytes():  # special tokens are written so, keep their case and may hold anything
+            for row, text in enumerate(column.to_pylist()):
+                if text and "<|" in text:
+                    encoded[row] = self._tokenise([text.encode()])[0]
+        return encoded
 
 
 @lru_cache(maxsize=2)
@@ -93,11 +116,9 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, sequence_tokens: int
         encoder = _encoder(tokenizer_path)
         for batch in batches:
             for rows in text_slices(batch):
-                data, offsets = text_buffer(rows["text"])
-                encoded = encoder.encode([data[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])])
                 pieces = [
                     (doc, at // step, at // 4, ids[at : at + step])
-                    for doc, ids in zip(rows["doc_id"].to_pylist(), (e + closing for e in encoded))
+                    for doc, ids in zip(rows["doc_id"].to_pylist(), (ids + closing for ids in encoder.encode(rows["text"])))
                     for at in range(0, len(ids), step)
                 ]
                 doc, piece, start, ids = zip(*pieces)

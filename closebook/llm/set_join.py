@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from closebook.llm import words as w
 from closebook.llm.components import connected_components
 from closebook.llm.near_duplicates import forest, in_block_pairs, shared_counts, shingle_sets
-from closebook.llm.storage import cut_lineage
+from closebook.llm.storage import cut_lineage, stored
 
 SIMILAR_PERCENT = 80
 ORDERS = 3
@@ -75,21 +75,26 @@ def _rarity(classes: DataFrame) -> np.ndarray:
             yield pa.RecordBatch.from_pydict({
                 "part": pa.array(range(FREQUENCY_PARTS), pa.int32()),
                 "share": pa.array([group] * FREQUENCY_PARTS, pa.int32()),
-                "counts": [part.tobytes() for part in counts.astype("<f4").reshape(-1, width)],
+                # Bytes of equal weight stand together, so that the empty ones compress away.
+                "counts": [part.view(np.uint8).reshape(-1, 4).T.tobytes() for part in counts.astype("<u4").reshape(-1, width)],
             })
 
     def add(key: tuple, group: pa.Table) -> pa.Table:
-        total = np.zeros(width, np.float32)
+        total = np.zeros(8 * width, np.uint8).view("<u8")
         for part in group["counts"]:
-            total += np.frombuffer(part.as_buffer(), "<f4")
-        return pa.table({"part": group["part"][:1], "share": group["share"][:1], "counts": [total.tobytes()]})
+            planes = np.frombuffer(part.as_buffer(), np.uint8).reshape(-1, width)
+            for weight, plane in enumerate(planes):
+                total += plane.astype("<u8") << np.uint64(8 * weight)
+        planes = total.view(np.uint8).reshape(-1, 8).T
+        return pa.table({"part": group["part"][:1], "share": group["share"][:1], "counts": [planes.tobytes()]})
 
     schema = "part int, share int, counts binary"
     tables = classes.select("text").mapInArrow(count, schema)
     summed = tables.groupBy("part", "share").applyInArrow(add, schema).groupBy("part").applyInArrow(add, schema)
     level = np.zeros((FREQUENCY_PARTS, width), np.uint8)
     for row in summed.collect():
-        level[row["part"]] = np.round(8 * np.log2(1 + np.frombuffer(row["counts"], "<f4")))
+        counts = np.frombuffer(row["counts"], np.uint8).reshape(8, width).T.copy().view("<u8").ravel()
+        level[row["part"]] = np.round(4 * np.log2(1 + counts.astype(float)))
     return level.ravel()
 
 
@@ -243,12 +248,12 @@ def overlap_groups(documents: DataFrame, percent: int = SIMILAR_PERCENT) -> Data
         texts.mapInArrow(_fingerprints, f"doc_id long, text string, n_shingles long, {printed}").select("doc_id", *prints)
     )
     filled = texts.select("text").mapInArrow(_fingerprints, f"text string, n_shingles long, {printed}").where("n_shingles > 0")
-    classes = cut_lineage(filled.dropDuplicates(prints).withColumn("class", F.monotonically_increasing_id()))
+    classes = stored(filled.dropDuplicates(prints).withColumn("class", F.monotonically_increasing_id()))
 
     rarity = _rarity(classes)
-    postings = cut_lineage(_postings(classes, rarity, percent))
-    common = postings.groupBy("token").count().where("count > 1")
-    postings = cut_lineage(postings.join(common.select("token"), "token", "left_semi"))
+    postings = _postings(classes, rarity, percent)
+    common = cut_lineage(postings.groupBy("token").count().where("count > 1").select("token"))
+    postings = cut_lineage(postings.join(common, "token", "left_semi"))
     candidates = classes.join(postings.select("class").distinct(), "class", "left_semi")
     sets = cut_lineage(_sets(candidates, rarity, percent))
 

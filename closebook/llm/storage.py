@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from closebook.session import shared_dir
@@ -16,3 +18,10 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(shared_dir(rows.sparkSession))
     return rows.checkpoint()
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Like ``cut_lineage``, as a Parquet table: compressed, for rows that carry whole texts."""
+    path = f"{shared_dir(rows.sparkSession)}/closebook/corpus/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

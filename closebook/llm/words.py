@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 1_000_000
 SLOTS = 1 << 22
 
 _RANDOM = np.random.Generator(np.random.PCG64(20240229))
@@ -54,20 +54,22 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 class _Powers:
-    """Powers of the hash base and of its inverse, grown when a longer chunk comes."""
+    """Powers of the hash base and of its inverse; those for a word longer than a chunk are not kept."""
 
     up = np.ones(1, dtype=np.uint64)
     down = np.ones(1, dtype=np.uint64)
 
     @classmethod
     def get(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(cls.up) < n:
-            size = max(n, CHUNK_BYTES + 1)
-            for name, base in (("up", _BASE), ("down", _BASE_INVERSE)):
-                powers = np.full(size, base, dtype=np.uint64)
-                powers[0] = 1
-                setattr(cls, name, np.multiply.accumulate(powers))
-        return cls.up, cls.down
+        if len(cls.up) <= CHUNK_BYTES:
+            cls.up, cls.down = cls._first(CHUNK_BYTES + 1)
+        return (cls.up, cls.down) if n <= len(cls.up) else cls._first(n)
+
+    @staticmethod
+    def _first(n: int) -> tuple[np.ndarray, np.ndarray]:
+        powers = np.array([[_BASE], [_BASE_INVERSE]], dtype=np.uint64).repeat(n, axis=1)
+        powers[:, 0] = 1
+        return tuple(np.multiply.accumulate(powers, axis=1))
 
 
 @dataclass
@@ -111,11 +113,23 @@ def split(column: pa.Array | pa.ChunkedArray, member: np.ndarray) -> Words:
     edge[offsets] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
     ends = np.flatnonzero(inside[:-1] & (~inside[1:] | edge))
-    up, down = _Powers.get(len(data) + 1)
-    total = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * up[: len(data)], out=total[1:])
-    hashes = mix((total[ends] - total[starts]) * down[starts])
-    return Words(hashes, starts, ends, np.searchsorted(starts, offsets), data, offsets)
+    return Words(span_hashes(data, starts, ends), starts, ends, np.searchsorted(starts, offsets), data, offsets)
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash the words that stand at ``starts`` to ``ends``, in blocks of whole words to save memory."""
+    hashes = np.empty(len(starts), dtype=np.uint64)
+    low = 0
+    while low < len(starts):
+        high = max(low + 1, int(np.searchsorted(ends, starts[low] + CHUNK_BYTES, side="right")))
+        block = data[starts[low] : ends[high - 1]]
+        up, down = _Powers.get(len(block) + 1)
+        total = np.zeros(len(block) + 1, dtype=np.uint64)
+        np.cumsum(_BYTE_VALUES[block] * up[: len(block)], out=total[1:])
+        first, last = starts[low:high] - starts[low], ends[low:high] - starts[low]
+        hashes[low:high] = mix((total[last] - total[first]) * down[first])
+        low = high
+    return hashes
 
 
 def gram_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
