@@ -16,13 +16,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.operators import (
+    account_repair,
     charts,
+    double_postings,
     enrich,
     filters,
+    history,
     kpis,
     ledger,
     merge,
     ordering,
+    payment_matching,
     payments,
     receivables,
     reconcile,
@@ -388,6 +392,30 @@ def receivables_rollforward(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payments.receivables_rollforward(invoices, cash)
 
 
+def payment_match_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payment_matching.payment_match_suggestions(_invoices(spark, tables_dir), _payments(spark, tables_dir))
+
+
+def account_code_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stray account codes with the account each was meant to be; the corrected journal is written beside it."""
+    journal = _journal(spark, tables_dir)
+    repairs = account_repair.account_code_repair(journal, _accounts(spark, tables_dir)).checkpoint()
+    out = job_dir(spark, "account_code_repair", tables_dir)
+    account_repair.corrected_journal(journal, repairs).write.mode("overwrite").parquet(f"{out}/journal")
+    return repairs
+
+
+def journal_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every journal line, written as a table that ``history.journal_at`` reads any moment from."""
+    out = f"{job_dir(spark, 'journal_as_of', tables_dir)}/versions"
+    history.journal_versions(_journal(spark, tables_dir), _changes(spark, tables_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def possible_double_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return double_postings.possible_double_postings(_journal(spark, tables_dir), max_days=3)
+
+
 def sql_billed_vs_booked(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue booked in the ledger against amounts invoiced, asked in SQL over both facts."""
     readers.register_facts(enriched_journal(spark, tables_dir), enriched_invoices(spark, tables_dir))

@@ -12,6 +12,10 @@ from closebook.streaming import jobs as stream_jobs
 TABLES = ["gl_postings", "ar_invoices", "gl_accounts", "gl_changes", "ar_status_updates", "ar_payments", "fx_rates"]
 
 EXPECTED = {
+    'payment_match_suggestions': 'payment_id bigint, given_invoice_no string, paid_amt decimal(18,2), suggested_invoice_no string, number_distance int',
+    'account_code_repair': 'gl_account string, candidates array<string>, suggested_account string, ambiguous boolean',
+    'journal_as_of': 'doc_no string, post_date date, entered_at timestamp_ntz, company_code string, gl_account string, cost_centre string, profit_centre string, amount_lc decimal(18,2), currency string, doc_type string, cleared string, line_text string, valid_from timestamp_ntz, valid_to timestamp_ntz',
+    'possible_double_postings': 'doc_no string, post_date date, company_code string, gl_account string, cost_centre string, amount_lc decimal(18,2), match_count bigint, nearest_doc_no string',
     'cash_application_stream': 'invoice_no string, profit_centre string, invoice_amt decimal(18,2), status string, paid_total decimal(28,2), open_amt decimal(29,2), status_conflict boolean',
     'collection_timing': 'profit_centre string, invoice_count bigint, settled_count bigint, late_count bigint, avg_days_to_pay double',
     'group_currency_close': 'fiscal_year int, period string, month_num int, total_revenue decimal(28,2), total_expense decimal(28,2), net_profit decimal(28,2), margin_pct double, unconverted_lines bigint',

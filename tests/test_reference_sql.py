@@ -13,15 +13,15 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from closebook.operators import charts, enrich, filters, kpis, ledger, merge, ordering, payments
-from closebook.operators import receivables, reconcile, restate, trend
+from closebook.operators import account_repair, charts, double_postings, enrich, filters, history, kpis, ledger, merge
+from closebook.operators import ordering, payment_matching, payments, receivables, reconcile, restate, trend
 from closebook.plans import close, jobs, refresh
 from closebook.sources import ingest
 from closebook.streaming import cash, late
 from closebook.streaming import jobs as stream_jobs
 
 TABLES = ["gl_postings", "ar_invoices", "gl_accounts", "gl_changes", "ar_status_updates", "ar_payments", "fx_rates"]
-SQL_MODULES = [charts, enrich, filters, kpis, ledger, merge, ordering, payments, receivables, reconcile, restate, trend,
+SQL_MODULES = [account_repair, charts, double_postings, enrich, filters, history, payment_matching, kpis, ledger, merge, ordering, payments, receivables, reconcile, restate, trend,
                close, jobs, refresh, ingest, late]
 
 # Streaming jobs end equal to a batch report.
