@@ -11,4 +11,4 @@ built-in Spark SQL expressions, so Catalyst plans it and the same code runs on
 a laptop or a cluster.
 """
 
-__version__ = "0.4.0"
+__version__ = "0.5.0"

@@ -18,27 +18,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.sources.schemas import MONEY_SUM
-from closebook.streaming.tables import bucket_of, merge_buckets, missing, write_buckets
+from closebook.streaming.tables import BucketTable, bucket_of, merge_buckets, missing
 
 
 def create_balances(invoices: DataFrame, folder: str) -> None:
     """Start with every invoice unpaid, once per invoice_no, unless the table exists."""
-    if missing(invoices.sparkSession, f"{folder}/invoices"):
-        unpaid = invoices.dropDuplicates(["invoice_no"]).select(
-            "invoice_no",
-            "profit_centre",
-            "invoice_amt",
-            "status",
-            F.lit(0).cast(MONEY_SUM).alias("paid_total"),
-            F.lit(-1).cast("long").alias("last_batch"),
-        )
-        write_buckets(unpaid, "invoice_no", f"{folder}/invoices")
-
-
-def _record_new(payments: DataFrame, batch_id: int, path: str) -> DataFrame:
+    unpaid = invoices.dropDuplicates(["invoice_no"]).select(
+        "invoice_no",
+        "profit_centre",
+        "invoice_amt",
+        "status",
+        F.lit(0).cast(MONEY_SUM).alias("paid_total"),
+        F.lit(-1).cast("long").alias("last_batch"),
+    )
+    BucketTable.create(unpaid, "invoice_no", f"{folder}/invoices")
+
+
+def _record_new(payments: DataFrame, batch_id: int, path: str, buckets: int) -> DataFrame:
     """Store the payments that no earlier batch brought, and return them."""
     spark = payments.sparkSession
-    fresh = payments.dropDuplicates(["payment_id"]).withColumn("bucket", bucket_of("invoice_no"))
+    fresh = payments.dropDuplicates(["payment_id"]).withColumn("bucket", bucket_of("invoice_no", buckets))
     if not missing(spark, path):
         earlier = spark.read.parquet(path).where(F.col("batch") < batch_id)
         fresh = fresh.join(earlier.select("bucket", "payment_id"), ["bucket", "payment_id"], "left_anti")
@@ -49,8 +48,9 @@ def _record_new(payments: DataFrame, batch_id: int, path: str) -> DataFrame:
 
 def apply_payments(payments: DataFrame, batch_id: int, folder: str) -> None:
     """Add one batch of payments to the balances. Copies of earlier payments do not count."""
-    new = _record_new(payments, batch_id, f"{folder}/received")
-    invoices = payments.sparkSession.read.parquet(f"{folder}/invoices")
+    balances = BucketTable.latest(payments.sparkSession, f"{folder}/invoices")
+    new = _record_new(payments, batch_id, f"{folder}/received", balances.buckets)
+    invoices = balances.read(payments.sparkSession)
     new.join(invoices.select("invoice_no"), "invoice_no", "left_anti").select(*payments.columns).write.mode(
         "overwrite"
     ).parquet(f"{folder}/unknown/batch={batch_id}")
@@ -73,7 +73,7 @@ def open_balances(spark: SparkSession, folder: str) -> DataFrame:
     settled ones that are not called PAID.
     """
     open_amt = F.col("invoice_amt") - F.col("paid_total")
-    return spark.read.parquet(f"{folder}/invoices").select(
+    return BucketTable.latest(spark, f"{folder}/invoices").read(spark).select(
         "invoice_no",
         "profit_centre",
         "invoice_amt",

@@ -39,6 +39,7 @@ def _journal_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def journal_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = job_dir(spark, "journal_stream_ingest", tables_dir)
+    tables.create_lines(spark, f"{out}/journal")
     _drain_once(out, lambda: pipelines.start_journal_ingest(
         _journal_lines(spark, tables_dir), f"{out}/journal", f"{out}/quarantine", f"{out}/checkpoints"
     ))

@@ -1,31 +1,42 @@
 """Tables that a stream of changes keeps current on disk.
 
-A table is split into buckets by a hash of its key. Each micro-batch rewrites
-only the buckets it changes. Every row remembers the source order of the change
-that set it, removed rows included, so an older change that arrives later loses
-and a replayed batch changes nothing.
+A table is split into buckets by a hash of its key, as many as its size asks for when it is
+created. Each micro-batch rewrites only the buckets it changes, into a folder of
+its own. A small manifest then names the folder of every bucket. It is a single file that
+appears whole or not at all, so a stop at any moment leaves the last complete version in use, and
+readers never see half a batch. Folders that no manifest names any more may be deleted
+while no reader uses them; the stream leaves them alone.
+
+Every row remembers the source order of the change that set it, removed rows included,
+so an older change that arrives later loses and a replayed batch changes nothing.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from closebook.operators.merge import INVOICE_COLUMNS, JOURNAL_COLUMNS, fold_changes, uncompacted
+from closebook.sources.schemas import JOURNAL
 
-BUCKETS = 64
+BUCKET_ROWS = 1_000_000  # about 128 MB of journal lines
+_MANIFEST = "buckets int, schema string, folders map<int,string>, version long"
 
 
-def bucket_of(key: str) -> Column:
+def bucket_of(key: str, buckets: int) -> Column:
     """The bucket of a row by its key column."""
-    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
 def missing(spark: SparkSession, path: str) -> bool:
-    """Whether no table stands at ``path`` yet."""
+    """Whether no readable table stands at ``path`` yet."""
     try:
         spark.read.parquet(path)
     except AnalysisException:
@@ -33,24 +44,64 @@ def missing(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def write_buckets(rows: DataFrame, key: str, path: str) -> None:
-    """Replace the buckets that ``rows`` fall into; all other buckets stay."""
-    bucketed = rows.withColumn("bucket", bucket_of(key)).repartition("bucket")
-    bucketed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+@dataclass
+class BucketTable:
+    """One version of a bucketed table: which folder holds each bucket."""
+
+    path: str
+    buckets: int
+    schema: StructType
+    folders: dict[int, str]
+    version: int
+
+    @classmethod
+    def latest(cls, spark: SparkSession, path: str) -> BucketTable | None:
+        """The last complete version, or None if the table was never completed."""
+        try:
+            manifests = spark.read.schema(_MANIFEST).parquet(f"{path}/manifest")
+        except AnalysisException:
+            return None
+        last = manifests.agg(F.max("version")).first()[0]
+        if last is None:
+            return None
+        found = manifests.where(F.col("version") == last).first()
+        return cls(path, found.buckets, StructType.fromJson(json.loads(found.schema)), found.folders, last)
+
+    @classmethod
+    def create(cls, rows: DataFrame, key: str, path: str) -> None:
+        """Start a table from ``rows``, unless it exists."""
+        if cls.latest(rows.sparkSession, path) is None:
+            cls(path, rows.count() // BUCKET_ROWS + 1, rows.schema, {}, -1).replace(rows, key)
+
+    def read(self, spark: SparkSession, only: list[int] | None = None) -> DataFrame:
+        """All rows, or those of some buckets."""
+        paths = [f"{self.path}/data/{folder}/bucket={b}" for b, folder in self.folders.items() if only is None or b in only]
+        if not paths:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(*paths)
+
+    def replace(self, rows: DataFrame, key: str) -> None:
+        """Make a new version in which ``rows`` replace the buckets they fall into."""
+        spark, name = rows.sparkSession, uuid.uuid4().hex
+        bucketed = rows.withColumn("bucket", bucket_of(key, self.buckets)).repartition("bucket")
+        bucketed.write.partitionBy("bucket").parquet(f"{self.path}/data/{name}")
+        written = spark.read.schema(bucketed.schema).parquet(f"{self.path}/data/{name}")
+        folders = self.folders | {row.bucket: name for row in written.select("bucket").distinct().collect()}
+        manifest = spark.createDataFrame([(self.buckets, self.schema.json(), folders, self.version + 1)], _MANIFEST)
+        manifest.coalesce(1).write.mode("append").parquet(f"{self.path}/manifest")
 
 
 def merge_buckets(batch: DataFrame, key: str, path: str, apply: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
     """Rewrite the buckets that ``batch`` touches with ``apply(stored rows, batch)``."""
-    touched = [row.bucket for row in batch.select(bucket_of(key).alias("bucket")).distinct().collect()]
+    table = BucketTable.latest(batch.sparkSession, path)
+    touched = [row.bucket for row in batch.select(bucket_of(key, table.buckets).alias("bucket")).distinct().collect()]
     if touched:
-        stored = batch.sparkSession.read.parquet(path).where(F.col("bucket").isin(touched)).drop("bucket")
-        write_buckets(apply(stored, batch), key, path)
+        table.replace(apply(table.read(batch.sparkSession, touched), batch), key)
 
 
 def create_journal(journal: DataFrame, path: str) -> None:
     """Start the journal table from ``journal``, once per doc_no, unless it exists."""
-    if missing(journal.sparkSession, path):
-        write_buckets(uncompacted(journal), "doc_no", path)
+    BucketTable.create(uncompacted(journal), "doc_no", path)
 
 
 def merge_journal(changes: DataFrame, path: str) -> None:
@@ -60,14 +111,13 @@ def merge_journal(changes: DataFrame, path: str) -> None:
 
 def current_journal(spark: SparkSession, path: str) -> DataFrame:
     """The journal lines that stand."""
-    return spark.read.parquet(path).where("not deleted").select(*JOURNAL_COLUMNS)
+    return BucketTable.latest(spark, path).read(spark).where("not deleted").select(*JOURNAL_COLUMNS)
 
 
 def create_invoices(invoices: DataFrame, path: str) -> None:
     """Start the invoice table from ``invoices``, once per invoice_no, unless it exists."""
-    if missing(invoices.sparkSession, path):
-        order = F.lit(None).cast("struct<changed_at: timestamp_ntz, update_id: bigint>")
-        write_buckets(invoices.dropDuplicates(["invoice_no"]).withColumn("updated", order), "invoice_no", path)
+    order = F.lit(None).cast("struct<changed_at: timestamp_ntz, update_id: bigint>")
+    BucketTable.create(invoices.dropDuplicates(["invoice_no"]).withColumn("updated", order), "invoice_no", path)
 
 
 def _changed_invoices(stored: DataFrame, updates: DataFrame) -> DataFrame:
@@ -88,7 +138,13 @@ def merge_invoices(updates: DataFrame, path: str) -> None:
 
 def current_invoices(spark: SparkSession, path: str) -> DataFrame:
     """Every invoice with its latest status."""
-    return spark.read.parquet(path).select(*INVOICE_COLUMNS)
+    return BucketTable.latest(spark, path).read(spark).select(*INVOICE_COLUMNS)
+
+
+def create_lines(spark: SparkSession, path: str) -> None:
+    """Start the table of ingested lines without any, unless it exists."""
+    if missing(spark, path):
+        spark.createDataFrame([], JOURNAL).write.mode("overwrite").parquet(f"{path}/batch=-1/post_month=0")
 
 
 def append_new_lines(lines: DataFrame, batch_id: int, path: str) -> None:
