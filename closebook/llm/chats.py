@@ -8,12 +8,13 @@ DataFrame expressions are used.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.llm.storage import cut_lineage
 
 PART_TURNS = 1000
+ROW_BYTES = 64_000_000
 _LAST = 1 << 40
 
 
@@ -37,15 +38,17 @@ def _rolling_hashes(turns: DataFrame) -> DataFrame:
     )
 
 
-def render_conversations(conversations: DataFrame) -> DataFrame:
+def render_conversations(conversations: DataFrame, row_bytes: int = ROW_BYTES) -> DataFrame:
     """Render every conversation that is not a snapshot of a longer one.
 
     Reads ``conv_id``, ``turn``, ``role`` and ``text``; other columns are
     ignored. Of equal conversations the one with the smallest ``conv_id`` stays.
     Returns ``conv_id``, ``part``, ``n_turns`` and ``text``: one row per
-    conversation, or one per PART_TURNS turn numbers of a longer one, in order.
+    conversation with part 0. Only one with more than ``row_bytes`` of text has a
+    row per PART_TURNS turn numbers, in the order of ``part``.
     A turn is rendered as ``<|role|>``, its text and ``<|end|>``, on lines of
-    their own.
+    their own. ``<|`` and ``|>`` within texts and roles get a space between the two
+    signs, so that no text can pass for a turn.
 
     A row that repeats another counts once. Turns without a number come last, a
     null role is ``unknown`` and a null text is empty. Rows without a
@@ -65,17 +68,26 @@ def render_conversations(conversations: DataFrame) -> DataFrame:
         .withColumn("hash_a", F.xxhash64("turn", "role", "text"))
         .withColumn("hash_b", F.xxhash64("text", F.lit(1), "role", "turn"))
     )
-    whole = turns.groupBy("conv_id").agg(F.bit_xor("hash_a").alias("a"), F.bit_xor("hash_b").alias("b"))
+    whole = turns.groupBy("conv_id").agg(
+        F.bit_xor("hash_a").alias("a"), F.bit_xor("hash_b").alias("b"), F.sum(F.octet_length("text")).alias("bytes")
+    )
     kept = (
         whole.groupBy("a", "b")
-        .agg(F.min("conv_id").alias("conv_id"))
+        .agg(F.min("conv_id").alias("conv_id"), F.max("bytes").alias("bytes"))
         .join(_rolling_hashes(turns).distinct(), ["a", "b"], "left_anti")
-        .select("conv_id")
+        .select("conv_id", "bytes")
     )
+
+    def plain(words: Column) -> Column:
+        return F.replace(F.replace(words, F.lit("<|"), F.lit("< |")), F.lit("|>"), F.lit("| >"))
+
     ordered = F.array_sort(F.collect_list(F.struct("turn", "role", "text")))
-    rendered = F.transform(ordered, lambda t: F.concat(F.lit("<|"), t["role"], F.lit("|>\n"), t["text"], F.lit("\n<|end|>\n")))
+    rendered = F.transform(ordered, lambda t: F.concat(
+        F.lit("<|"), plain(t["role"]), F.lit("|>\n"), plain(t["text"]), F.lit("\n<|end|>\n")
+    ))
     return (
         turns.join(kept, "conv_id")
+        .withColumn("part", F.when(F.col("bytes") > row_bytes, F.col("part")).otherwise(0))
         .groupBy("conv_id", "part")
         .agg(F.count("*").alias("n_turns"), F.array_join(rendered, "").alias("text"))
     )
