@@ -155,20 +155,22 @@ def _sets(classes: DataFrame, rarity: np.ndarray, percent: int) -> DataFrame:
     return classes.select("class", "text").mapInArrow(collect, "class long, shingles array<long>, prefixes array<array<long>>")
 
 
+def _both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """Pairs with ``column`` of their two classes in the list ``both``. Only what the pairs need is moved."""
+    sides = pairs.select("left", "right", F.explode(F.array("left", "right")).alias("class"))
+    return sides.join(sets.select("class", column), "class").groupBy("left", "right").agg(F.collect_list(column).alias("both"))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``left``, ``right``) that pass the filters of all orders and are similar on full sets."""
-    prefixes = sets.select("class", "prefixes")
-    for side in ("left", "right"):
-        pairs = pairs.join(prefixes.toDF(side, f"{side}_prefixes"), side)
     in_all_orders = F.forall(
-        F.arrays_zip("left_prefixes", "right_prefixes"), lambda p: F.arrays_overlap(p["left_prefixes"], p["right_prefixes"])
+        F.arrays_zip(F.col("both")[0].alias("a"), F.col("both")[1].alias("b")), lambda p: F.arrays_overlap(p["a"], p["b"])
     )
-    pairs = pairs.where(in_all_orders).select("left", "right")
-    for side in ("left", "right"):
-        pairs = pairs.join(sets.select(F.col("class").alias(side), F.col("shingles").alias(f"{side}_set")), side)
-    shared = F.size(F.array_intersect("left_set", "right_set"))
-    union = F.size("left_set") + F.size("right_set") - shared
-    return pairs.where(100 * shared >= percent * union).select("left", "right")
+    candidates = stored(_both(stored(pairs), sets, "prefixes").where(in_all_orders).select("left", "right"))
+    left, right = F.col("both")[0], F.col("both")[1]
+    shared = F.size(F.array_intersect(left, right))
+    similar = 100 * shared >= percent * (F.size(left) + F.size(right) - shared)
+    return _both(candidates, sets, "shingles").where(similar).select("left", "right")
 
 
 def _fits(left: Column, right: Column, percent: int) -> Column:
@@ -252,10 +254,10 @@ def overlap_groups(documents: DataFrame, percent: int = SIMILAR_PERCENT) -> Data
 
     rarity = _rarity(classes)
     postings = _postings(classes, rarity, percent)
-    common = cut_lineage(postings.groupBy("token").count().where("count > 1").select("token"))
-    postings = cut_lineage(postings.join(common, "token", "left_semi"))
+    common = stored(postings.groupBy("token").count().where("count > 1").select("token"))
+    postings = stored(postings.join(common, "token", "left_semi"))
     candidates = classes.join(postings.select("class").distinct(), "class", "left_semi")
-    sets = cut_lineage(_sets(candidates, rarity, percent))
+    sets = stored(_sets(candidates, rarity, percent))
 
     links = cut_lineage(_verified(_pivot_pairs(postings, percent), sets, percent))
     lists = cut_lineage(_open_lists(postings, connected_components(links)))

@@ -21,7 +21,7 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Like ``cut_lineage``, as a Parquet table: compressed, for rows that carry whole texts."""
+    """Like ``cut_lineage``, as a Parquet table: compressed, and of a known size, so that Spark can choose joins by it."""
     path = f"{shared_dir(rows.sparkSession)}/closebook/corpus/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
