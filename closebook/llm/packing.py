@@ -27,7 +27,7 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 GROUP_PIECES = 10_000
 WEIGHTS = (1.0, 1e-3, 1e-3)
-_CACHED_WORDS = 1_500_000
+_CACHED_WORDS = 800_000
 _CLOSING = np.isin(np.arange(256), list(b".,;:!?"))
 
 
