@@ -80,8 +80,11 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of all documents, each piece with its sequence and place there."""
-    return packing.pack_pieces(packing.token_pieces(docs, tokenizer_path()))
+    """Token ids of all documents, each piece with its sequence and place there.
+
+    Groups are smaller than usual because their pieces carry the token ids.
+    """
+    return packing.pack_pieces(packing.token_pieces(docs, tokenizer_path()), group_pieces=2500)
 
 
 STAGES = [
