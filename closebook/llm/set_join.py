@@ -108,8 +108,11 @@ def _ordered(shingles: np.ndarray, rarity: np.ndarray, order: int) -> np.ndarray
     return (level << np.uint64(56)) | (w.mix(shingles + np.uint64(order)) >> np.uint64(8))
 
 
-def _postings(classes: DataFrame, rarity: np.ndarray, percent: int) -> DataFrame:
-    """Classes under their prefix shingles in the first order: ``token``, ``class``, ``n_shingles``."""
+def _postings(classes: DataFrame, rarity: np.ndarray, percent: int, wanted: np.ndarray | None = None) -> DataFrame:
+    """Classes under their prefix shingles in the first order: ``token``, ``class``, ``n_shingles``.
+
+    With ``wanted`` (see ``words.slot_table``) most other shingles are left out before they are moved.
+    """
     shared_rarity = classes.sparkSession.sparkContext.broadcast(rarity)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,10 +123,12 @@ def _postings(classes: DataFrame, rarity: np.ndarray, percent: int) -> DataFrame
                 sizes = np.diff(first)
                 lengths = [_prefix_size(int(size), percent) for size in sizes]
                 tokens = [np.sort(keys[a:b])[:n] for a, b, n in zip(first[:-1], first[1:], lengths)]
+                tokens, owner = np.concatenate(tokens), np.repeat(np.arange(len(sizes)), lengths)
+                if wanted is not None:
+                    kept = w.in_slots(wanted, tokens)
+                    tokens, owner = tokens[kept], owner[kept]
                 yield pa.RecordBatch.from_pydict({
-                    "token": np.concatenate(tokens).view(np.int64),
-                    "class": np.repeat(rows["class"].to_numpy(), lengths),
-                    "n_shingles": np.repeat(sizes, lengths),
+                    "token": tokens.view(np.int64), "class": rows["class"].to_numpy()[owner], "n_shingles": sizes[owner]
                 })
 
     return classes.select("class", "text").mapInArrow(post, "token long, class long, n_shingles long")
@@ -253,8 +258,8 @@ def overlap_groups(documents: DataFrame, percent: int = SIMILAR_PERCENT) -> Data
     classes = stored(filled.dropDuplicates(prints).withColumn("class", F.monotonically_increasing_id()))
 
     rarity = _rarity(classes)
-    postings = _postings(classes, rarity, percent)
-    common = stored(postings.groupBy("token").count().where("count > 1").select("token"))
+    common = stored(_postings(classes, rarity, percent).groupBy("token").count().where("count > 1").select("token"))
+    postings = _postings(classes, rarity, percent, wanted=w.slot_table(common))
     postings = stored(postings.join(common, "token", "left_semi"))
     candidates = classes.join(postings.select("class").distinct(), "class", "left_semi")
     sets = stored(_sets(candidates, rarity, percent))
