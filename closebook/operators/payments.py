@@ -14,7 +14,7 @@ from closebook.functions.numeric import round_half_even
 from closebook.sources.schemas import MONEY_SUM
 
 
-def _settlement_dates(invoices: DataFrame, payments: DataFrame) -> DataFrame:
+def settlement_dates(invoices: DataFrame, payments: DataFrame) -> DataFrame:
     """``invoice_no`` and ``settled_on`` of the invoices that are paid in full.
 
     That is the first day from which the total paid stays at the invoice amount
@@ -44,7 +44,7 @@ def collection_timing(invoices: DataFrame, payments: DataFrame) -> DataFrame:
     decimal, null if none is settled).
     """
     billed = invoices.where("invoice_amt > 0").dropDuplicates(["invoice_no"])
-    settled = _settlement_dates(billed, payments.dropDuplicates(["payment_id"]))
+    settled = settlement_dates(billed, payments.dropDuplicates(["payment_id"]))
     return (
         billed.join(settled, "invoice_no", "left")
         .groupBy("profit_centre")

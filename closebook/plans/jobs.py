@@ -19,8 +19,10 @@ from closebook.operators import (
     account_repair,
     charts,
     double_postings,
+    drivers,
     enrich,
     filters,
+    forecast,
     history,
     kpis,
     ledger,
@@ -31,7 +33,9 @@ from closebook.operators import (
     receivables,
     reconcile,
     restate,
+    status_path,
     trend,
+    unusual,
 )
 from closebook.plans import close, refresh
 from closebook.session import job_dir
@@ -416,6 +420,26 @@ def possible_double_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return double_postings.possible_double_postings(_journal(spark, tables_dir), max_days=3)
 
 
+def cash_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.cash_forecast(_invoices(spark, tables_dir), _payments(spark, tables_dir), AS_OF, months=3)
+
+
+def late_expense_accrual(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.late_expense_accrual(_journal(spark, tables_dir), AS_OF)
+
+
+def unusual_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return unusual.unusual_postings(_journal(spark, tables_dir), factor=3)
+
+
+def variance_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return drivers.variance_drivers(_journal(spark, tables_dir), limit_percent=2)
+
+
+def invoice_status_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return status_path.invoice_status_path(_invoices(spark, tables_dir), _updates(spark, tables_dir), AS_OF)
+
+
 def sql_billed_vs_booked(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue booked in the ledger against amounts invoiced, asked in SQL over both facts."""
     readers.register_facts(enriched_journal(spark, tables_dir), enriched_invoices(spark, tables_dir))

@@ -12,6 +12,11 @@ from closebook.streaming import jobs as stream_jobs
 TABLES = ["gl_postings", "ar_invoices", "gl_accounts", "gl_changes", "ar_status_updates", "ar_payments", "fx_rates"]
 
 EXPECTED = {
+    'cash_forecast': 'profit_centre string, fiscal_year int, period string, month_num int, open_amt decimal(28,2), expected_amt double',
+    'late_expense_accrual': 'fiscal_year int, period string, month_num int, booked decimal(28,2), expected_total double, accrual double',
+    'unusual_postings': 'doc_no string, post_date date, company_code string, gl_account string, amount_lc decimal(18,2), usual_max decimal(18,2)',
+    'variance_drivers': 'fiscal_year int, period string, month_num int, position int, given_columns array<string>, gl_account string, cost_centre string, doc_type string, change decimal(28,2)',
+    'invoice_status_path': 'invoice_no string, step int, status string, started_at timestamp_ntz, ended_at timestamp_ntz, days double, fell_back boolean',
     'payment_match_suggestions': 'payment_id bigint, given_invoice_no string, paid_amt decimal(18,2), suggested_invoice_no string, number_distance int',
     'account_code_repair': 'gl_account string, candidates array<string>, suggested_account string, ambiguous boolean',
     'journal_as_of': 'doc_no string, post_date date, entered_at timestamp_ntz, company_code string, gl_account string, cost_centre string, profit_centre string, amount_lc decimal(18,2), currency string, doc_type string, cleared string, line_text string, valid_from timestamp_ntz, valid_to timestamp_ntz',

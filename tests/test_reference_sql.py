@@ -13,8 +13,8 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from closebook.operators import account_repair, charts, double_postings, enrich, filters, history, kpis, ledger, merge
-from closebook.operators import ordering, payment_matching, payments, receivables, reconcile, restate, trend
+from closebook.operators import account_repair, charts, double_postings, enrich, filters, forecast, history, kpis, ledger, merge
+from closebook.operators import ordering, payment_matching, payments, receivables, reconcile, restate, status_path, trend, unusual
 from closebook.plans import close, jobs, refresh
 from closebook.sources import ingest
 from closebook.streaming import cash, late
@@ -22,7 +22,7 @@ from closebook.streaming import jobs as stream_jobs
 
 TABLES = ["gl_postings", "ar_invoices", "gl_accounts", "gl_changes", "ar_status_updates", "ar_payments", "fx_rates"]
 SQL_MODULES = [account_repair, charts, double_postings, enrich, filters, history, payment_matching, kpis, ledger, merge, ordering, payments, receivables, reconcile, restate, trend,
-               close, jobs, refresh, ingest, late]
+               forecast, status_path, unusual, close, jobs, refresh, ingest, late]
 
 # Streaming jobs end equal to a batch report.
 STREAM_SQL = {
@@ -61,7 +61,8 @@ CASES = _batch_cases() + [(name, getattr(stream_jobs, name), sql) for name, sql
 
 def _norm(value):
     if isinstance(value, float):
-        return round(value, 9)
+        # Nine decimals; of large amounts, whose sums depend on the order of adding, twelve digits.
+        return round(value, 9) if abs(value) < 1000 else float(f"{value:.12g}")
     if isinstance(value, Decimal):
         return round(float(value), 6)
     return value
