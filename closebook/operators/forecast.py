@@ -131,26 +131,28 @@ CASH_FORECAST_SQL = """
 WITH pay AS (SELECT DISTINCT * FROM ar_payments WHERE paid_on <= DATE '2024-12-31' AND paid_amt IS NOT NULL),
 inv AS (SELECT DISTINCT * FROM ar_invoices WHERE invoice_amt > 0 AND post_date <= DATE '2024-12-31'),
 paid_by AS (
-  SELECT i.invoice_no, i.invoice_amt, d.paid_on,
-         (SELECT SUM(p.paid_amt) FROM pay p WHERE p.invoice_no = i.invoice_no AND p.paid_on <= d.paid_on) AS total
-  FROM inv i JOIN (SELECT DISTINCT invoice_no, paid_on FROM pay) d ON d.invoice_no = i.invoice_no),
+  SELECT invoice_no, invoice_amt, paid_on, SUM(SUM(paid_amt)) OVER (PARTITION BY invoice_no ORDER BY paid_on) AS total
+  FROM inv JOIN pay USING (invoice_no) GROUP BY 1, 2, 3),
 short AS (SELECT invoice_no, MAX(paid_on) AS last_short FROM paid_by WHERE total < invoice_amt GROUP BY 1),
 settled AS (
   SELECT b.invoice_no, MIN(b.paid_on) AS settled_on
   FROM paid_by b LEFT JOIN short s ON s.invoice_no = b.invoice_no
   WHERE s.last_short IS NULL OR b.paid_on > s.last_short GROUP BY 1),
-life AS (
+life AS MATERIALIZED (
   SELECT inv.*, settled_on, GREATEST(COALESCE(settled_on, DATE '2024-12-31') - post_date, 0) AS age,
-         invoice_amt - COALESCE((SELECT SUM(paid_amt) FROM pay p WHERE p.invoice_no = inv.invoice_no), 0) AS open_amt
-  FROM inv LEFT JOIN settled USING (invoice_no)),
-steps AS (
-  SELECT s.age, 1 - s.n / (SELECT COUNT(*) FROM life l WHERE l.age >= s.age) AS factor
-  FROM (SELECT age, COUNT(*) AS n FROM life WHERE settled_on IS NOT NULL GROUP BY 1) s),
-curve AS (SELECT t, COALESCE((SELECT PRODUCT(factor) FROM steps WHERE age <= t), 1) AS s FROM range(0, 2000) r(t)),
+         invoice_amt - COALESCE(paid, 0) AS open_amt
+  FROM inv LEFT JOIN settled USING (invoice_no)
+  LEFT JOIN (SELECT invoice_no, SUM(paid_amt) AS paid FROM pay GROUP BY 1) USING (invoice_no)),
+days AS (
+  SELECT t, COUNT(settled_on) AS settled, COUNT(age) AS ended
+  FROM range(0, 2000) r(t) LEFT JOIN life ON age = t GROUP BY t),
+steps AS (SELECT t, settled, SUM(ended) OVER (ORDER BY t DESC) AS reached FROM days),
+points AS (SELECT t, PRODUCT(CASE WHEN settled > 0 THEN 1 - settled / reached ELSE 1 END) OVER (ORDER BY t) AS s FROM steps),
+curve AS (SELECT LIST(s ORDER BY t) AS s FROM points),
 months AS (SELECT m, make_date(2025, m, 1) AS first_day, last_day(make_date(2025, m, 1)) AS last_day FROM (VALUES (1), (2), (3)) v(m))
-SELECT profit_centre, 2025, printf('P%02d/2025', m), m, SUM(open_amt), SUM(open_amt::DOUBLE * (b.s - c.s) / a.s)
-FROM life CROSS JOIN months
-JOIN curve a ON a.t = age JOIN curve b ON b.t = first_day - 1 - post_date JOIN curve c ON c.t = last_day - post_date
+SELECT profit_centre, 2025, printf('P%02d/2025', m), m, SUM(open_amt),
+       SUM(open_amt::DOUBLE * (s[first_day - post_date] - s[last_day - post_date + 1]) / s[age + 1])
+FROM life CROSS JOIN months CROSS JOIN curve
 WHERE settled_on IS NULL GROUP BY profit_centre, m
 """
 
