@@ -108,6 +108,12 @@ def _ordered(shingles: np.ndarray, rarity: np.ndarray, order: int) -> np.ndarray
     return (level << np.uint64(56)) | (w.mix(shingles + np.uint64(order)) >> np.uint64(8))
 
 
+def _prefixes(shingles: np.ndarray, first: np.ndarray, rarity: np.ndarray, order: int, percent: int) -> list[np.ndarray]:
+    """The prefix of each set under one of the orders."""
+    keys = _ordered(shingles, rarity, order)
+    return [np.sort(keys[a:b])[: _prefix_size(int(b - a), percent)] for a, b in zip(first[:-1], first[1:])]
+
+
 def _postings(classes: DataFrame, rarity: np.ndarray, percent: int, wanted: np.ndarray | None = None) -> DataFrame:
     """Classes under their prefix shingles in the first order: ``token``, ``class``, ``n_shingles``.
 
@@ -119,11 +125,9 @@ def _postings(classes: DataFrame, rarity: np.ndarray, percent: int, wanted: np.n
         for batch in batches:
             for rows in w.text_slices(batch):
                 shingles, first = shingle_sets(rows["text"])
-                keys = _ordered(shingles, shared_rarity.value, 0)
                 sizes = np.diff(first)
-                lengths = [_prefix_size(int(size), percent) for size in sizes]
-                tokens = [np.sort(keys[a:b])[:n] for a, b, n in zip(first[:-1], first[1:], lengths)]
-                tokens, owner = np.concatenate(tokens), np.repeat(np.arange(len(sizes)), lengths)
+                tokens = _prefixes(shingles, first, shared_rarity.value, 0, percent)
+                tokens, owner = np.concatenate(tokens), np.repeat(np.arange(len(sizes)), [len(t) for t in tokens])
                 if wanted is not None:
                     kept = w.in_slots(wanted, tokens)
                     tokens, owner = tokens[kept], owner[kept]
@@ -134,25 +138,25 @@ def _postings(classes: DataFrame, rarity: np.ndarray, percent: int, wanted: np.n
     return classes.select("class", "text").mapInArrow(post, "token long, class long, n_shingles long")
 
 
-def _sets(classes: DataFrame, rarity: np.ndarray, percent: int) -> DataFrame:
-    """Full shingle sets of classes, and their prefixes under the further orders: ``class``, ``shingles``, ``prefixes``."""
+def _sets(classes: DataFrame, rarity: np.ndarray, percent: int, wanted: np.ndarray) -> DataFrame:
+    """Full shingle sets of classes, and their prefixes under the further orders: ``class``, ``shingles``, ``prefixes``.
+
+    Classes that share no prefix shingle in the first order are left out where they are read, but for a few
+    that only seem to; ``wanted`` is as in ``_postings``.
+    """
     shared_rarity = classes.sparkSession.sparkContext.broadcast(rarity)
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in w.text_slices(batch):
                 shingles, first = shingle_sets(rows["text"])
-                bounds = list(zip(first[:-1], first[1:]))
-                prefixes = [[] for _ in bounds]
-                for order in range(1, ORDERS):
-                    keys = _ordered(shingles, shared_rarity.value, order)
-                    for row, (a, b) in enumerate(bounds):
-                        prefixes[row].append(np.sort(keys[a:b])[: _prefix_size(int(b - a), percent)].view(np.int64))
+                by_order = [_prefixes(shingles, first, shared_rarity.value, order, percent) for order in range(ORDERS)]
+                kept = [row for row, tokens in enumerate(by_order[0]) if w.in_slots(wanted, tokens).any()]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        rows["class"],
-                        pa.array([shingles[a:b].view(np.int64) for a, b in bounds], pa.list_(pa.int64())),
-                        pa.array(prefixes, pa.list_(pa.list_(pa.int64()))),
+                        rows["class"].take(pa.array(kept, pa.int64())),
+                        pa.array([shingles[first[row] : first[row + 1]].view(np.int64) for row in kept], pa.list_(pa.int64())),
+                        pa.array([[order[row].view(np.int64) for order in by_order[1:]] for row in kept], pa.list_(pa.list_(pa.int64()))),
                     ],
                     names=["class", "shingles", "prefixes"],
                 )
@@ -166,12 +170,12 @@ def _both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
     return sides.join(sets.select("class", column), "class").groupBy("left", "right").agg(F.collect_list(column).alias("both"))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, prefixes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``left``, ``right``) that pass the filters of all orders and are similar on full sets."""
     in_all_orders = F.forall(
         F.arrays_zip(F.col("both")[0].alias("a"), F.col("both")[1].alias("b")), lambda p: F.arrays_overlap(p["a"], p["b"])
     )
-    candidates = stored(_both(stored(pairs), sets, "prefixes").where(in_all_orders).select("left", "right"))
+    candidates = stored(_both(stored(pairs), prefixes, "prefixes").where(in_all_orders).select("left", "right"))
     left, right = F.col("both")[0], F.col("both")[1]
     shared = F.size(F.array_intersect(left, right))
     similar = 100 * shared >= percent * (F.size(left) + F.size(right) - shared)
@@ -259,14 +263,16 @@ def overlap_groups(documents: DataFrame, percent: int = SIMILAR_PERCENT) -> Data
 
     rarity = _rarity(classes)
     common = stored(_postings(classes, rarity, percent).groupBy("token").count().where("count > 1").select("token"))
-    postings = _postings(classes, rarity, percent, wanted=w.slot_table(common))
+    wanted = w.slot_table(common)
+    postings = _postings(classes, rarity, percent, wanted)
     postings = stored(postings.join(common, "token", "left_semi"))
-    candidates = classes.join(postings.select("class").distinct(), "class", "left_semi")
-    sets = stored(_sets(candidates, rarity, percent))
+    # Hashes take more room than the texts they come from, so full sets are made again where they are needed.
+    sets = _sets(classes, rarity, percent, wanted)
+    prefixes = stored(sets.select("class", "prefixes"))
 
-    links = cut_lineage(_verified(_pivot_pairs(postings, percent), sets, percent))
+    links = cut_lineage(_verified(_pivot_pairs(postings, percent), prefixes, sets, percent))
     lists = cut_lineage(_open_lists(postings, connected_components(links)))
-    links = links.union(_verified(_pairs_of_short_lists(lists, percent), sets, percent))
+    links = links.union(_verified(_pairs_of_short_lists(lists, percent), prefixes, sets, percent))
     groups = connected_components(links.union(_links_of_long_lists(lists, sets, percent)))
 
     labelled = classes.join(groups.withColumnRenamed("node", "class"), "class", "left").select(
