@@ -3,7 +3,8 @@
 Alternating star contraction: every node points its larger neighbours to the
 smallest neighbour, until each component is a star around its smallest node.
 Each step is one aggregate and one join; the number of steps grows with the
-logarithm of the longest chain, not with the size of a component.
+logarithm of the longest chain, not with the size of a component. The links of
+a node that has very many are spread over several tasks.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebook.llm.skew import join_groups, part_of, parts_held
 from closebook.llm.storage import cut_lineage
 
 
@@ -38,11 +40,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _point_across(stars: DataFrame) -> DataFrame:
     """Point all larger neighbours of a node to the smallest node around it."""
-    both = stars.union(stars.select("component", "node"))
-    lowest = both.groupBy("node").agg(F.least(F.min("component"), F.col("node")).alias("low"))
+    both = stars.union(stars.select("component", "node")).withColumn("part", part_of("component"))
+    lowest = both.groupBy("node").agg(F.least(F.min("component"), F.col("node")).alias("low"), parts_held().alias("parts"))
     return (
-        both.where("component > node")
-        .join(lowest, "node")
+        join_groups(both.where("component > node"), lowest, ["node"])
         .select(F.col("component").alias("node"), F.col("low").alias("component"))
         .distinct()
     )
@@ -50,9 +51,10 @@ def _point_across(stars: DataFrame) -> DataFrame:
 
 def _point_down(stars: DataFrame) -> DataFrame:
     """Point a node and its smaller neighbours to the smallest of them."""
-    lowest = stars.groupBy("node").agg(F.min("component").alias("low"))
+    stars = stars.withColumn("part", part_of("component"))
+    lowest = stars.groupBy("node").agg(F.min("component").alias("low"), parts_held().alias("parts"))
     return (
-        stars.join(lowest, "node")
+        join_groups(stars, lowest, ["node"])
         .select(F.explode(F.array("node", "component")).alias("node"), F.col("low").alias("component"))
         .where("node != component")
         .distinct()

@@ -2,8 +2,9 @@
 
 Copies are combined in three stages: inside each input partition, then per
 digest and salt, then across salts. Every stage groups by the full text beside
-its digest, and each passes on one row per group, so a text that a third of all
-documents share never meets in one task. Only DataFrame expressions are used.
+its digest, and each passes on one row per group. Documents then find their
+group by digest and part, so a text that a third of all documents share never
+meets in one task. Only DataFrame expressions are used.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closebook.llm.skew import join_groups, part_of, parts_held
+
 SALTS = 16
 
 
@@ -37,20 +40,21 @@ def duplicate_groups(documents: DataFrame, salts: int = SALTS) -> DataFrame:
     texts = documents.where("doc_id is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), normalised_text().alias("text")
     )
-    digested = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    digested = texts.withColumns({"digest": F.unhex(F.sha2("text", 256)), "part": part_of("doc_id")})
     winners = (
-        digested.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(salts)).cast("int"))
-        .groupBy("digest", "text", "salt")
-        .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        digested.groupBy("digest", "text", (F.col("part") % salts).alias("salt"))
+        .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"), parts_held().alias("parts"))
         .groupBy("digest", "text")
-        .agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
+        .agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"), F.bit_or("parts").alias("parts"))
     )
     # Members find their group by digest; this stops if two texts ever share one.
     one_text = F.when(F.count("*") == 1, F.max("keep_id")).otherwise(
         F.raise_error(F.lit("two different texts have the same SHA-256 digest"))
     )
-    groups = winners.groupBy("digest").agg(one_text.cast("long").alias("keep_id"), F.max("group_size").alias("group_size"))
-    return digested.select("doc_id", "digest").join(groups, "digest").select(
+    groups = winners.groupBy("digest").agg(
+        one_text.cast("long").alias("keep_id"), F.max("group_size").alias("group_size"), F.max("parts").alias("parts")
+    )
+    return join_groups(digested.drop("text"), groups, ["digest"]).select(
         "doc_id",
         "keep_id",
         "group_size",

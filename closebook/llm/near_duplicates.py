@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from closebook.llm import words as w
 from closebook.llm.components import connected_components
+from closebook.llm.skew import join_groups, part_of, parts_held
 from closebook.llm.storage import cut_lineage
 
 SHINGLE_WORDS = 5
@@ -218,8 +219,10 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         "doc_id long, n_shingles long, print_a long, print_b long, keys array<long>, signature binary",
     ))
     sets = ["print_a", "print_b", "n_shingles"]
-    filled = signed.where("n_shingles > 0")
-    classes = filled.groupBy(*sets).agg(F.min_by(F.struct("doc_id", "keys", "signature"), "doc_id").alias("first"))
+    filled = signed.where("n_shingles > 0").withColumn("part", part_of("doc_id"))
+    classes = filled.groupBy(*sets).agg(
+        F.min_by(F.struct("doc_id", "keys", "signature"), "doc_id").alias("first"), parts_held().alias("parts")
+    )
     postings = classes.select(
         F.explode("first.keys").alias("key"), F.col("first.doc_id").alias("doc_id"), F.col("first.signature").alias("signature")
     )
@@ -239,8 +242,9 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         .applyInArrow(_family_links, "left long, right long")
     )
     groups = connected_components(links)
-    members = classes.select(*sets, F.col("first.doc_id").alias("node")).join(groups, "node", "left")
-    component = F.coalesce("component", "node", "doc_id")
-    return signed.join(members, sets, "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
-    )
+    named = classes.select(*sets, "parts", F.col("first.doc_id").alias("node")).join(groups, "node", "left")
+    component = F.coalesce("component", "node").alias("component_id")
+    members = join_groups(filled.select("doc_id", "part", *sets), named.select(*sets, "parts", component), sets)
+    alone = signed.where("n_shingles = 0").withColumn("component_id", F.col("doc_id"))
+    columns = ["doc_id", "n_shingles", "component_id"]
+    return members.select(*columns).union(alone.select(*columns)).withColumn("kept", F.col("component_id") == F.col("doc_id"))

@@ -10,6 +10,7 @@ import numpy as np
 from closebook.llm import near_duplicates
 from closebook.llm.components import connected_components
 from closebook.llm.exact_duplicates import duplicate_groups
+from closebook.llm.skew import join_groups
 from tests.llm.conftest import SCHEMA, sentence
 
 
@@ -66,6 +67,20 @@ def test_near_groups_in_blocks(spark, monkeypatch):
     assert found == smallest_reachable(texts)
 
 
+def test_a_group_of_most_rows_is_spread(spark):
+    """Made-up copies: 300 of 320 rows share a text; they join their group in many parts, never twice."""
+    rows = [(i, "one text that most rows have" if i < 300 else sentence(i, 20)) for i in range(320)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    exact = {r.doc_id: (r.keep_id, r.group_size) for r in duplicate_groups(documents).collect()}
+    assert exact == {i: (299, 300) if i < 300 else (i, 1) for i in range(320)}
+    near = near_duplicates.near_duplicate_groups(documents).collect()
+    assert len(near) == 320 and {r.doc_id: r.component_id for r in near} == {i: 0 if i < 300 else i for i in range(320)}
+    groups = spark.createDataFrame([(7, "seven", 0b1001), (-1, "none", -(2**63))], "key long, value string, parts long")
+    rows = spark.createDataFrame([(7, 0), (7, 3), (7, 3), (-1, 63), (5, 0)], "key long, part int")
+    joined = sorted(map(tuple, join_groups(rows, groups, ["key"]).collect()))
+    assert joined == [(-1, "none"), (7, "seven"), (7, "seven"), (7, "seven")]
+
+
 def test_empty_tables(no_documents):
     assert duplicate_groups(no_documents).count() == 0
     assert near_duplicates.near_duplicate_groups(no_documents).count() == 0
