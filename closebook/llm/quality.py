@@ -21,7 +21,7 @@ from closebook.llm.storage import cut_lineage
 from closebook.llm.words import text_buffer, text_slices
 
 SAMPLE_TEXTS = 2000
-SLICES = 4  # of a text that a dictionary learns from
+SLICES = 8000  # that a dictionary learns from, besides one for each text
 SLICE_CHARS = 1000
 DICTIONARY_BYTES = 200_000
 LEVEL = 3
@@ -65,12 +65,17 @@ def _fit_logistic(features: np.ndarray, target: np.ndarray, share: np.ndarray) -
 
 
 def _slices() -> Column:
-    """The whole ``text`` if it is short, else slices from its beginning to its end at equal distances."""
-    last = F.char_length("text") - SLICE_CHARS
-    spread = [
-        F.substring("text", F.floor(last * i / (SLICES - 1)).cast("int") + 1, F.lit(SLICE_CHARS)) for i in range(SLICES)
-    ]
-    return F.when(last < (SLICES - 1) * SLICE_CHARS, F.array("text")).otherwise(F.array(*spread))
+    """Slices of ``text`` from its beginning to its end at equal distances, by its share of all text of its ``quality``.
+
+    Together they cover every text if SLICES are enough for that.
+    """
+    length = F.char_length("text")
+    distance = F.greatest(F.sum(length).over(Window.partitionBy("quality")) / SLICES, F.lit(SLICE_CHARS))
+    number = F.ceil(length / distance).cast("int")
+    return F.transform(
+        F.sequence(F.lit(0), number - 1),
+        lambda i: F.substring("text", F.floor(length * i / number).cast("int") + 1, F.lit(SLICE_CHARS)),
+    )
 
 
 def learn_quality(labelled: DataFrame, texts: DataFrame, sample: int = SAMPLE_TEXTS) -> QualityModel | None:
@@ -78,7 +83,7 @@ def learn_quality(labelled: DataFrame, texts: DataFrame, sample: int = SAMPLE_TE
 
     Uses at most ``2 * sample`` labelled documents of each class, chosen by a
     hash of their id. One half is for the dictionaries, which learn from slices
-    spread evenly over each text; the other is for the curve, which is fitted on
+    spread evenly over all their text; the other is for the curve, which is fitted on
     whole texts, weighted by how common each label is among all of ``labelled``.
     Returns None if a class has too few texts to build a dictionary from.
     """
@@ -95,8 +100,9 @@ def learn_quality(labelled: DataFrame, texts: DataFrame, sample: int = SAMPLE_TE
     )
     slices = (
         sampled.where("place % 2 = 1")
+        .select("quality", "place", _slices().alias("slices"))
         .orderBy("quality", "place")
-        .select("quality", F.explode(_slices()).alias("text"))
+        .select("quality", F.explode("slices").alias("text"))
         .toArrow()
         .to_pylist()
     )
