@@ -4,8 +4,9 @@ All runs of words (k-grams) of all documents are joined with the k-grams of the
 templates. A hit at word i of a document and word j of a template votes for the
 diagonal i - j, which is where the template would start. A phrase stands where
 one diagonal holds every k-gram of it. A longer notice may have words added or
-left out, so the votes of neighbouring diagonals are merged, and the span they
-cover is checked against the notice's length.
+left out, so the votes of neighbouring diagonals are merged. Any passage of a
+notice counts, whichever part it is: the span has to hold PASSAGE_GRAMS different
+k-grams of it, or most of a notice that is shorter.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closebook.llm import words as w
+from closebook.llm.license_notices import NOTICES
 
 # Label and text of the phrases that are reported place by place.
 PHRASES = [
@@ -32,21 +34,11 @@ OTHER_PHRASES = [
     ("cc-by-sa", "cc by sa"),
     ("all-rights-reserved", "all rights reserved"),
 ]
-# Label and opening words of the notices that licenses ask to be copied.
-NOTICES = [
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"),
-    ("apache", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of"),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
-    ("unlicense", "This is free and unencumbered software released into the public domain"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution"),
-]
 PHRASE_GRAM = 2
 NOTICE_GRAM = 3
 NEAR_DIAGONALS = 3
-COVERED = 0.6
+PASSAGE_GRAMS = 20  # warranty clauses of different licenses share up to about 12
+COVERED = 0.6  # of a notice too short for such a passage
 
 
 def _template_grams(spark: SparkSession) -> DataFrame:
@@ -95,7 +87,7 @@ def license_scan(documents: DataFrame) -> DataFrame:
     non-ASCII characters; A-Z equal a-z. Returns one row per ``doc_id``: ``n_words``; ``n_phrases``, ``first_word``
     and ``last_word`` (how many phrases stand in the text, and the first and last word at which one starts);
     ``phrase_labels`` and ``labels`` (those of the counted phrases, and of everything found; sorted, comma-joined);
-    ``score`` (the largest covered share of any template). Null and empty texts have no words and no labels.
+    ``score`` (how much of any phrase, or of a passage long enough to count, was found at most). Null and empty texts have no words and no labels.
     Documents without an id are left out.
     """
     short_grams = F.greatest(F.col("n_words") - (PHRASE_GRAM - 1), F.lit(0))
@@ -130,11 +122,14 @@ def license_scan(documents: DataFrame) -> DataFrame:
             F.first("counted").alias("counted"),
             F.first("phrase").alias("phrase"),
             F.min("diagonal").alias("start"),
-            (F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.first("n_grams")).alias("covered"),
+            F.first("n_grams").alias("n_grams"),
+            F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("matched"),
         )
     )
-    stands = F.col("counted") & (F.col("covered") == 1)
-    found = F.col("covered") >= F.when(F.col("phrase"), 1.0).otherwise(COVERED)
+    passage = F.least(F.ceil(F.col("n_grams") * COVERED), F.lit(PASSAGE_GRAMS))
+    share = F.col("matched") / F.when(F.col("phrase"), F.col("n_grams")).otherwise(passage)
+    found = share >= 1
+    stands = F.col("counted") & found
     joined = lambda condition: F.array_join(F.array_sort(F.collect_set(F.when(condition, F.col("label")))), ",")
     return spans.groupBy("doc_id").agg(
         F.max("n_words").alias("n_words"),
@@ -143,5 +138,5 @@ def license_scan(documents: DataFrame) -> DataFrame:
         F.max(F.when(stands, F.col("start"))).alias("last_word"),
         joined(stands).alias("phrase_labels"),
         joined(found).alias("labels"),
-        F.coalesce(F.max("covered"), F.lit(0.0)).alias("score"),
+        F.coalesce(F.least(F.max(share), F.lit(1.0)), F.lit(0.0)).alias("score"),
     )

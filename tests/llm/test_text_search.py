@@ -6,7 +6,8 @@ import hashlib
 import re
 
 from closebook.llm.decontaminate import benchmark_overlap
-from closebook.llm.licenses import NOTICES, PHRASES, license_scan
+from closebook.llm.license_notices import NOTICES
+from closebook.llm.licenses import PHRASES, license_scan
 from tests.llm.conftest import SCHEMA, sentence
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -53,7 +54,7 @@ def test_benchmark_overlap(spark, documents, texts, no_documents):
 
 def test_license_phrases_and_notices(spark, texts, no_documents):
     # Made-up texts around the phrases; one notice has a word left out.
-    notice = NOTICES[3][1].replace("source and binary", "binary")
+    notice = dict(NOTICES)["bsd"][:400].replace("source and binary", "binary")
     rows = texts + [
         (30, "MIT License. The MIT licence, mit\nlicense; GNU General Public License GNU General Public"),
         (31, f"words before {notice} words after"),
@@ -75,3 +76,17 @@ def test_license_phrases_and_notices(spark, texts, no_documents):
         )
     assert (found[31].labels, found[32].labels, found[33].labels) == ("bsd", "cc-by,cc-by-nc", "")
     assert license_scan(no_documents).count() == 0
+
+
+def test_any_part_of_a_notice_names_its_license(spark):
+    """Every third of a long notice has the label of that license alone; words in another order have none."""
+    rows = []
+    for label, notice in NOTICES:
+        own = notice.split()
+        size = max(len(own) // 3, min(len(own), 30))
+        rows += [(label, " ".join(own[i : i + size])) for i in range(0, len(own) - size + 1, size)]
+        rows.append(("", " ".join(sorted(own))))
+    documents = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = {r.doc_id: (r.labels, r.score) for r in license_scan(documents).collect()}
+    assert {i: labels for i, (labels, _) in found.items()} == {i: label for i, (label, _) in enumerate(rows)}
+    assert all(0 <= score <= 1 and (score == 1) == bool(labels) for labels, score in found.values())
