@@ -16,19 +16,27 @@ from pyspark.sql import functions as F
 
 from closebook.llm import decontaminate, exact_duplicates, near_duplicates, packing, quality
 from closebook.llm.jobs import ACCEPTED_QUALITY, tokenizer_path
+from closebook.llm.storage import cut_lineage
 from closebook.session import shared_dir
 
-
 ROW_KEY = "closebook_row_key"
+SHARED = "closebook_shared_key"
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
+def _keyed(docs: DataFrame, bits: int = 64) -> DataFrame:
     """Add a key that only rows with the same ``doc_id`` and ``text`` share; either may be null.
 
-    It is a 64-bit hash, so two different rows agree with a probability of about 2**-64.
+    The key is a hash of ``bits`` bits. Different rows that share one are found by a second hash, which
+    then becomes their key, so two rows are confused only if 128 bits agree.
     """
-    missing = [F.col(name).isNull() for name in ("doc_id", "text")]
-    return docs.withColumn(ROW_KEY, F.xxhash64("doc_id", "text", *missing))
+    content = ["doc_id", "text", *(F.col(name).isNull() for name in ("doc_id", "text"))]
+    first, second = (F.xxhash64(F.lit(seed), *content) for seed in (1, 2))
+    first = F.shiftright(first, 64 - bits)
+    hashes = docs.select(first.alias("first"), second.alias("second")).distinct()
+    shared = cut_lineage(hashes.groupBy("first").count().where("count > 1").select(F.col("first").alias(ROW_KEY), F.lit(True).alias(SHARED)))
+    # n documents share about n * n / 2**65 hashes: 70 for 50 billion documents.
+    marked = docs.withColumn(ROW_KEY, first).join(F.broadcast(shared), ROW_KEY, "left")
+    return marked.withColumn(ROW_KEY, F.when(F.col(SHARED), second).otherwise(F.col(ROW_KEY))).select(*docs.columns, ROW_KEY)
 
 
 def _by_key(keyed: DataFrame) -> DataFrame:
@@ -36,16 +44,15 @@ def _by_key(keyed: DataFrame) -> DataFrame:
     return keyed.select(F.col(ROW_KEY).alias("doc_id"), "text")
 
 
-def _one_of_each(docs: DataFrame, groups: DataFrame, choice: Column) -> DataFrame:
+def _one_of_each(keyed: DataFrame, groups: DataFrame, choice: Column) -> DataFrame:
     """One row of each group; ``groups`` has the ``group`` of every key (as ``doc_id``), ``choice`` picks a key."""
-    keyed = _keyed(docs)
     members = groups.select(F.col("doc_id").alias(ROW_KEY), "group").distinct()
     kept = (
         members.join(keyed.select(ROW_KEY, "doc_id").distinct(), ROW_KEY)
         .groupBy("group")
         .agg(choice.alias(ROW_KEY))
     )
-    return keyed.dropDuplicates([ROW_KEY]).join(kept, ROW_KEY, "left_semi").select(*docs.columns)
+    return keyed.dropDuplicates([ROW_KEY]).join(kept, ROW_KEY, "left_semi").drop(ROW_KEY)
 
 
 def accept_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,16 +66,18 @@ def accept_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group with the same text: that with the largest ``doc_id``."""
-    groups = exact_duplicates.duplicate_groups(_by_key(_keyed(docs)))
+    keyed = _keyed(docs)
+    groups = exact_duplicates.duplicate_groups(_by_key(keyed))
     largest = F.max_by(ROW_KEY, F.struct("doc_id", ROW_KEY))  # a null id is the smallest
-    return _one_of_each(docs, groups.withColumnRenamed("text_sha256", "group"), largest)
+    return _one_of_each(keyed, groups.withColumnRenamed("text_sha256", "group"), largest)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: that with the smallest ``doc_id``."""
-    groups = near_duplicates.near_duplicate_groups(_by_key(_keyed(docs)))
+    keyed = _keyed(docs)
+    groups = near_duplicates.near_duplicate_groups(_by_key(keyed))
     smallest = F.min_by(ROW_KEY, F.struct(F.col("doc_id").isNull(), "doc_id", ROW_KEY))
-    return _one_of_each(docs, groups.withColumnRenamed("component_id", "group"), smallest)
+    return _one_of_each(keyed, groups.withColumnRenamed("component_id", "group"), smallest)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
