@@ -89,6 +89,13 @@ def fold_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def unfolded_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """The latest change of each doc_no whose line in ``snapshot`` does not show it yet, late arrivals included."""
+    folded = snapshot.select("doc_no", F.coalesce("last_change_seq", F.lit(-1)).alias("folded_seq"))
+    latest = latest_journal_changes(changes).join(folded, "doc_no", "left")
+    return latest.where("folded_seq is null or change_seq > folded_seq").drop("folded_seq")
+
+
 def changed_doc_numbers(changes: DataFrame) -> DataFrame:
     """The distinct doc_no values a feed touches."""
     return changes.select("doc_no").distinct()

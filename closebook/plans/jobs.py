@@ -11,9 +11,9 @@ replaces its own output.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closebook.operators import (
     account_repair,
@@ -40,6 +40,7 @@ from closebook.operators import (
 from closebook.plans import close, refresh
 from closebook.session import job_dir
 from closebook.sources import export, ingest, readers
+from closebook.streaming.tables import compact_journal
 
 AS_OF = dt.date(2024, 12, 31)
 GROUP_CURRENCY = "INR"
@@ -330,10 +331,20 @@ def _current_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge.apply_status_updates(_invoices(spark, tables_dir), _updates(spark, tables_dir))
 
 
+def _journal_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored journal snapshot, brought up to date; journal files that changed start a new one."""
+    file = F.col("_metadata")
+    files = spark.read.parquet(_path(tables_dir, "gl_postings")).select(
+        F.xxhash64(file["file_path"], file["file_size"], file["file_modification_time"]).alias("file")
+    )
+    version = files.distinct().agg(F.sum(F.col("file").cast("decimal(38,0)"))).first()[0]
+    out = job_dir(spark, "journal_snapshot", tables_dir, str(version))
+    return compact_journal(_journal(spark, tables_dir), _changes(spark, tables_dir), out)
+
+
 def journal_change_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = job_dir(spark, "journal_change_merge", tables_dir)
-    _current_journal(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/journal")
-    return readers.read_journal(spark, f"{out}/journal")
+    """The current journal, read from the snapshot that ``journal_compaction`` keeps too."""
+    return _journal_snapshot(spark, tables_dir).where("not deleted").select(*merge.JOURNAL_COLUMNS)
 
 
 def invoice_status_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -362,13 +373,8 @@ def incremental_pnl_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def journal_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The journal with its whole change log folded in.
-
-    Every run writes a folder of its own, so a stop midway leaves earlier snapshots and the log as they were.
-    """
-    out = f"{job_dir(spark, 'journal_compaction', tables_dir)}/{uuid.uuid4().hex}"
-    merge.fold_changes(merge.uncompacted(_journal(spark, tables_dir)), _changes(spark, tables_dir)).write.parquet(out)
-    return spark.read.parquet(out)
+    """The journal with its whole change log folded in; a later run folds in newer changes only."""
+    return _journal_snapshot(spark, tables_dir)
 
 
 def period_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from closebook.operators.merge import INVOICE_COLUMNS, JOURNAL_COLUMNS, fold_changes, uncompacted
+from closebook.operators.merge import INVOICE_COLUMNS, JOURNAL_COLUMNS, fold_changes, uncompacted, unfolded_changes
 from closebook.sources.schemas import JOURNAL
 
 BUCKET_ROWS = 1_000_000  # about 128 MB of journal lines
@@ -68,10 +68,11 @@ class BucketTable:
         return cls(path, found.buckets, StructType.fromJson(json.loads(found.schema)), found.folders, last)
 
     @classmethod
-    def create(cls, rows: DataFrame, key: str, path: str) -> None:
-        """Start a table from ``rows``, unless it exists."""
+    def create(cls, rows: DataFrame, key: str, path: str, size: int | None = None) -> None:
+        """Start a table from ``rows``, unless it exists; ``size`` is about how many there are, if known."""
         if cls.latest(rows.sparkSession, path) is None:
-            cls(path, rows.count() // BUCKET_ROWS + 1, rows.schema, {}, -1).replace(rows, key)
+            size = rows.count() if size is None else size
+            cls(path, size // BUCKET_ROWS + 1, rows.schema, {}, -1).replace(rows, key)
 
     def read(self, spark: SparkSession, only: list[int] | None = None) -> DataFrame:
         """All rows, or those of some buckets."""
@@ -109,6 +110,21 @@ def merge_journal(changes: DataFrame, path: str) -> None:
     merge_buckets(changes, "doc_no", path, fold_changes)
 
 
+def compact_journal(journal: DataFrame, changes: DataFrame, path: str) -> DataFrame:
+    """The journal with all ``changes`` folded in, deleted lines included, kept as a snapshot at ``path``.
+
+    The first run folds the whole log into ``journal``. Later ones start from the snapshot, take only changes it
+    does not show yet and rewrite only the buckets those fall into. A stop leaves the previous snapshot in use.
+    """
+    spark = journal.sparkSession
+    snapshot = BucketTable.latest(spark, path)
+    if snapshot is None:
+        BucketTable.create(fold_changes(uncompacted(journal), changes), "doc_no", path, journal.count())
+    else:
+        merge_journal(unfolded_changes(snapshot.read(spark), changes), path)
+    return BucketTable.latest(spark, path).read(spark)
+
+
 def current_journal(spark: SparkSession, path: str) -> DataFrame:
     """The journal lines that stand."""
     return BucketTable.latest(spark, path).read(spark).where("not deleted").select(*JOURNAL_COLUMNS)
