@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
-from closebook.operators import enrich, filters, ledger, merge, trend
+from closebook.operators import drift, enrich, filters, ledger, merge, trend
 from closebook.sources import readers
 
 
@@ -16,6 +17,10 @@ def plan_of(df) -> str:
     return buffer.getvalue()
 
 
+def shuffles_of(df) -> int:
+    return len(re.findall(r"\bExchange \(", plan_of(df).split("\n\n")[0]))
+
+
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
 
@@ -65,3 +70,15 @@ def test_trend_window_runs_above_the_monthly_aggregate(spark, data_root):
     plan = plan_of(trend.pnl_trend(journal))
     tree = plan.split("\n\n")[0]
     assert tree.index("Window") < tree.index("HashAggregate")
+
+
+def test_drift_leaves_lines_of_equal_parts_in_place(spark, data_root):
+    """Only the last join moves lines, whatever size of table Spark takes for small."""
+    journal, _, _ = _tables(spark, data_root)
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        assert shuffles_of(drift.replica_drift(journal, journal.where("doc_no not like '%7'"))) == 2
+    finally:
+        spark.conf.set(setting, usual)
