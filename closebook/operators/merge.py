@@ -9,6 +9,8 @@ never overwrites a newer one and a re-delivered record changes nothing.
 
 The reduced feed then meets the base table in one join on the key. The base
 is de-duplicated on the same key first, so the join reuses that partitioning.
+Its rows are dealt by key before copies are dropped, so each line is moved and
+sorted once; dropping copies in every input task as well would sort the whole table there.
 """
 
 from __future__ import annotations
@@ -44,7 +46,7 @@ def apply_journal_changes(journal: DataFrame, changes: DataFrame, deduplicate: b
     Lines not in the feed keep their values; replayed journal lines appear once
     (``deduplicate=False`` skips that step for a journal already keyed by doc_no).
     """
-    base = journal.dropDuplicates(["doc_no"]) if deduplicate else journal
+    base = journal.repartition("doc_no").dropDuplicates(["doc_no"]) if deduplicate else journal
     latest = latest_journal_changes(changes)
     joined = base.alias("b").join(latest.alias("c"), on="doc_no", how="full_outer")
     changed = F.col("c.change_seq").isNotNull()
@@ -58,22 +60,36 @@ def apply_journal_changes(journal: DataFrame, changes: DataFrame, deduplicate: b
     return surviving.select(*columns)
 
 
+def unchanged(lines: DataFrame) -> DataFrame:
+    """Journal lines in the columns of a snapshot that holds no changes yet."""
+    return lines.withColumns({"last_change_seq": F.lit(None).cast("long"), "deleted": F.lit(False)})
+
+
 def uncompacted(journal: DataFrame) -> DataFrame:
     """Journal lines as a snapshot that holds no changes yet: once per doc_no, none deleted."""
-    return journal.dropDuplicates(["doc_no"]).withColumns(
-        {"last_change_seq": F.lit(None).cast("long"), "deleted": F.lit(False)}
-    )
+    return unchanged(journal.repartition("doc_no").dropDuplicates(["doc_no"]))
 
 
-def fold_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+def fold_changes(snapshot: DataFrame, changes: DataFrame, keys: tuple[str, ...] = ("doc_no",)) -> DataFrame:
     """A journal snapshot with ``changes`` folded in.
 
     Every doc_no keeps the number of the change that set it, deleted lines
     included, so changes may be folded in any order and any number of times: an
     older one that arrives later loses. Rows with ``deleted`` false are the
     current journal.
+
+    Lines and changes are dealt to tasks together, by the first of ``keys``, and stay there. A table that
+    keeps its lines in parts names the column of the part before doc_no; both sides need to have it.
     """
-    joined = snapshot.alias("s").join(latest_journal_changes(changes).alias("c"), "doc_no", "full_outer")
+    lines = snapshot.select(*keys, F.struct(*(c for c in snapshot.columns if c not in keys)).alias("s"))
+    records = changes.select(*keys, F.struct("change_seq", "op", *CHANGE_IMAGE).alias("c"))
+    unknown = F.when(F.col("doc_no").isNull(), F.col("c").isNull()).alias("unknown")  # without a number nothing belongs together
+    joined = (
+        lines.unionByName(records, allowMissingColumns=True)
+        .repartition(keys[0])
+        .groupBy(*keys, unknown)
+        .agg(F.first("s", ignorenulls=True).alias("s"), F.max_by("c", "c.change_seq").alias("c"))
+    )
     newer = F.coalesce(F.col("c.change_seq") > F.coalesce("s.last_change_seq", F.lit(-1)), F.lit(False))
     deletes = F.col("c.op") == "D"
     image = [
@@ -81,7 +97,7 @@ def fold_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         for name in CHANGE_IMAGE
     ]
     return joined.select(
-        "doc_no",
+        *keys,
         *image,
         F.col("s.line_text").alias("line_text"),
         F.when(newer, F.col("c.change_seq")).otherwise(F.col("s.last_change_seq")).alias("last_change_seq"),
@@ -114,7 +130,7 @@ def apply_status_updates(invoices: DataFrame, updates: DataFrame) -> DataFrame:
     null or off-list included; others keep their own. Updates naming unknown
     invoices are ignored; other columns are unchanged.
     """
-    base = invoices.dropDuplicates(["invoice_no"])
+    base = invoices.repartition("invoice_no").dropDuplicates(["invoice_no"])
     latest = latest_status_updates(updates)
     joined = base.alias("i").join(latest.alias("u"), on="invoice_no", how="left")
     status = F.when(F.col("u.update").isNotNull(), F.col("u.update.status")).otherwise(F.col("i.status"))

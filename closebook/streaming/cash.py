@@ -23,7 +23,7 @@ from closebook.streaming.tables import BucketTable, bucket_of, merge_buckets, mi
 
 def create_balances(invoices: DataFrame, folder: str) -> None:
     """Start with every invoice unpaid, once per invoice_no, unless the table exists."""
-    unpaid = invoices.dropDuplicates(["invoice_no"]).select(
+    unpaid = invoices.select(
         "invoice_no",
         "profit_centre",
         "invoice_amt",
@@ -61,7 +61,7 @@ def apply_payments(payments: DataFrame, batch_id: int, folder: str) -> None:
         return stored.join(paid, "invoice_no", "left").withColumns({
             "paid_total": F.when(due, F.col("paid_total") + F.col("paid")).otherwise(F.col("paid_total")).cast(MONEY_SUM),
             "last_batch": F.when(due, F.lit(batch_id).cast("long")).otherwise(F.col("last_batch")),
-        }).drop("paid")
+        }).drop("paid").repartition("bucket")
 
     merge_buckets(new, "invoice_no", f"{folder}/invoices", add)
 

@@ -7,6 +7,9 @@ appears whole or not at all, so a stop at any moment leaves the last complete ve
 readers never see half a batch. Folders that no manifest names any more may be deleted
 while no reader uses them; the stream leaves them alone.
 
+Rows are dealt to tasks by bucket before copies are dropped and journal changes folded in, so
+a journal line moves once on its way into a version.
+
 Every row remembers the source order of the change that set it, removed rows included,
 so an older change that arrives later loses and a replayed batch changes nothing.
 """
@@ -23,11 +26,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from closebook.operators.merge import INVOICE_COLUMNS, JOURNAL_COLUMNS, fold_changes, uncompacted, unfolded_changes
+from closebook.operators.merge import INVOICE_COLUMNS, JOURNAL_COLUMNS, fold_changes, unchanged, unfolded_changes
 from closebook.sources.schemas import JOURNAL
 
 BUCKET_ROWS = 1_000_000  # about 128 MB of journal lines
 _MANIFEST = "buckets int, schema string, folders map<int,string>, version long"
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def bucket_of(key: str, buckets: int) -> Column:
@@ -68,11 +72,22 @@ class BucketTable:
         return cls(path, found.buckets, StructType.fromJson(json.loads(found.schema)), found.folders, last)
 
     @classmethod
-    def create(cls, rows: DataFrame, key: str, path: str, size: int | None = None) -> None:
-        """Start a table from ``rows``, unless it exists; ``size`` is about how many there are, if known."""
+    def create(cls, rows: DataFrame, key: str, path: str, batch: DataFrame | None = None, apply: Merge | None = None) -> None:
+        """Start a table from ``rows``, once per ``key``, unless it exists; with ``batch``, from ``apply(rows, batch)``.
+
+        ``apply`` is as in ``merge_buckets``, and has to bear copies of rows.
+        """
         if cls.latest(rows.sparkSession, path) is None:
-            size = rows.count() if size is None else size
-            cls(path, size // BUCKET_ROWS + 1, rows.schema, {}, -1).replace(rows, key)
+            table = cls(path, rows.count() // BUCKET_ROWS + 1, rows.schema, {}, -1)
+            rows = table.labelled(rows, key)
+            if batch is None:
+                table.replace(rows.repartition("bucket").dropDuplicates(["bucket", key]), key)
+            else:
+                table.replace(apply(rows, table.labelled(batch, key)), key)
+
+    def labelled(self, rows: DataFrame, key: str) -> DataFrame:
+        """``rows`` with the ``bucket`` they belong to."""
+        return rows.withColumn("bucket", bucket_of(key, self.buckets))
 
     def read(self, spark: SparkSession, only: list[int] | None = None) -> DataFrame:
         """All rows, or those of some buckets."""
@@ -82,9 +97,12 @@ class BucketTable:
         return spark.read.schema(self.schema).parquet(*paths)
 
     def replace(self, rows: DataFrame, key: str) -> None:
-        """Make a new version in which ``rows`` replace the buckets they fall into."""
+        """Make a new version in which ``rows`` replace the buckets they fall into.
+
+        ``rows`` have their ``bucket``, each in one task; files are sorted by key, which makes them smaller.
+        """
         spark, name = rows.sparkSession, uuid.uuid4().hex
-        bucketed = rows.withColumn("bucket", bucket_of(key, self.buckets)).repartition("bucket")
+        bucketed = rows.sortWithinPartitions("bucket", key)
         bucketed.write.partitionBy("bucket").parquet(f"{self.path}/data/{name}")
         written = spark.read.schema(bucketed.schema).parquet(f"{self.path}/data/{name}")
         folders = self.folders | {row.bucket: name for row in written.select("bucket").distinct().collect()}
@@ -92,22 +110,30 @@ class BucketTable:
         manifest.coalesce(1).write.mode("append").parquet(f"{self.path}/manifest")
 
 
-def merge_buckets(batch: DataFrame, key: str, path: str, apply: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-    """Rewrite the buckets that ``batch`` touches with ``apply(stored rows, batch)``."""
+def merge_buckets(batch: DataFrame, key: str, path: str, apply: Merge) -> None:
+    """Rewrite the buckets that ``batch`` touches with ``apply(stored rows, batch)``.
+
+    Both have their ``bucket``; ``apply`` returns rows that have it too, with all of one bucket in the same task.
+    """
     table = BucketTable.latest(batch.sparkSession, path)
     touched = [row.bucket for row in batch.select(bucket_of(key, table.buckets).alias("bucket")).distinct().collect()]
     if touched:
-        table.replace(apply(table.read(batch.sparkSession, touched), batch), key)
+        stored = table.read(batch.sparkSession, touched)
+        table.replace(apply(table.labelled(stored, key), table.labelled(batch, key)), key)
 
 
 def create_journal(journal: DataFrame, path: str) -> None:
     """Start the journal table from ``journal``, once per doc_no, unless it exists."""
-    BucketTable.create(uncompacted(journal), "doc_no", path)
+    BucketTable.create(unchanged(journal), "doc_no", path)
+
+
+def _fold(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    return fold_changes(stored, changes, keys=("bucket", "doc_no"))
 
 
 def merge_journal(changes: DataFrame, path: str) -> None:
     """Apply change records to the journal table; per doc_no the highest change_seq decides."""
-    merge_buckets(changes, "doc_no", path, fold_changes)
+    merge_buckets(changes, "doc_no", path, _fold)
 
 
 def compact_journal(journal: DataFrame, changes: DataFrame, path: str) -> DataFrame:
@@ -119,7 +145,7 @@ def compact_journal(journal: DataFrame, changes: DataFrame, path: str) -> DataFr
     spark = journal.sparkSession
     snapshot = BucketTable.latest(spark, path)
     if snapshot is None:
-        BucketTable.create(fold_changes(uncompacted(journal), changes), "doc_no", path, journal.count())
+        BucketTable.create(unchanged(journal), "doc_no", path, changes, _fold)
     else:
         merge_journal(unfolded_changes(snapshot.read(spark), changes), path)
     return BucketTable.latest(spark, path).read(spark)
@@ -133,7 +159,7 @@ def current_journal(spark: SparkSession, path: str) -> DataFrame:
 def create_invoices(invoices: DataFrame, path: str) -> None:
     """Start the invoice table from ``invoices``, once per invoice_no, unless it exists."""
     order = F.lit(None).cast("struct<changed_at: timestamp_ntz, update_id: bigint>")
-    BucketTable.create(invoices.dropDuplicates(["invoice_no"]).withColumn("updated", order), "invoice_no", path)
+    BucketTable.create(invoices.withColumn("updated", order), "invoice_no", path)
 
 
 def _changed_invoices(stored: DataFrame, updates: DataFrame) -> DataFrame:
@@ -144,7 +170,7 @@ def _changed_invoices(stored: DataFrame, updates: DataFrame) -> DataFrame:
     return joined.withColumns({
         "status": F.when(newer, F.col("new.status")).otherwise(F.col("status")),
         "updated": F.when(newer, F.col("at")).otherwise(F.col("updated")),
-    }).drop("at", "new")
+    }).drop("at", "new").repartition("bucket")
 
 
 def merge_invoices(updates: DataFrame, path: str) -> None:

@@ -8,6 +8,7 @@ import re
 
 from closebook.operators import drift, enrich, filters, ledger, merge, trend
 from closebook.sources import readers
+from closebook.streaming import tables
 
 
 def plan_of(df) -> str:
@@ -82,3 +83,22 @@ def test_drift_leaves_lines_of_equal_parts_in_place(spark, data_root):
         assert shuffles_of(drift.replica_drift(journal, journal.where("doc_no not like '%7'"))) == 2
     finally:
         spark.conf.set(setting, usual)
+
+
+def _count_shuffles(monkeypatch) -> list[int]:
+    """The shuffles behind each version of a table that is written from now on."""
+    counts = []
+
+    def replace(self, rows, key, write=tables.BucketTable.replace):
+        counts.append(shuffles_of(rows))
+        write(self, rows, key)
+
+    monkeypatch.setattr(tables.BucketTable, "replace", replace)
+    return counts
+
+
+def test_compaction_moves_each_line_once(spark, data_root, tmp_path, monkeypatch):
+    journal, _, changes = _tables(spark, data_root)
+    counts = _count_shuffles(monkeypatch)
+    tables.compact_journal(journal, changes, str(tmp_path / "snapshot"))
+    assert counts == [1]
