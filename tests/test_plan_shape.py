@@ -102,3 +102,11 @@ def test_compaction_moves_each_line_once(spark, data_root, tmp_path, monkeypatch
     counts = _count_shuffles(monkeypatch)
     tables.compact_journal(journal, changes, str(tmp_path / "snapshot"))
     assert counts == [1]
+
+
+def test_a_batch_of_changes_moves_each_line_once(spark, data_root, tmp_path, monkeypatch):
+    journal, _, changes = _tables(spark, data_root)
+    counts = _count_shuffles(monkeypatch)
+    tables.create_journal(journal, str(tmp_path / "journal"))
+    tables.merge_journal(changes, str(tmp_path / "journal"))
+    assert counts == [1, 1]
