@@ -87,10 +87,11 @@ def late_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def journal_change_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = job_dir(spark, "journal_change_stream", tables_dir)
     table = f"{out}/journal"
-    tables.create_journal(readers.read_journal(spark, readers.table_path(tables_dir, "gl_postings")), table)
+    journal = lambda session: readers.read_journal(session, readers.table_path(tables_dir, "gl_postings"))
     changes = sources.journal_change_stream(spark, _arriving(tables_dir, "gl_changes"))
-    merge = lambda batch, _: tables.merge_journal(batch, table)
+    merge = lambda batch, _: tables.merge_journal(batch, table, journal(batch.sparkSession))
     _drain_once(out, lambda: [pipelines.merge_into_table(changes, merge, f"{out}/checkpoint")])
+    tables.create_journal(journal(spark), table)  # if no change has arrived yet
     return tables.current_journal(spark, table)
 
 

@@ -131,9 +131,15 @@ def _fold(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return fold_changes(stored, changes, keys=("bucket", "doc_no"))
 
 
-def merge_journal(changes: DataFrame, path: str) -> None:
-    """Apply change records to the journal table; per doc_no the highest change_seq decides."""
-    merge_buckets(changes, "doc_no", path, _fold)
+def merge_journal(changes: DataFrame, path: str, journal: DataFrame | None = None) -> None:
+    """Apply change records to the journal table; per doc_no the highest change_seq decides.
+
+    If there is no table yet, it starts from ``journal`` with the changes folded in, so that its lines are written once.
+    """
+    if journal is not None and BucketTable.latest(changes.sparkSession, path) is None:
+        BucketTable.create(unchanged(journal), "doc_no", path, changes, _fold)
+    else:
+        merge_buckets(changes, "doc_no", path, _fold)
 
 
 def compact_journal(journal: DataFrame, changes: DataFrame, path: str) -> DataFrame:
@@ -144,10 +150,7 @@ def compact_journal(journal: DataFrame, changes: DataFrame, path: str) -> DataFr
     """
     spark = journal.sparkSession
     snapshot = BucketTable.latest(spark, path)
-    if snapshot is None:
-        BucketTable.create(unchanged(journal), "doc_no", path, changes, _fold)
-    else:
-        merge_journal(unfolded_changes(snapshot.read(spark), changes), path)
+    merge_journal(changes if snapshot is None else unfolded_changes(snapshot.read(spark), changes), path, journal)
     return BucketTable.latest(spark, path).read(spark)
 
 
