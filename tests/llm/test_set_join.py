@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from closebook.llm import near_duplicates, set_join
@@ -47,3 +49,20 @@ def test_odd_rows(spark, no_documents):
     assert set_join.overlap_groups(no_documents).count() == 0
     rows = spark.createDataFrame([(1, "a b", "", "", ""), (1, "a b", "", "", ""), (1, "c d", "", "", ""), (None, "a b", "", "", "")], SCHEMA)
     assert [tuple(r) for r in set_join.overlap_groups(rows).collect()] == [(1, 1, 1)] * 3
+
+
+def test_a_passage_in_common_moves_no_texts(spark, monkeypatch):
+    """Only texts that may be similar as a whole are moved; short ones of all sizes keep their links."""
+    moved, texts_of = [], set_join._texts_of
+    monkeypatch.setattr(set_join, "_texts_of", lambda needed, *rest: moved.append(needed.count()) or texts_of(needed, *rest))
+    passage = sentence(7, 6)
+    texts = [(doc, f"{sentence(100 + doc, 80)} {passage}") for doc in range(30)]  # made-up texts that share a passage
+    assert groups(spark.createDataFrame(texts, "doc_id long, text string")) == {doc: doc for doc, _ in texts}
+    assert sum(moved) == 0
+    source = random.Random(5)
+    for doc in range(30, 150):  # made-up beginnings of a few sentences, some with one word replaced
+        words = sentence(source.randrange(4), 40).split()[: source.randint(1, 40)]
+        if source.random() < 0.3:
+            words[source.randrange(len(words))] = "replaced"
+        texts.append((doc, " ".join(words)))
+    assert groups(spark.createDataFrame(texts, "doc_id long, text string")) == smallest_reachable(texts, 80)
